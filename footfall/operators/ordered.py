@@ -107,3 +107,23 @@ def min_after(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: s
     joined = marked.join(blocks, [*keys, block], "left")
     return joined.withColumn(out, F.least("_later_blocks_min", "_in_block_min")).drop(
         "_later_blocks_min", "_in_block_min")
+
+
+def next_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: str,
+                values: Sequence[str], prefix: str = "next_") -> DataFrame:
+    """Add ``prefix + v`` for each ``v``: its value on the key's next row in ``order``."""
+    inner = Window.partitionBy(*_cols(keys), F.col(block)).orderBy(*_cols(order))
+    inner_desc = Window.partitionBy(*_cols(keys), F.col(block)).orderBy(*[F.col(c).desc() for c in order])
+    first = F.min_by(F.struct(*_cols(values)), F.struct(*_cols(order)))
+    blocks = df.groupBy(*keys, block).agg(first.alias("_blk_first"))
+    blocks = blocks.withColumn("_next_first", F.lead("_blk_first").over(_block_window(keys, block))).drop("_blk_first")
+    marked = df.withColumn("_rn_desc", F.row_number().over(inner_desc))
+    for v in values:
+        marked = marked.withColumn(f"_lead_{v}", F.lead(v).over(inner))
+    joined = marked.join(blocks, [*keys, block], "left")
+    for v in values:
+        joined = joined.withColumn(
+            f"{prefix}{v}",
+            F.when(F.col("_rn_desc") == 1, F.col(f"_next_first.{v}")).otherwise(F.col(f"_lead_{v}")),
+        )
+    return joined.drop("_rn_desc", "_next_first", *[f"_lead_{v}" for v in values])
