@@ -59,3 +59,22 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema=N
     cols = [c for c in df.columns if c not in (*keys, "batch_id")]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def run_with_retries(start_query: Callable[[], StreamingQuery], attempts: int = 100,
+                     pause_seconds: float = 5.0) -> StreamingQuery:
+    """Start a query and restart it from its checkpoint after a failure, a bounded number of times."""
+    import time
+
+    last_error: Exception | None = None
+    for _ in range(attempts):
+        q = start_query()
+        try:
+            q.awaitTermination()
+            if q.exception() is None:
+                return q
+            last_error = q.exception()
+        except Exception as err:
+            last_error = err
+        time.sleep(pause_seconds)
+    raise RuntimeError(f"stream failed {attempts} times") from last_error
