@@ -62,6 +62,10 @@ def product_uv_1h_exact(visits: DataFrame, start: int | None = None, end: int |
 
     ``start`` and ``end`` (epoch seconds, inclusive) limit the window ends emitted.
     """
+    if start is not None:
+        start += -start % PANE  # first window end on the 5-second grid
+    if end is not None:
+        end -= end % PANE
     cp = uv_change_points(visits, window_seconds)
     cp = next_values(cp, [P], ["t"], "_blk", ["t"], prefix="_next_")
     lo = F.col("t") if start is None else F.greatest(F.col("t"), F.lit(start))
