@@ -70,10 +70,8 @@ def raw_device(hardware: Column, os: Column) -> Column:
     return F.when(os.contains(WINDOWS), windows).otherwise(other)
 
 
-def device_id(hardware: Column, os: Column, action_title: Column,
-              active_user: Column, group: Column) -> Column:
-    """Web actions use the user; others the device, or the session group without one."""
-    dev = raw_device(hardware, os)
+def device_id(dev: Column, action_title: Column, active_user: Column, group: Column) -> Column:
+    """Web actions use the user; others the raw device, or the session group without one."""
     return (
         F.when(action_title == WEB_ACTION, active_user)
         .when(is_missing(dev), group)

@@ -12,14 +12,23 @@ _DOTTED = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
 BUCKET_SHIFT = 16
 
 
+def ipv4_octets(addr: Column) -> Column:
+    """The four octet texts of a dotted IPv4 address, or null (one regex test per row)."""
+    return F.when(addr.rlike(_DOTTED), F.split(addr, r"\.", -1))
+
+
+def octets_to_long(octets: Column) -> Column:
+    """a*2^24 + b*2^16 + c*2^8 + d when every octet is at most 255, else null."""
+    parts = [F.get(octets, i).cast("bigint") for i in range(4)]
+    valid = parts[0] <= 255
+    for o in parts[1:]:
+        valid = valid & (o <= 255)
+    return F.when(valid, parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3])
+
+
 def ipv4_to_long(addr: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a valid dotted address, else null."""
-    octets = [F.regexp_extract(addr, _DOTTED, i).try_cast("bigint") for i in range(1, 5)]
-    valid = addr.rlike(_DOTTED)
-    for o in octets:
-        valid = valid & (o <= 255)
-    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(valid, value)
+    return octets_to_long(ipv4_octets(addr))
 
 
 def ip_bucket(ip: Column) -> Column:

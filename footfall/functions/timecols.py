@@ -13,7 +13,20 @@ BUCKET_SECONDS = {"5s": 5, "10s": 10, "minute": 60, "hour": 3600}
 
 # Largest epoch second that still is a valid timestamp (9999-12-31 23:59:59 UTC).
 _MAX_EPOCH_SECONDS = 253402300799
-_REQUEST_TIME = r"^\[?([0-9]{1,12})(\.([0-9]+))?\]?$"
+_REQUEST_TIME = r"^\[?([0-9]{1,12}(\.[0-9]+)?)\]?$"
+
+
+def request_time_number(request_time: Column) -> Column:
+    """The ``seconds[.fraction]`` text inside a bracketed request time, or null."""
+    return F.when(request_time.rlike(_REQUEST_TIME), F.regexp_extract(request_time, _REQUEST_TIME, 1))
+
+
+def number_millis(number: Column) -> Column:
+    """Epoch milliseconds of a ``seconds[.fraction]`` text; extra digits are truncated."""
+    secs = F.substring_index(number, ".", 1).cast("bigint")
+    frac = F.when(number.contains("."), F.substring_index(number, ".", -1)).otherwise(F.lit(""))
+    millis = F.rpad(F.substring(frac, 1, 3), 3, "0").cast("bigint")
+    return F.when(secs <= _MAX_EPOCH_SECONDS, secs * 1000 + millis)
 
 
 def request_time_millis(request_time: Column) -> Column:
@@ -21,17 +34,12 @@ def request_time_millis(request_time: Column) -> Column:
 
     The fraction is optional; digits beyond the millisecond are truncated.
     """
-    secs = F.regexp_extract(request_time, _REQUEST_TIME, 1).try_cast("bigint")
-    frac = F.regexp_extract(request_time, _REQUEST_TIME, 3)
-    millis = F.rpad(F.substring(frac, 1, 3), 3, "0").cast("bigint")
-    ok = request_time.rlike(_REQUEST_TIME) & (secs <= _MAX_EPOCH_SECONDS)
-    return F.when(ok, secs * 1000 + millis)
+    return number_millis(request_time_number(request_time))
 
 
 def event_time(request_time: Column, arrived_at: Column) -> Column:
     """The collector's request time, or the arrival time when it does not parse."""
-    ms = request_time_millis(request_time)
-    return F.when(ms.isNotNull(), F.timestamp_millis(ms)).otherwise(arrived_at)
+    return F.coalesce(F.timestamp_millis(request_time_millis(request_time)), arrived_at)
 
 
 def epoch_seconds(ts: Column) -> Column:

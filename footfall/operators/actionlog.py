@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions import actionlog as al
 from footfall.functions.strings import is_present, trim_controls
-from footfall.functions.timecols import DEFAULT_TZ, event_time, local_day_start, window_end
+from footfall.functions.timecols import (DEFAULT_TZ, local_day_start, number_millis, request_time_number,
+                                        window_end)
 from footfall.operators.geo import locate, province_code
 from footfall.sources.topic import drop_reread_copies
 
@@ -55,8 +56,10 @@ def with_product(parsed: DataFrame, click_company: str = al.DEFAULT_CLICK_COMPAN
 
 def with_visitor(parsed: DataFrame) -> DataFrame:
     """Add ``device_id`` and ``visitor_id`` from the device strings."""
-    dev = al.device_id(F.col("hardware"), F.col("os"), F.col("action_title"), F.col("active_user"), F.col("group"))
-    return parsed.withColumn("device_id", dev).withColumn(
+    # Each step is its own projection so the device expression is computed once per row.
+    raw = parsed.withColumn("_raw_device", al.raw_device(F.col("hardware"), F.col("os")))
+    dev = al.device_id(F.col("_raw_device"), F.col("action_title"), F.col("active_user"), F.col("group"))
+    return raw.withColumn("device_id", dev).drop("_raw_device").withColumn(
         "visitor_id", al.visitor_id(F.col("device_id"), F.col("active_user"))
     )
 
@@ -69,24 +72,37 @@ def with_geo(parsed: DataFrame, index: DataFrame, codes: DataFrame) -> DataFrame
 
 def with_time(df: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Add event time ``ts``, its 5-second ``window_end`` and local ``day_start``."""
+    # Staged projections: the regex runs once per row and ts is computed once.
     return (
-        df.withColumn("ts", event_time(F.col("request_time"), F.col("arrived_at")))
+        df.withColumn("_rt_number", request_time_number(F.col("request_time")))
+        .withColumn("_rt_millis", number_millis(F.col("_rt_number")))
+        .withColumn("ts", F.coalesce(F.timestamp_millis(F.col("_rt_millis")), F.col("arrived_at")))
+        .drop("_rt_number", "_rt_millis")
         .withColumn("window_end", window_end(F.col("ts")))
         .withColumn("day_start", local_day_start(F.col("ts"), tz))
     )
 
 
+# Parsed fields the visit rules read.
+VISIT_INPUTS = ["remote_addr", "request_time", "product_id", "hardware", "os", "active_user", "company",
+                "action_title", "group"]
+
+
 def build_visits(parsed: DataFrame, index: DataFrame, codes: DataFrame,
                  tz: str = DEFAULT_TZ, click_company: str = al.DEFAULT_CLICK_COMPANY,
                  dedupe: bool = True) -> DataFrame:
     """Valid, enriched visits: one per record with a product and a province.
 
-    The validity test runs on the untrimmed product; the product id is then
-    trimmed once so that every metric groups on the same key.  Re-read
-    copies of a record are dropped after the rows are narrowed.
+    Re-read copies are dropped first, on the narrow set of fields the
+    rules read; the shuffle this needs also splits parsing and enrichment
+    into two compact code-generated stages.  The validity test runs on
+    the untrimmed product; the product id is then trimmed once so that
+    every metric groups on the same key.
     """
-    enriched = with_geo(with_visitor(with_product(parsed, click_company)), index, codes)
+    narrow = parsed.select(*POSITION, *VISIT_INPUTS)
+    if dedupe:
+        narrow = drop_reread_copies(narrow)
+    enriched = with_geo(with_visitor(with_product(narrow, click_company)), index, codes)
     valid = enriched.where(is_present(F.col("product_id")) & is_present(F.col("province")))
     visits = with_time(valid.withColumn("product_id", trim_controls(F.col("product_id"))), tz)
-    visits = visits.select(*VISIT_COLUMNS)
-    return drop_reread_copies(visits) if dedupe else visits
+    return visits.select(*VISIT_COLUMNS)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.ipv4 import ip_bucket, ipv4_to_long
+from footfall.functions.ipv4 import ip_bucket, ipv4_octets, octets_to_long
 from footfall.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 
 MAX_IPV4 = 4294967295
@@ -70,7 +70,12 @@ def locate(df: DataFrame, index: DataFrame, ip_col: str = "client_ip") -> DataFr
         F.col("ip_end").alias("_r_end"),
         *[F.col(c).alias(f"_r_{c}") for c in GEO_COLUMNS],
     )
-    d = df.withColumn("_ip", ipv4_to_long(F.trim(F.col(ip_col)))).withColumn("_bucket", ip_bucket(F.col("_ip")))
+    d = (
+        df.withColumn("_octets", ipv4_octets(F.trim(F.col(ip_col))))
+        .withColumn("_ip", octets_to_long(F.col("_octets")))
+        .drop("_octets")
+        .withColumn("_bucket", ip_bucket(F.col("_ip")))
+    )
     cond = (F.col("_bucket") == F.col("_r_bucket")) & F.col("_ip").between(F.col("_r_start"), F.col("_r_end"))
     joined = d.join(r, cond, "left")
     found = F.col("_r_start").isNotNull()

@@ -23,9 +23,19 @@ def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_action_log(topic_lines(spark, data_dir))
 
 
+_GEO_CACHE: dict[tuple[str, str], tuple[DataFrame, DataFrame]] = {}
+
+
 def geo_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Validated range index and province codes, each broadcast when small."""
-    return range_index(ip_ranges(spark, data_dir)), province_table(provinces(spark, data_dir))
+    """Validated range index and province codes, each broadcast when small.
+
+    Validation and the size checks run once per application and folder;
+    later jobs reuse the checked lookup sides.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _GEO_CACHE:
+        _GEO_CACHE[key] = (range_index(ip_ranges(spark, data_dir)), province_table(provinces(spark, data_dir)))
+    return _GEO_CACHE[key]
 
 
 def visits(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ,

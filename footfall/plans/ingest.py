@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.actionlog import DEFAULT_CLICK_COMPANY
@@ -12,12 +12,16 @@ from footfall.operators import actionlog as ops
 from footfall.operators.geo import location_label, province_name
 from footfall.operators.ordered import running_max_before
 from footfall.plans.common import geo_inputs, parsed_records, topic_lines, visits
-from footfall.sources.tables import provinces
 from footfall.sources.topic import drop_reread_copies
 
 KEY = ["topic", "partition", "offset"]
 
 
+def _records(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
+    """Parsed records narrowed to ``fields``, one per position (copies dropped early)."""
+    return drop_reread_copies(parsed_records(spark, data_dir).select(*ops.POSITION, *fields))
+
+
 def read_action_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as records: one row per position, value decoded to text."""
     return drop_reread_copies(topic_lines(spark, data_dir))
@@ -36,29 +40,29 @@ def action_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_product(spark: SparkSession, data_dir: str,
                       click_company: str = DEFAULT_CLICK_COMPANY) -> DataFrame:
     """Dashboard product id of every parsed record."""
-    df = ops.with_product(parsed_records(spark, data_dir), click_company)
-    return drop_reread_copies(df.select(*KEY, "product_id"))
+    df = ops.with_product(_records(spark, data_dir, ["product_id", "company"]), click_company)
+    return df.select(*KEY, "product_id")
 
 
 def resolve_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device id and visitor id of every parsed record."""
-    df = ops.with_visitor(parsed_records(spark, data_dir))
-    return drop_reread_copies(df.select(*KEY, "device_id", "visitor_id"))
+    df = ops.with_visitor(_records(spark, data_dir, ["hardware", "os", "action_title", "active_user", "group"]))
+    return df.select(*KEY, "device_id", "visitor_id")
 
 
 def geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client address, its location and its province code for every parsed record."""
     index, codes = geo_inputs(spark, data_dir)
-    df = ops.with_geo(parsed_records(spark, data_dir), index, codes)
-    return drop_reread_copies(df.select(*KEY, "client_ip", "country", "region_name", "city", "province"))
+    df = ops.with_geo(_records(spark, data_dir, ["remote_addr"]), index, codes)
+    return df.select(*KEY, "client_ip", "country", "region_name", "city", "province")
 
 
 def geo_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """``country~region~city`` label of every parsed record, empty when not located."""
     index, codes = geo_inputs(spark, data_dir)
-    df = ops.with_geo(parsed_records(spark, data_dir), index, codes)
+    df = ops.with_geo(_records(spark, data_dir, ["remote_addr"]), index, codes)
     label = location_label(F.col("country"), F.col("region_name"), F.col("city"))
-    return drop_reread_copies(df.select(*KEY, label.alias("location")))
+    return df.select(*KEY, label.alias("location"))
 
 
 def visits_ingest(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ,
@@ -83,7 +87,7 @@ def prefix_lines(spark: SparkSession, data_dir: str, tag: str = "666") -> DataFr
 def geo_coverage_report(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Parsed records per local day by how far their address could be located."""
     index, codes = geo_inputs(spark, data_dir)
-    df = ops.with_time(ops.with_geo(parsed_records(spark, data_dir), index, codes), tz)
+    df = ops.with_time(ops.with_geo(_records(spark, data_dir, ["remote_addr", "request_time"]), index, codes), tz)
     located_ip = ipv4_to_long(F.trim(F.col("client_ip")))
     outcome = (
         F.when(F.col("remote_addr") == "", "no_address")
@@ -92,8 +96,7 @@ def geo_coverage_report(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ
         .when(F.col("province").isNull(), "no_province")
         .otherwise("located")
     )
-    narrow = drop_reread_copies(df.select(*KEY, "day_start", outcome.alias("outcome")))
-    return narrow.groupBy("day_start", "outcome").agg(F.count(F.lit(1)).alias("records"))
+    return df.select("day_start", outcome.alias("outcome")).groupBy("day_start", "outcome").agg(F.count(F.lit(1)).alias("records"))
 
 
 def late_visits(spark: SparkSession, data_dir: str, delay_seconds: int = 10) -> DataFrame:
