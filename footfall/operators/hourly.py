@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.ordered import next_values, previous_values, running_sum
+from footfall.session import materialize
 
 P, V, E = "product_id", "visitor_id", "window_end"
 HOUR = 3600
@@ -40,7 +41,8 @@ def uv_change_points(visits: DataFrame, window_seconds: int = HOUR) -> DataFrame
     Active pane ends are always change points (possibly with no change), so
     the UV after each active window can be read off directly.
     """
-    s = previous_values(_sightings(visits), [P, V], [E], "_blk", [E], prefix="_prev_")
+    sightings = materialize(_sightings(visits))
+    s = previous_values(sightings, [P, V], [E], "_blk", [E], prefix="_prev_")
     start = F.when(F.col("_prev_" + E).isNull(), F.col(E)).otherwise(
         F.greatest(F.col(E), F.col("_prev_" + E) + window_seconds))
     deltas = s.select(
@@ -49,11 +51,11 @@ def uv_change_points(visits: DataFrame, window_seconds: int = HOUR) -> DataFrame
             F.struct((F.col(E) + window_seconds).alias("t"), F.lit(-1).alias("d")),
         )).alias("x")
     ).select(P, "x.t", "x.d")
-    active = visits.select(P, F.col(E).alias("t")).distinct().withColumn("d", F.lit(0))
+    active = sightings.select(P, F.col(E).alias("t")).distinct().withColumn("d", F.lit(0))
     per_t = deltas.unionByName(active).groupBy(P, "t").agg(F.sum("d").alias("d"))
-    per_t = per_t.withColumn("_blk", F.floor(F.col("t") / DAY))
+    per_t = materialize(per_t.withColumn("_blk", F.floor(F.col("t") / DAY)))
     uv = running_sum(per_t, [P], ["t"], "_blk", "d", out="uv")
-    return uv.select(P, "t", F.col("uv").cast("bigint").alias("uv"), "_blk")
+    return materialize(uv.select(P, "t", F.col("uv").cast("bigint").alias("uv"), "_blk"))
 
 
 def product_uv_1h_exact(visits: DataFrame, start: int | None = None, end: int | None = None,
@@ -103,7 +105,7 @@ def product_uv_1h_approx(visits: DataFrame, lg_k: int = DEFAULT_LG_K,
     if HOUR % block_seconds or block_seconds % PANE:
         raise ValueError("block_seconds must divide 3600 and be a multiple of 5")
     b = block_seconds
-    panes = pane_sketches(visits, lg_k).withColumn("_k", F.floor((F.col(E) - PANE) / b).cast("bigint"))
+    panes = materialize(pane_sketches(visits, lg_k).withColumn("_k", F.floor((F.col(E) - PANE) / b).cast("bigint")))
     block_first = F.col("_k") * b + PANE
     block_last = F.col("_k") * b + b
     step = F.lit(PANE).cast("bigint")

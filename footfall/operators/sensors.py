@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.strings import (parse_decimal_or_special, parse_int32, parse_int64,
                                         split_dropping_trailing, trim_controls)
 from footfall.operators.ordered import min_after, previous_values, running_max_before
+from footfall.session import materialize
 
 SEQ_BLOCK = 1 << 20        # arrival-order rows per block of the running watermark
 TIME_BLOCK_SECONDS = 60    # event-time seconds per block of per-sensor ordering
@@ -45,7 +46,7 @@ def mark_late(readings: DataFrame, delay_seconds: int = 1) -> DataFrame:
     The watermark of a reading is the greatest time stamp among readings
     with a smaller seq, minus the delay; a reading behind it is late.
     """
-    r = readings.withColumn("_blk", F.floor(F.col("seq") / SEQ_BLOCK))
+    r = materialize(readings.withColumn("_blk", F.floor(F.col("seq") / SEQ_BLOCK)))
     m = running_max_before(r, "time_stamp", ["seq"], "_blk", out="_max_before")
     wm = F.col("_max_before") - delay_seconds
     return m.withColumn("watermark", wm).withColumn(
@@ -81,13 +82,13 @@ def rise_alerts(readings: DataFrame, delay_seconds: int = 3) -> DataFrame:
     work runs per sensor and minute block, so a chatty sensor is split.
     """
     order = ["time_stamp", "seq"]
-    r = readings.select("sensor_id", "seq", "time_stamp", "temperature").withColumn(
-        "_blk", F.floor(F.col("time_stamp") / TIME_BLOCK_SECONDS))
-    r = previous_values(r, ["sensor_id"], order, "_blk", ["temperature"], prefix="_prev_")
+    r = materialize(readings.select("sensor_id", "seq", "time_stamp", "temperature").withColumn(
+        "_blk", F.floor(F.col("time_stamp") / TIME_BLOCK_SECONDS)))
+    r = materialize(previous_values(r, ["sensor_id"], order, "_blk", ["temperature"], prefix="_prev_"))
     rise = _not_nan(F.col("temperature")) & _not_nan(F.col("_prev_temperature")) \
         & (F.col("temperature") > F.col("_prev_temperature"))
     r = r.withColumn("_rise", F.coalesce(rise, F.lit(False)))
-    r = previous_values(r, ["sensor_id"], order, "_blk", ["_rise"], prefix="_prev")
+    r = materialize(previous_values(r, ["sensor_id"], order, "_blk", ["_rise"], prefix="_prev"))
     r = r.withColumn("_start", F.col("_rise") & ~F.coalesce(F.col("_prev_rise"), F.lit(False)))
     r = r.withColumn("_calm_t", F.when(~F.col("_rise"), F.col("time_stamp")))
     r = min_after(r, ["sensor_id"], order, "_blk", "_calm_t", out="_next_calm")

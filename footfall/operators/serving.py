@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.strings import parse_finite_decimal, trim_controls
 from footfall.operators.ordered import previous_values, rank_within, running_sum
+from footfall.session import materialize
 
 # Commands that write data into a key (PUBLISH only sends a message).
 DATA_COMMANDS = ["SADD", "SET", "HSET", "ZADD", "RPUSH", "LPUSH", "PFADD"]
@@ -148,7 +149,7 @@ def expire_keys(writes: DataFrame, as_of: int | Column | None = None) -> DataFra
         "key", "seq", "written_at", (F.col("written_at") + F.col("ttl_seconds")).alias("_exp")
     ).dropDuplicates(["seq"]).withColumn("_blk", _block())
     order = ["written_at", "seq"]
-    prev = previous_values(data, ["key"], order, "_blk", ["_exp"], prefix="_prev")
+    prev = materialize(previous_values(materialize(data), ["key"], order, "_blk", ["_exp"], prefix="_prev"))
     starts = prev.withColumn("_new", (F.col("_prev_exp").isNull() | (F.col("written_at") >= F.col("_prev_exp"))).cast("int"))
     lives = running_sum(starts, ["key"], order, "_blk", "_new", out="_life")
     per_life = lives.groupBy("key", "_life").agg(

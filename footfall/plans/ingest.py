@@ -12,6 +12,7 @@ from footfall.operators import actionlog as ops
 from footfall.operators.geo import location_label, province_name
 from footfall.operators.ordered import running_max_before
 from footfall.plans.common import geo_inputs, parsed_records, topic_lines, visits
+from footfall.session import materialize
 from footfall.sources.topic import drop_reread_copies
 
 KEY = ["topic", "partition", "offset"]
@@ -108,7 +109,7 @@ def late_visits(spark: SparkSession, data_dir: str, delay_seconds: int = 10) ->
     no task sees more than one block of arrivals.
     """
     v = visits(spark, data_dir).select(*KEY, "ts", "arrived_at")
-    v = v.withColumn("_block", epoch_seconds(F.col("arrived_at")))
+    v = materialize(v.withColumn("_block", epoch_seconds(F.col("arrived_at"))))
     marked = running_max_before(v, "ts", ["arrived_at", "partition", "offset"], "_block", out="_max_before")
     wm = F.col("_max_before") - F.make_interval(secs=F.lit(delay_seconds))
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,3 +32,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of the parquet table ``name`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from the stored copy.
+
+    Used where a narrow intermediate table feeds several branches of a
+    plan: without it every branch would re-read and re-parse the raw input.
+    A reliable checkpoint survives executor loss.
+    """
+    return df.checkpoint(eager=True)
