@@ -91,21 +91,50 @@ def pane_sketches(visits: DataFrame, lg_k: int = DEFAULT_LG_K, keys=(P,)) -> Dat
     return visits.groupBy(*keys, E).agg(F.hll_sketch_agg(V, lg_k).alias("sketch"))
 
 
+# Block widths (seconds) that divide the hour into whole 5-second panes.
+BLOCK_CHOICES = [60, 120, 180, 240, 300, 360, 600, 720, 900, 1200, 1800]
+
+
+def choose_block_seconds(panes: DataFrame) -> int:
+    """Block width that minimises the sketch copies the hourly merge writes.
+
+    A pane is copied into about ``b / 5`` prefix and suffix summaries, and
+    every occupied block into ``720 - b / 5`` windows.  Dense traffic favours
+    blocks of about two minutes, sparse traffic longer ones; one small
+    aggregate over the pane table counts occupied blocks for each choice.
+    """
+    stats = panes.agg(
+        F.count(F.lit(1)).alias("panes"),
+        *[F.approx_count_distinct(F.concat_ws("|", P, F.floor((F.col(E) - PANE) / b).cast("string")), 0.02)
+          .alias(f"b{b}") for b in BLOCK_CHOICES],
+    ).first()
+    n = stats["panes"] or 0
+
+    def cost(b: int) -> float:
+        return n * (b / PANE) + stats[f"b{b}"] * (HOUR / PANE - b / PANE)
+
+    return min(BLOCK_CHOICES, key=cost)
+
+
 def product_uv_1h_approx(visits: DataFrame, lg_k: int = DEFAULT_LG_K,
-                         block_seconds: int = 120) -> DataFrame:
+                         block_seconds: int | None = None) -> DataFrame:
     """Estimated trailing-hour UV every 5 seconds from mergeable sketches.
 
-    Panes are grouped into blocks of ``block_seconds``.  A window of one
-    hour is a suffix of its first block, whole middle blocks and a prefix
-    of its last block, so each window merges about 3600 / block_seconds
-    sketches instead of 720, and each pane is copied into at most
-    2 * block_seconds / 5 prefix and suffix summaries.  Rows are exactly
-    the window ends with at least one visit in the trailing hour.
+    Panes are grouped into blocks of ``block_seconds`` (chosen from the
+    data when not given).  A window of one hour is a suffix of its first
+    block, whole middle blocks and a prefix of its last block, so each
+    window merges about 3600 / block_seconds sketches instead of 720, and
+    each pane is copied into at most 2 * block_seconds / 5 prefix and
+    suffix summaries.  Rows are exactly the window ends with at least one
+    visit in the trailing hour.
     """
+    panes = materialize(pane_sketches(visits, lg_k))
+    if block_seconds is None:
+        block_seconds = choose_block_seconds(panes)
     if HOUR % block_seconds or block_seconds % PANE:
         raise ValueError("block_seconds must divide 3600 and be a multiple of 5")
     b = block_seconds
-    panes = materialize(pane_sketches(visits, lg_k).withColumn("_k", F.floor((F.col(E) - PANE) / b).cast("bigint")))
+    panes = panes.withColumn("_k", F.floor((F.col(E) - PANE) / b).cast("bigint"))
     block_first = F.col("_k") * b + PANE
     block_last = F.col("_k") * b + b
     step = F.lit(PANE).cast("bigint")
