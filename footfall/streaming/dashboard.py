@@ -91,37 +91,54 @@ class DashboardStream:
     def _advance(self, spark: SparkSession, batch_id: int) -> None:
         visits = self._stored(spark, "visits").where(F.col("batch_id") <= batch_id)
         batch_max = visits.where(F.col("batch_id") == batch_id).agg(F.max("ts").alias("m")).first()["m"]
-        stats = self._stored(spark, "stats", "max_ts timestamp, batch_id int")
+        stats = self._stored(spark, "stats", "max_ts timestamp, watermark bigint, batch_id int")
         before = None
         if stats is not None:
             before = stats.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
-        spark.createDataFrame([(batch_max,)], "max_ts timestamp").write.mode("overwrite").parquet(
-            self.path(f"stats/batch_id={batch_id}"))
         latest = max([t for t in (before, batch_max) if t is not None], default=None)
-        if latest is None:
-            return
         delay = self.watermark_seconds
-        hi = int(latest.timestamp()) - delay          # new watermark, epoch seconds
+        hi = None if latest is None else int(latest.timestamp()) - delay      # new watermark, epoch seconds
+        spark.createDataFrame([(batch_max, hi)], "max_ts timestamp, watermark bigint").write.mode(
+            "overwrite").parquet(self.path(f"stats/batch_id={batch_id}"))
+        if hi is None:
+            return
         lo = int(before.timestamp()) - delay if before is not None else None
         if lo is not None and hi <= lo:
             self._daily(visits.where(F.col("batch_id") == batch_id), batch_id)
             return
-        closing = visits.where(F.col("window_end") <= hi)
+        # Windows (lo, hi] close now.  Their visits lie within two local days of lo, so only
+        # those day partitions are read, however long the stream has run.
+        closing = visits.where((F.col("window_end") <= hi) & (F.col("day_start") <= hi))
         if lo is not None:
-            closing = closing.where(F.col("window_end") > lo)
+            closing = closing.where((F.col("window_end") > lo) & (F.col("day_start") > lo - 2 * 86400))
         panes = metrics.province_visitors_5s(closing)
         panes.write.mode("overwrite").parquet(self.path(f"panes/batch_id={batch_id}"))
         panes = spark.read.parquet(self.path(f"panes/batch_id={batch_id}"))
         self._write_feed("province_index", feeds.feed_province_index(metrics.province_index_5s(panes)), batch_id)
         self._write_feed("province_visitors", feeds.feed_province_visitors(panes), batch_id)
         if "uv_1h" in self.outputs:
-            all_panes = spark.read.parquet(self.path("panes")).where(F.col("batch_id") <= batch_id)
             start = None if lo is None else lo + 1
-            recent = all_panes if start is None else all_panes.where(F.col("window_end") > start - hourly.HOUR)
-            uv = hourly.product_uv_1h_exact(recent.where(F.col("window_end") <= hi), start, hi)
-            self._write_feed("uv_1h", feeds.feed_uv_1h(uv), batch_id)
+            self._write_feed("uv_1h", feeds.feed_uv_1h(self._hourly(spark, stats, batch_id, start, hi)), batch_id)
         self._daily(visits.where(F.col("batch_id") == batch_id), batch_id)
 
+    def _hourly(self, spark: SparkSession, stats: DataFrame | None, batch_id: int, start: int | None,
+                hi: int) -> DataFrame:
+        """Trailing-hour counts for window ends in [start, hi] from the stored closed panes.
+
+        Batch N stored the panes closing between the previous watermark and
+        its own, so only batches whose watermark passed ``start - 3600`` hold
+        panes of these windows; older pane folders are not read.
+        """
+        panes = spark.read.parquet(self.path("panes")).where(F.col("batch_id") <= batch_id)
+        if start is not None:
+            first = None
+            if stats is not None:
+                first = stats.where((F.col("batch_id") < batch_id)
+                                    & (F.col("watermark") > start - hourly.HOUR)).agg(F.min("batch_id")).first()[0]
+            panes = panes.where(F.col("batch_id") >= (first if first is not None else batch_id))
+            panes = panes.where(F.col("window_end") > start - hourly.HOUR)
+        return hourly.product_uv_1h_exact(panes.where(F.col("window_end") <= hi), start, hi)
+
     def _daily(self, batch_visits: DataFrame, batch_id: int) -> None:
         if "uv_today" in self.outputs:
             self._write_feed("uv_today", feeds.feed_uv_today(batch_visits), batch_id)
