@@ -56,3 +56,18 @@ def stream_rise_alerts(readings: DataFrame, delay_seconds: int = 3, watermark: s
     timed = readings.withColumn("event_time", F.timestamp_seconds("time_stamp")).withWatermark("event_time", watermark)
     return timed.groupBy("sensor_id").applyInPandasWithState(
         step, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def stream_window_sums(readings: DataFrame, size: str = "10 seconds", slide: str = "5 seconds",
+                       watermark: str = "1 second") -> DataFrame:
+    """Per-sensor temperature sums over sliding event-time windows, appended when a window closes.
+
+    Event time comes from the epoch-second field; readings behind the
+    watermark (greatest event time seen minus ``watermark``, advanced
+    between micro-batches) are dropped, and each window is emitted once.
+    ``first_time`` is the time stamp of the window's earliest arrival.
+    """
+    timed = readings.withColumn("event_time", F.timestamp_seconds("time_stamp")).withWatermark("event_time", watermark)
+    sums = timed.groupBy("sensor_id", F.window("event_time", size, slide).alias("w")).agg(
+        F.sum("temperature").alias("total"), F.min_by("time_stamp", "seq").alias("first_time"))
+    return sums.select("sensor_id", F.unix_seconds(F.col("w.end")).alias("window_end"), "total", "first_time")
