@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Code points U+0000 to U+0020: what a Java-style trim strips from both ends.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Patterns end with \z, not $: in Java regex $ also matches before a final line break.
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Spellings that mean "no value" in the action log: SQL null, empty, "null".
 MISSING_SPELLINGS = ("", "null")
@@ -37,7 +38,7 @@ def split_dropping_trailing(c: Column, sep: str) -> Column:
     text has one empty field.
     """
     pat = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{pat})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{pat})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -47,22 +48,22 @@ def split_dropping_trailing(c: Column, sep: str) -> Column:
 
 def parse_int32(c: Column) -> Column:
     """Optional sign and decimal digits within the signed 32-bit range, else null."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
 
 
 def parse_int64(c: Column) -> Column:
     """Optional sign and decimal digits within the signed 64-bit range, else null."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def parse_decimal_or_special(c: Column) -> Column:
     """A decimal number, or ``NaN`` / ``Infinity`` with an optional sign; else null."""
     return (
-        F.when(c.rlike(r"^[+-]?NaN$"), F.lit(float("nan")))
-        .when(c.rlike(r"^\+?Infinity$"), F.lit(float("inf")))
+        F.when(c.rlike(r"^[+-]?NaN\z"), F.lit(float("nan")))
+        .when(c.rlike(r"^\+?Infinity\z"), F.lit(float("inf")))
         .when(c == "-Infinity", F.lit(float("-inf")))
         .when(
-            c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+            c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
             c.try_cast("double"),
         )
     )
@@ -70,5 +71,5 @@ def parse_decimal_or_special(c: Column) -> Column:
 
 def parse_finite_decimal(c: Column) -> Column:
     """Optional sign, digits, optional fraction and exponent, finite; else null."""
-    d = F.when(c.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
+    d = F.when(c.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), c.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
