@@ -13,6 +13,21 @@ from pyspark.sql import functions as F
 P, E, D = "product_id", "window_end", "day_start"
 
 
+# Key grains the feeds group on.
+VISIT_KEY_GRAINS = {
+    "product_province_visitor": [P, "province", "visitor_id"],
+    "product_visitor": [P, "visitor_id"],
+    "product_province": [P, "province"],
+}
+
+
+def project_visit_keys(visits: DataFrame, grain: str, with_window: bool = True) -> DataFrame:
+    """Narrow visits to the key columns of one grain (plus the window end)."""
+    if grain not in VISIT_KEY_GRAINS:
+        raise ValueError(f"unknown grain {grain!r}; expected one of {sorted(VISIT_KEY_GRAINS)}")
+    return visits.select(*VISIT_KEY_GRAINS[grain], *([E] if with_window else []))
+
+
 def province_index_5s(visits: DataFrame) -> DataFrame:
     """Provinces active per product and 5-second window."""
     return visits.select(P, "province", E).distinct()
@@ -64,8 +79,17 @@ def product_pv_today_idle_reset(visits: DataFrame, ttl_seconds: int = 15) -> Dat
     A window starts a new run when it is the first of its product-day or
     the previous active window ended ``ttl_seconds`` or more earlier.
     """
+    return idle_reset_runs(_pv_panes(visits), ttl_seconds)
+
+
+def pane_counts(visits: DataFrame) -> DataFrame:
+    """Visits per product, local day and 5-second window (column ``_n``)."""
+    return _pv_panes(visits)
+
+
+def idle_reset_runs(panes: DataFrame, ttl_seconds: int = 15) -> DataFrame:
+    """Running page views per product-day from pane counts, restarting after idle gaps."""
     w = Window.partitionBy(P, D).orderBy(E)
-    panes = _pv_panes(visits)
     runs = (
         panes.withColumn("_prev", F.lag(E).over(w))
         .withColumn("_new", (F.col("_prev").isNull() | (F.col(E) - F.col("_prev") >= ttl_seconds)).cast("int"))

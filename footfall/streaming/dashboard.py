@@ -45,6 +45,9 @@ class DashboardStream:
     click_company: str = DEFAULT_CLICK_COMPANY
     watermark_seconds: int = 10
     outputs: frozenset = field(default_factory=lambda: ALL_OUTPUTS)
+    # When set, daily page views restart after this many idle seconds and are
+    # computed over closed windows; otherwise they count every visit of the day.
+    pv_ttl_seconds: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
@@ -111,6 +114,8 @@ class DashboardStream:
         closing = visits.where((F.col("window_end") <= hi) & (F.col("day_start") <= hi))
         if lo is not None:
             closing = closing.where((F.col("window_end") > lo) & (F.col("day_start") > lo - 2 * 86400))
+        if self.pv_ttl_seconds is not None and "pv_today" in self.outputs:
+            self._idle_reset_pv(spark, closing, batch_id, lo, hi)
         panes = metrics.province_visitors_5s(closing)
         panes.write.mode("overwrite").parquet(self.path(f"panes/batch_id={batch_id}"))
         panes = spark.read.parquet(self.path(f"panes/batch_id={batch_id}"))
@@ -139,10 +144,38 @@ class DashboardStream:
             panes = panes.where(F.col("window_end") > start - hourly.HOUR)
         return hourly.product_uv_1h_exact(panes.where(F.col("window_end") <= hi), start, hi)
 
+    def _idle_reset_pv(self, spark: SparkSession, closing: DataFrame, batch_id: int, lo: int | None,
+                       hi: int) -> None:
+        """Running page views that restart after idle gaps, for the windows closing now.
+
+        Pane counts of closed windows are stored per batch; the runs of the
+        days touched are recomputed from them (at most 17,280 panes per
+        product and day) and the latest total per product and day is written.
+        """
+        counts = metrics.pane_counts(closing)
+        counts.write.mode("overwrite").parquet(self.path(f"pv_panes/batch_id={batch_id}"))
+        days = [r[0] for r in spark.read.parquet(self.path(f"pv_panes/batch_id={batch_id}"))
+                .select("day_start").distinct().collect()]
+        if not days:
+            return
+        stored = spark.read.parquet(self.path("pv_panes")).where(
+            (F.col("batch_id") <= batch_id) & F.col("day_start").isin(days))
+        runs = metrics.idle_reset_runs(stored.drop("batch_id"), self.pv_ttl_seconds)
+        new = runs.where(F.col("window_end") <= hi)
+        if lo is not None:
+            new = new.where(F.col("window_end") > lo)
+        latest = new.groupBy("product_id", "day_start").agg(
+            F.max_by("pv", "window_end").alias("_pv"), F.max("window_end").alias("_last"))
+        rows = latest.select(
+            F.concat_ws(":", F.col("product_id"), F.lit(feeds.PV_TODAY_SUFFIX), F.col("day_start").cast("string")).alias("key"),
+            F.col("_pv").cast("string").alias("value"), F.col("_last").alias("written_at"),
+            F.lit(feeds.DAILY_TTL).cast("int").alias("ttl_seconds"))
+        self._write_feed("pv_today", rows, batch_id)
+
     def _daily(self, batch_visits: DataFrame, batch_id: int) -> None:
         if "uv_today" in self.outputs:
             self._write_feed("uv_today", feeds.feed_uv_today(batch_visits), batch_id)
-        if "pv_today" in self.outputs:
+        if "pv_today" in self.outputs and self.pv_ttl_seconds is None:
             self._write_feed("pv_today", feeds.feed_pv_today(batch_visits), batch_id)
 
     def _write_feed(self, name: str, rows: DataFrame, batch_id: int) -> None:
@@ -168,9 +201,15 @@ class DashboardStream:
             "feed", *feeds.SERVING_COLUMNS).distinct()
         members = rows.where(F.col("feed") == "uv_today").groupBy("feed", "key", "value").agg(
             F.max("written_at").alias("written_at"), F.max("ttl_seconds").alias("ttl_seconds"))
-        totals = rows.where(F.col("feed") == "pv_today").groupBy("feed", "key").agg(
-            F.sum(F.col("value").cast("bigint")).cast("string").alias("value"),
-            F.max("written_at").alias("written_at"), F.max("ttl_seconds").alias("ttl_seconds"))
+        pv_rows = rows.where(F.col("feed") == "pv_today")
+        if self.pv_ttl_seconds is None:
+            totals = pv_rows.groupBy("feed", "key").agg(
+                F.sum(F.col("value").cast("bigint")).cast("string").alias("value"),
+                F.max("written_at").alias("written_at"), F.max("ttl_seconds").alias("ttl_seconds"))
+        else:
+            latest = pv_rows.groupBy("feed", "key").agg(
+                F.max_by(F.struct("value", "written_at", "ttl_seconds"), F.struct("written_at", "batch_id")).alias("w"))
+            totals = latest.select("feed", "key", "w.value", "w.written_at", "w.ttl_seconds")
         return sets.unionByName(members).unionByName(totals).select("feed", *feeds.SERVING_COLUMNS)
 
     def panes(self, spark: SparkSession) -> DataFrame:

@@ -81,3 +81,24 @@ def test_stream_equals_batch_and_survives_restart(spark):
     # Replaying a batch id changes nothing.
     two.process(decode_records(files[2]), 2)
     assert rows(two.serving(spark)) == rows(one.serving(spark))
+
+
+def test_stream_daily_page_views_restart_after_idle_gaps(spark):
+    ip, prov = geo_tables(spark)
+    index, codes = range_index(ip), province_table(prov)
+    files = batches(spark)
+    base = run_dir(spark, "test_stream_idle")
+    write_files(spark, files, f"{base}/topic", 3)
+    ds = DashboardStream(f"{base}/out", index, codes, outputs=frozenset({"pv_today"}), pv_ttl_seconds=15)
+    run(spark, ds, f"{base}/topic", f"{base}/ck")
+    got = {r["key"]: (r["value"], r["written_at"]) for r in ds.serving(spark).collect()}
+
+    from footfall.operators.metrics import product_pv_today_idle_reset
+    all_records = files[0].unionByName(files[1]).unionByName(files[2])
+    visits = build_visits(parse_action_log(decode_records(all_records)), index, codes)
+    final_wm = visits.select(F.max("ts")).first()[0].replace(tzinfo=dt.timezone.utc).timestamp() - 10
+    runs = product_pv_today_idle_reset(visits, 15).where(F.col("window_end") <= final_wm)
+    last = runs.groupBy("product_id", "day_start").agg(F.max_by("pv", "window_end").alias("pv"),
+                                                       F.max("window_end").alias("e")).collect()
+    want = {f"{r['product_id']}:pv:today:5s:{r['day_start']}": (str(r["pv"]), r["e"]) for r in last}
+    assert got == want
