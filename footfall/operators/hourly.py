@@ -91,64 +91,49 @@ def pane_sketches(visits: DataFrame, lg_k: int = DEFAULT_LG_K, keys=(P,)) -> Dat
     return visits.groupBy(*keys, E).agg(F.hll_sketch_agg(V, lg_k).alias("sketch"))
 
 
-# Block widths (seconds) that divide the hour into whole 5-second panes.
-BLOCK_CHOICES = [60, 120, 180, 240, 300, 360, 600, 720, 900, 1200, 1800]
-
-
-def choose_block_seconds(panes: DataFrame) -> int:
-    """Block width that minimises the sketch copies the hourly merge writes.
-
-    A pane is copied into about ``b / 5`` prefix and suffix summaries, and
-    every occupied block into ``720 - b / 5`` windows.  Dense traffic favours
-    blocks of about two minutes, sparse traffic longer ones; one small
-    aggregate over the pane table counts occupied blocks for each choice.
-    """
-    stats = panes.agg(
-        F.count(F.lit(1)).alias("panes"),
-        *[F.approx_count_distinct(F.concat_ws("|", P, F.floor((F.col(E) - PANE) / b).cast("string")), 0.02)
-          .alias(f"b{b}") for b in BLOCK_CHOICES],
-    ).first()
-    n = stats["panes"] or 0
-
-    def cost(b: int) -> float:
-        return n * (b / PANE) + stats[f"b{b}"] * (HOUR / PANE - b / PANE)
-
-    return min(BLOCK_CHOICES, key=cost)
-
-
-def product_uv_1h_approx(visits: DataFrame, lg_k: int = DEFAULT_LG_K,
-                         block_seconds: int | None = None) -> DataFrame:
+def product_uv_1h_approx(visits: DataFrame, lg_k: int = DEFAULT_LG_K, block_seconds: int = 60) -> DataFrame:
     """Estimated trailing-hour UV every 5 seconds from mergeable sketches.
 
-    Panes are grouped into blocks of ``block_seconds`` (chosen from the
-    data when not given).  A window of one hour is a suffix of its first
-    block, whole middle blocks and a prefix of its last block, so each
-    window merges about 3600 / block_seconds sketches instead of 720, and
-    each pane is copied into at most 2 * block_seconds / 5 prefix and
-    suffix summaries.  Rows are exactly the window ends with at least one
-    visit in the trailing hour.
+    Panes are grouped into blocks of ``block_seconds``.  The panes of the
+    window ending at ``t`` are a suffix of the first block, ``m`` whole
+    middle blocks (``m`` is N-1, or N-2 when ``t`` falls on a block edge,
+    with N blocks per hour) and a prefix of the last block.  The middle
+    blocks are covered by two overlapping runs of ``L = ceil((N-1)/2)``
+    blocks; sketch unions are idempotent, so the overlap does no harm.
+
+    Each window therefore merges four stored sketches: suffix, two runs
+    and prefix.  A pane is copied into about ``block_seconds / 5`` prefix
+    and suffix summaries, a block into ``L`` runs and a run into
+    ``2 * block_seconds / 5`` windows, so nothing is expanded 720 times and
+    no join is needed.  Rows are exactly the window ends with at least
+    one visit in the trailing hour.
     """
-    panes = materialize(pane_sketches(visits, lg_k))
-    if block_seconds is None:
-        block_seconds = choose_block_seconds(panes)
-    if HOUR % block_seconds or block_seconds % PANE:
-        raise ValueError("block_seconds must divide 3600 and be a multiple of 5")
+    if HOUR % block_seconds or block_seconds % PANE or HOUR // block_seconds < 3:
+        raise ValueError("block_seconds must divide 3600 into at least 3 blocks and be a multiple of 5")
     b = block_seconds
-    panes = panes.withColumn("_k", F.floor((F.col(E) - PANE) / b).cast("bigint"))
+    n_blocks = HOUR // b
+    run = n_blocks // 2  # ceil((n_blocks - 1) / 2)
+    step = F.lit(PANE).cast("bigint")
+    panes = materialize(pane_sketches(visits, lg_k)).withColumn("_k", F.floor((F.col(E) - PANE) / b).cast("bigint"))
     block_first = F.col("_k") * b + PANE
     block_last = F.col("_k") * b + b
-    step = F.lit(PANE).cast("bigint")
-    # Prefix summaries P(e1): panes of the block ending at or before e1; used by window t = e1.
+    # Prefix P(e1): panes of e1's block up to e1; serves the window t = e1.
     prefix = panes.select(P, F.explode(F.sequence(F.col(E), block_last, step)).alias("t"), "sketch")
-    # Suffix summaries S(e0): panes of the block from e0 on; used by window t = e0 + 3595.
+    # Suffix S(e0): panes of e0's block from e0 on; serves the window t = e0 + 3595.
     suffix = panes.select(P, F.explode(F.sequence(block_first, F.col(E), step)).alias("_e0"), "sketch").select(
         P, (F.col("_e0") + (HOUR - PANE)).alias("t"), "sketch")
-    # Whole blocks k serve the windows whose middle blocks include k.
-    whole = panes.groupBy(P, "_k").agg(F.hll_union_agg("sketch").alias("sketch"))
-    first_t = (F.col("_k") + 1) * b + PANE
-    last_t = F.col("_k") * b + (HOUR - PANE)
-    middle = whole.where(first_t <= last_t).select(
-        P, F.explode(F.sequence(first_t, last_t, step)).alias("t"), "sketch")
-    parts = prefix.unionByName(suffix).unionByName(middle)
+    # Runs G(g): blocks g .. g + run - 1.
+    blocks = panes.groupBy(P, "_k").agg(F.hll_union_agg("sketch").alias("sketch"))
+    runs = materialize(
+        blocks.select(P, F.explode(F.sequence(F.col("_k") - (run - 1), F.col("_k"))).alias("_g"), "sketch")
+        .groupBy(P, "_g").agg(F.hll_union_agg("sketch").alias("sketch")))
+    g = F.col("_g")
+    # G(g) starts the middle of windows whose first block is g - 1 ...
+    first_run = runs.select(
+        P, F.explode(F.sequence((g - 1) * b + HOUR, g * b + (HOUR - PANE), step)).alias("t"), "sketch")
+    # ... and ends the middle of windows whose last block is g + run.
+    last_run = runs.select(
+        P, F.explode(F.sequence((g + run) * b + PANE, (g + run) * b + b, step)).alias("t"), "sketch")
+    parts = prefix.unionByName(suffix).unionByName(first_run).unionByName(last_run)
     merged = parts.groupBy(P, "t").agg(F.hll_union_agg("sketch").alias("sketch"))
     return merged.select(P, F.col("t").alias(E), F.hll_sketch_estimate("sketch").alias("uv"))

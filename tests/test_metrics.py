@@ -4,6 +4,7 @@ import random
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import hourly, metrics
@@ -66,11 +67,12 @@ def test_trailing_hour_exact_equals_brute_force(spark):
         assert ranged == brute_force(rows, lo, hi)
 
 
-def test_trailing_hour_estimates_stay_in_bounds(spark):
+@pytest.mark.parametrize("block_seconds", [60, 120, 600, 1200])
+def test_trailing_hour_estimates_stay_in_bounds(spark, block_seconds):
     rows = random_visits(7, 2000)
     v = spark.createDataFrame(rows, "product_id string, visitor_id string, window_end bigint")
     want = brute_force(rows)
-    got = {(r[0], r[1]): r[2] for r in hourly.product_uv_1h_approx(v, block_seconds=60).collect()}
+    got = {(r[0], r[1]): r[2] for r in hourly.product_uv_1h_approx(v, block_seconds=block_seconds).collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) <= max(2, 0.1 * want[k]) for k in want)
 
