@@ -27,16 +27,41 @@ def _block_window(keys: Sequence[str], block: str):
     return Window.partitionBy(*_cols(keys)).orderBy(block) if keys else Window.orderBy(block)
 
 
+# Blocks per super-block when a running value has no key: the block-level prefix then
+# runs per super-block, and only one row per super-block meets in a single task.
+SUPER_BLOCK = 4096
+
+
+def _prev_blocks_max_global(blocks: DataFrame, block: str, super_block: int) -> DataFrame:
+    """Per block, the greatest ``_blk_max`` of all earlier blocks, in two levels."""
+    sb = F.floor(F.col(block) / super_block)
+    b = blocks.withColumn("_sb", sb)
+    supers = b.groupBy("_sb").agg(F.max("_blk_max").alias("_sb_max"))
+    supers = supers.withColumn(
+        "_prev_sb_max", F.max("_sb_max").over(Window.orderBy("_sb").rowsBetween(Window.unboundedPreceding, -1))
+    ).drop("_sb_max")
+    within = b.withColumn(
+        "_prev_in_sb",
+        F.max("_blk_max").over(Window.partitionBy("_sb").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    joined = within.join(supers, "_sb", "left")
+    return joined.select(block, F.greatest("_prev_sb_max", "_prev_in_sb").alias("_prev_blocks_max"))
+
+
 def running_max_before(df: DataFrame, value: str, order: Sequence[str], block: str,
-                       keys: Sequence[str] = (), out: str = "max_before") -> DataFrame:
+                       keys: Sequence[str] = (), out: str = "max_before",
+                       super_block: int = SUPER_BLOCK) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the key strictly earlier in ``order``."""
     inner = Window.partitionBy(*_cols(keys), F.col(block)).orderBy(*_cols(order)).rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = df.groupBy(*keys, block).agg(F.max(value).alias("_blk_max"))
-    blocks = blocks.withColumn(
-        "_prev_blocks_max",
-        F.max("_blk_max").over(_block_window(keys, block).rowsBetween(Window.unboundedPreceding, -1)),
-    ).drop("_blk_max")
+    if keys:
+        blocks = blocks.withColumn(
+            "_prev_blocks_max",
+            F.max("_blk_max").over(_block_window(keys, block).rowsBetween(Window.unboundedPreceding, -1)),
+        ).drop("_blk_max")
+    else:
+        blocks = _prev_blocks_max_global(blocks, block, super_block)
     marked = df.withColumn("_in_block_max", F.max(value).over(inner))
     joined = marked.join(blocks, [*keys, block], "left")
     return joined.withColumn(out, F.greatest("_prev_blocks_max", "_in_block_max")).drop(

@@ -34,3 +34,10 @@ def test_helpers_equal_plain_windows(spark):
     got = min_after(got, ["k"], order, "blk", "v", out="mina")
     got = got.select("seq", F.col("p_v").alias("prev"), F.col("n_v").alias("next"), "rank", "run", "maxb", "mina")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_global_running_max_in_two_levels(spark):
+    df = data(spark, seed=5, n=300).withColumn("blk", F.col("seq"))  # one row per block
+    want = df.select("seq", F.max("v").over(Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
+    got = running_max_before(df, "v", ["seq"], "blk", out="m", super_block=7).select("seq", "m")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
