@@ -103,7 +103,7 @@ class DashboardStream:
         hi = None if latest is None else int(latest.timestamp()) - delay      # new watermark, epoch seconds
         spark.createDataFrame([(batch_max, hi)], "max_ts timestamp, watermark bigint").write.mode(
             "overwrite").parquet(self.path(f"stats/batch_id={batch_id}"))
-        if hi is None:
+        if hi is None or not self.outputs:
             return
         lo = int(before.timestamp()) - delay if before is not None else None
         if lo is not None and hi <= lo:

@@ -102,3 +102,27 @@ def test_stream_daily_page_views_restart_after_idle_gaps(spark):
                                                        F.max("window_end").alias("e")).collect()
     want = {f"{r['product_id']}:pv:today:5s:{r['day_start']}": (str(r["pv"]), r["e"]) for r in last}
     assert got == want
+
+
+def test_ingest_appends_each_visit_once_across_restarts(spark):
+    from footfall.streaming.ingest import start_visits_ingest
+
+    ip, prov = geo_tables(spark)
+    index, codes = range_index(ip), province_table(prov)
+    files = batches(spark)
+    base = run_dir(spark, "test_ingest")
+    folder = f"{base}/topic"
+
+    def stream():
+        return (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", "true").parquet(folder))
+
+    write_files(spark, files, folder, 2)
+    q, _ = start_visits_ingest(stream(), index, codes, f"{base}/out", f"{base}/ck", available_now=True)
+    q.awaitTermination()
+    for i, df in enumerate(files[2:], start=2):
+        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/action_log_{i}.parquet")
+    q, _ = start_visits_ingest(stream(), index, codes, f"{base}/out", f"{base}/ck", available_now=True)
+    q.awaitTermination()
+    stored = spark.read.parquet(f"{base}/out/visits")
+    assert stored.count() == stored.select("topic", "partition", "offset").distinct().count() == 24
