@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.actionlog import DEFAULT_CLICK_COMPANY
 from footfall.functions.timecols import DEFAULT_TZ
-from footfall.operators.actionlog import build_visits, parse_action_log
+from footfall.operators.actionlog import VISIT_COLUMNS, build_visits, parse_action_log
 from footfall.operators.geo import province_table, range_index
 from footfall.session import table_path
 from footfall.sources.tables import ip_ranges, provinces
@@ -43,3 +44,19 @@ def visits(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ,
     """Valid enriched visits of the action-log dump in ``data_dir``."""
     index, codes = geo_inputs(spark, data_dir)
     return build_visits(parsed_records(spark, data_dir), index, codes, tz, click_company)
+
+
+def stored_visits(spark: SparkSession, path: str, day_from: int | None = None,
+                  day_to: int | None = None) -> DataFrame:
+    """Visits from a table written by the batch or streaming ingest, pruned to local days.
+
+    The table is partitioned by ``day_start`` (and by batch id when written
+    by a stream), so a day range reads only those partitions.  Every
+    operator in ``footfall.operators.metrics`` and ``hourly`` accepts it.
+    """
+    v = spark.read.parquet(path)
+    if day_from is not None:
+        v = v.where(F.col("day_start") >= day_from)
+    if day_to is not None:
+        v = v.where(F.col("day_start") <= day_to)
+    return v.select(*[c for c in VISIT_COLUMNS if c in v.columns])
