@@ -100,29 +100,141 @@ def rise_alerts(readings: DataFrame, delay_seconds: int = 3) -> DataFrame:
 ALERT_SCHEMA = "sensor_id int, rise_time bigint, alert_time bigint"
 
 
-def rise_alerts_literal(readings: DataFrame, delay_seconds: int = 3) -> DataFrame:
+CHUNK_SEQ = 1 << 20  # arrival positions per chunk of the literal alert replay
+
+SUMMARY_SCHEMA = (
+    "sensor_id int, _chunk bigint, first_v double, last_v double, "
+    "norise_armed boolean, norise_level double, rise_armed boolean, rise_level double, "
+    "records array<struct<v: double, armed: boolean, level: double>>"
+)
+ENTRY_SCHEMA = "sensor_id int, _chunk bigint, entry_armed boolean, entry_last double"
+
+
+def rise_alerts_literal(readings: DataFrame, delay_seconds: int = 3, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
     """Alerts with the original timer semantics: never cancelled, 0.0 means "no reading yet".
 
-    The state (last value, armed flag) depends on every earlier reading of
-    the sensor, so the fold runs per sensor with ``applyInPandas``.
+    Per sensor in seq order the state is (armed, last).  Unarmed, a reading
+    above a non-zero ``last`` raises an alert and arms with that reading;
+    armed, a reading at or below ``last`` disarms; ``last == 0.0`` is
+    replaced by the reading in either state; every unarmed step stores the
+    reading.  Firing never disarms.
+
+    The fold is split so that no task replays a whole sensor:
+
+    1. per (sensor, chunk of arrival positions), summarise how the chunk
+       maps an entry state to an exit state.  An unarmed entry depends only
+       on whether the first reading rises; an armed entry with threshold L
+       only through the first prefix-minimum record at or below L, after
+       which L is forgotten;
+    2. per sensor, fold the small summaries in chunk order to get every
+       chunk's entry state;
+    3. per chunk again, replay from its entry state and emit the alerts.
     """
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Self-contained so it pickles by value: workers need not import this package.
-        pdf = pdf.sort_values("seq")
-        last, armed, rises = 0.0, False, []
-        for t, v in zip(pdf["time_stamp"].tolist(), pdf["temperature"].tolist()):
+    import math
+
+    def run(values, start, armed, last):
+        """Replay values[start:] from (armed, last); return exit state and alert indexes."""
+        alerts = []
+        for i in range(start, len(values)):
+            v = values[i]
             if last == 0.0:
                 last = v
             elif not armed and last < v:
-                rises.append(t)
+                alerts.append(i)
                 armed, last = True, v
             elif armed and last >= v:
                 armed, last = False, v
             elif not armed:
                 last = v
-        sensor = int(pdf["sensor_id"].iloc[0]) if len(pdf) else 0
-        return pd.DataFrame({"sensor_id": [sensor] * len(rises), "rise_time": rises,
-                             "alert_time": [t + delay_seconds for t in rises]})
+        return armed, last, alerts
 
-    return readings.select("sensor_id", "seq", "time_stamp", "temperature").groupBy("sensor_id").applyInPandas(
-        fold, ALERT_SCHEMA)
+    def summarise(pdf):
+        # Self-contained so it pickles by value: workers need not import this package.
+        import pandas as pd
+
+        pdf = pdf.sort_values("seq")
+        v = [float(x) for x in pdf["temperature"].tolist()]
+        n = len(v)
+        # exit_from[p]: exit state when the chunk is entered unarmed at index p with last = v[p-1].
+        # Unarmed steps store the reading, so that state is fixed by the data; computed backwards.
+        nse = [None] * n  # first later index with a value at or below v[i] (NaN never qualifies)
+        stack = []
+        for i in range(n - 1, -1, -1):
+            if math.isnan(v[i]):
+                continue
+            while stack and v[stack[-1]] > v[i]:
+                stack.pop()
+            nse[i] = stack[-1] if stack else None
+            stack.append(i)
+        exit_from = [None] * (n + 1)
+        exit_from[n] = (False, v[n - 1] if n else 0.0)
+
+        def armed_exit(q, level):
+            # Armed at index q with threshold level; follow the zero rule, then the next value <= level.
+            k = q
+            while level == 0.0 and k + 1 < n:
+                k += 1
+                level = v[k]
+            if level == 0.0 or math.isnan(level):
+                return (True, level)
+            d = nse[k] if v[k] == level else None
+            if d is None:
+                d = next((j for j in range(k + 1, n) if v[j] <= level), None)
+            return exit_from[d + 1] if d is not None else (True, level)
+
+        for p in range(n - 1, 0, -1):
+            prev, cur = v[p - 1], v[p]
+            if prev != 0.0 and prev < cur:
+                exit_from[p] = armed_exit(p, cur)
+            else:
+                exit_from[p] = exit_from[p + 1]
+        records, low = [], math.inf
+        for j in range(n):
+            if v[j] < low:
+                low = v[j]
+                a, lv = exit_from[j + 1]
+                records.append({"v": v[j], "armed": a, "level": lv})
+        norise = exit_from[1]
+        rise = armed_exit(0, v[0])
+        row = {"sensor_id": int(pdf["sensor_id"].iloc[0]), "_chunk": int(pdf["_chunk"].iloc[0]),
+               "first_v": v[0], "last_v": v[-1], "norise_armed": norise[0], "norise_level": norise[1],
+               "rise_armed": rise[0], "rise_level": rise[1], "records": records}
+        return pd.DataFrame([row])
+
+    def entries(pdf):
+        import pandas as pd
+
+        pdf = pdf.sort_values("_chunk")
+        armed, last, rows = False, 0.0, []
+        for r in pdf.to_dict("records"):
+            rows.append((r["sensor_id"], r["_chunk"], armed, last))
+            if not armed:
+                rises = last != 0.0 and last < r["first_v"]
+                out = (r["rise_armed"], r["rise_level"]) if rises else (r["norise_armed"], r["norise_level"])
+            elif last == 0.0:
+                out = (r["rise_armed"], r["rise_level"])
+            elif math.isnan(last):
+                out = (True, last)
+            else:
+                hit = next((rec for rec in r["records"] if rec["v"] <= last), None)
+                out = (hit["armed"], hit["level"]) if hit is not None else (True, last)
+            armed, last = bool(out[0]), (float(out[1]) if out[0] else float(r["last_v"]))
+        return pd.DataFrame(rows, columns=["sensor_id", "_chunk", "entry_armed", "entry_last"])
+
+    def replay(pdf):
+        import pandas as pd
+
+        pdf = pdf.sort_values("seq")
+        v = [float(x) for x in pdf["temperature"].tolist()]
+        t = pdf["time_stamp"].tolist()
+        _, _, hits = run(v, 0, bool(pdf["entry_armed"].iloc[0]), float(pdf["entry_last"].iloc[0]))
+        sensor = int(pdf["sensor_id"].iloc[0])
+        return pd.DataFrame({"sensor_id": [sensor] * len(hits), "rise_time": [int(t[i]) for i in hits],
+                             "alert_time": [int(t[i]) + delay_seconds for i in hits]})
+
+    r = materialize(readings.select("sensor_id", "seq", "time_stamp", "temperature").withColumn(
+        "_chunk", F.floor(F.col("seq") / chunk_seq)))
+    summaries = r.groupBy("sensor_id", "_chunk").applyInPandas(summarise, SUMMARY_SCHEMA)
+    starts = summaries.groupBy("sensor_id").applyInPandas(entries, ENTRY_SCHEMA)
+    staged = r.join(starts, ["sensor_id", "_chunk"])
+    return staged.groupBy("sensor_id", "_chunk").applyInPandas(replay, ALERT_SCHEMA)

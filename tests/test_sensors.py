@@ -58,3 +58,32 @@ def test_late_readings_and_window_sums(spark):
     sums = sensors.window_sums(marked.where(~F.col("late")), final_wm)
     got = {x["window_end"]: x["total"] for x in sums.collect()}
     assert got == {105: 3.0, 110: 7.0, 115: 4.0, 135: 24.0, 140: 24.0}
+
+
+def test_literal_alerts_split_into_chunks_equal_one_replay(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    for seq in range(3000):
+        sensor = rnd.choice([1, 1, 1, 2, 3])
+        value = rnd.choice([0.0, float("nan"), float(rnd.randrange(-3, 8)), float(rnd.randrange(15, 25))])
+        rows.append((seq, T0, sensor, 1000 + seq, value))
+    r = spark.createDataFrame(rows, "seq bigint, received_at timestamp, sensor_id int, time_stamp bigint, "
+                                    "temperature double")
+    state, want = {}, set()
+    for seq, _, sensor, t, v in rows:
+        last, armed = state.get(sensor, (0.0, False))
+        if last == 0.0:
+            last = v
+        elif not armed and last < v:
+            want.add((sensor, t))
+            armed, last = True, v
+        elif armed and last >= v:
+            armed, last = False, v
+        elif not armed:
+            last = v
+        state[sensor] = (last, armed)
+    for chunk in (7, 50, 1 << 20):
+        got = {(x["sensor_id"], x["rise_time"]) for x in sensors.rise_alerts_literal(r, chunk_seq=chunk).collect()}
+        assert got == want, chunk
