@@ -69,26 +69,35 @@ class DashboardStream:
         spark = batch.sparkSession
         lines = batch.persist()
         try:
+            span = lines.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
+            spark.createDataFrame([(span["lo"], span["hi"])], "first_arrival timestamp, last_arrival timestamp") \
+                .write.mode("overwrite").parquet(self.path(f"arrivals/batch_id={batch_id}"))
             action_log_rejects(lines).dropDuplicates(RECORD_KEY).write.mode("overwrite").parquet(
                 self.path(f"rejects/batch_id={batch_id}"))
-            new_visits = self._new_visits(spark, lines, batch_id)
+            new_visits = self._new_visits(spark, lines, batch_id, span["lo"], span["hi"])
             new_visits.write.mode("overwrite").partitionBy("day_start").parquet(
                 self.path(f"visits/batch_id={batch_id}"))
         finally:
             lines.unpersist()
         self._advance(spark, batch_id)
 
-    def _new_visits(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> DataFrame:
+    def _new_visits(self, spark: SparkSession, lines: DataFrame, batch_id: int, first, last) -> DataFrame:
+        """The batch's visits minus records an earlier batch already stored.
+
+        Re-read copies are identical, so they share their arrival time: only
+        earlier batches whose arrival span overlaps this batch's are read.
+        """
         v = build_visits(parse_action_log(lines), self.index, self.codes, self.tz, self.click_company)
-        stored = self._stored(spark, "visits")
-        if stored is None:
+        arrivals = self._stored(spark, "arrivals", "first_arrival timestamp, last_arrival timestamp, batch_id int")
+        if first is None or arrivals is None:
             return v
-        # Re-read copies are identical, so they share arrival time: compare within that span.
-        span = lines.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
-        if span["lo"] is None:
+        overlapping = [r[0] for r in arrivals.where(
+            (F.col("batch_id") < batch_id) & (F.col("last_arrival") >= first) & (F.col("first_arrival") <= last)
+        ).select("batch_id").collect()]
+        if not overlapping:
             return v
-        seen = stored.where((F.col("batch_id") < batch_id)
-                            & F.col("arrived_at").between(span["lo"], span["hi"])).select(*RECORD_KEY)
+        seen = self._stored(spark, "visits").where(
+            F.col("batch_id").isin(overlapping) & F.col("arrived_at").between(first, last)).select(*RECORD_KEY)
         return v.join(seen, RECORD_KEY, "left_anti")
 
     def _advance(self, spark: SparkSession, batch_id: int) -> None:

@@ -120,8 +120,9 @@ def test_ingest_appends_each_visit_once_across_restarts(spark):
     write_files(spark, files, folder, 2)
     q, _ = start_visits_ingest(stream(), index, codes, f"{base}/out", f"{base}/ck", available_now=True)
     q.awaitTermination()
-    for i, df in enumerate(files[2:], start=2):
-        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/action_log_{i}.parquet")
+    # The last file also re-delivers a record of the first one (same position and arrival).
+    files[2].unionByName(files[0].limit(1)).coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/action_log_2.parquet")
     q, _ = start_visits_ingest(stream(), index, codes, f"{base}/out", f"{base}/ck", available_now=True)
     q.awaitTermination()
     stored = spark.read.parquet(f"{base}/out/visits")
