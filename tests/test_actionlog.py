@@ -36,9 +36,9 @@ def test_trailing_cr_lf_and_invalid_bytes_are_kept_in_the_text(spark):
 
 def test_product_rules(spark):
     cases = [("11120101", "", "111"), ("1213", "", "1213"), ("12130", "", "121"), ("1214", "", "121"),
-             ("31", "", "31"), ("null", "", "nul"), ("", "pep_click", "1214"), ("999", "pep_click ", "999")]
+             ("31", "", "31"), ("null", "", "nul"), ("", "web_click", "1214"), ("999", "web_click ", "999")]
     lines = [line(product_id=p, company=c) for p, c, _ in cases]
-    got = with_product(parsed(spark, lines), click_company="pep_click").orderBy("offset").collect()
+    got = with_product(parsed(spark, lines), click_company="web_click").orderBy("offset").collect()
     assert [r["product_id"] for r in got] == [want for _, _, want in cases]
 
 
