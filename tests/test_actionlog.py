@@ -29,6 +29,7 @@ def test_parse_pads_short_lines_on_the_left_and_rejects_long_ones(spark):
 
 
 def test_trailing_cr_lf_and_invalid_bytes_are_kept_in_the_text(spark):
+    # A made-up line with a deliberately invalid trailing byte.
     raw = topic(spark, ["a~b\r\n"]).withColumn("value", F.concat(F.col("value"), F.unhex(F.lit("FF"))))
     got = read_action_topic(raw).collect()[0]["line"]
     assert got == "a~b\r\n�"
