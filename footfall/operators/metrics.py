@@ -113,6 +113,25 @@ def pv_uv_daily_summary(visits: DataFrame) -> DataFrame:
     )
 
 
+def province_pv_uv_daily(visits: DataFrame) -> DataFrame:
+    """Page views and distinct visitors per product, province and local day."""
+    return visits.groupBy(P, "province", D).agg(
+        F.count(F.lit(1)).alias("pv"), F.count_distinct("visitor_id").alias("uv"))
+
+
+def top_visitors_daily(visits: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` visitors with the most visits per product and local day.
+
+    Visits are first counted per (product, day, visitor), so a hot product
+    is spread over its visitors; the ranking window then sees one row per
+    visitor of a product-day.  Ties rank by visitor id.
+    """
+    counts = visits.groupBy(P, D, "visitor_id").agg(F.count(F.lit(1)).alias("visits"))
+    w = Window.partitionBy(P, D).orderBy(F.col("visits").desc(), F.col("visitor_id"))
+    ranked = counts.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k).select(P, D, "rank", "visitor_id", "visits")
+
+
 def visitor_last_seen(visits: DataFrame, as_of=None, lookback_seconds: int = 3600) -> DataFrame:
     """Per product, visitors last seen within ``lookback_seconds`` before ``as_of``.
 

@@ -63,6 +63,16 @@ def pv_uv_daily_summary(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ
     return metrics.pv_uv_daily_summary(visits(spark, data_dir, tz))
 
 
+def province_pv_uv_daily(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Page views and distinct visitors per product, province and local day."""
+    return metrics.province_pv_uv_daily(visits(spark, data_dir, tz))
+
+
+def top_visitors_daily(spark: SparkSession, data_dir: str, k: int = 10, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The most active visitors per product and local day (a top-k report)."""
+    return metrics.top_visitors_daily(visits(spark, data_dir, tz), k)
+
+
 def product_uv_1h_exact(spark: SparkSession, data_dir: str, start: int | None = None,
                         end: int | None = None) -> DataFrame:
     """Exact distinct visitors over the trailing hour, every 5 seconds."""

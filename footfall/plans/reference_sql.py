@@ -176,6 +176,17 @@ SELECT product_id, day_start, count(*) AS pv, count(DISTINCT visitor_id) AS uv,
        count(DISTINCT province) AS provinces
 FROM visits GROUP BY ALL""")
 
+PROVINCE_PV_UV_DAILY = _over_visits("""
+SELECT product_id, province, day_start, count(*) AS pv, count(DISTINCT visitor_id) AS uv
+FROM visits GROUP BY ALL""")
+
+TOP_VISITORS_DAILY = _over_visits("""
+SELECT product_id, day_start, rank, visitor_id, visits FROM (
+  SELECT product_id, day_start, visitor_id, visits,
+         row_number() OVER (PARTITION BY product_id, day_start ORDER BY visits DESC, visitor_id) AS rank
+  FROM (SELECT product_id, day_start, visitor_id, count(*) AS visits FROM visits GROUP BY ALL))
+WHERE rank <= 10""")
+
 PRODUCT_UV_1H_EXACT = "WITH " + _VISITS + """,
 ends AS (SELECT DISTINCT product_id, window_end + 5 * i AS e FROM visits, range(720) r(i))
 SELECT e.product_id, e.e AS window_end, count(DISTINCT v.visitor_id) AS uv
@@ -435,6 +446,8 @@ def reference_sql() -> dict[str, str]:
         "product_pv_today_idle_reset": PRODUCT_PV_TODAY_IDLE_RESET,
         "product_uv_today": PRODUCT_UV_TODAY,
         "pv_uv_daily_summary": PV_UV_DAILY_SUMMARY,
+        "province_pv_uv_daily": PROVINCE_PV_UV_DAILY,
+        "top_visitors_daily": TOP_VISITORS_DAILY,
         "product_uv_1h_exact": PRODUCT_UV_1H_EXACT,
         "product_uv_1h_exact_active_only": PRODUCT_UV_1H_EXACT_ACTIVE_ONLY,
         "visitor_last_seen": VISITOR_LAST_SEEN,
