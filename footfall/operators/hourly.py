@@ -35,13 +35,19 @@ def _sightings(visits: DataFrame) -> DataFrame:
     return visits.select(P, V, E).distinct().withColumn("_blk", F.floor(F.col(E) / DAY))
 
 
-def uv_change_points(visits: DataFrame, window_seconds: int = HOUR) -> DataFrame:
+def _keep(df: DataFrame, cut: bool) -> DataFrame:
+    return materialize(df) if cut else df
+
+
+def uv_change_points(visits: DataFrame, window_seconds: int = HOUR, cut_lineage: bool = True) -> DataFrame:
     """``(product_id, t, uv)``: the trailing-window UV from ``t`` until the next change point.
 
     Active pane ends are always change points (possibly with no change), so
-    the UV after each active window can be read off directly.
+    the UV after each active window can be read off directly.  Intermediate
+    tables feed several branches and are checkpointed unless ``cut_lineage``
+    is off (for input that is already a stored table).
     """
-    sightings = materialize(_sightings(visits))
+    sightings = _keep(_sightings(visits), cut_lineage)
     s = previous_values(sightings, [P, V], [E], "_blk", [E], prefix="_prev_")
     start = F.when(F.col("_prev_" + E).isNull(), F.col(E)).otherwise(
         F.greatest(F.col(E), F.col("_prev_" + E) + window_seconds))
@@ -53,13 +59,13 @@ def uv_change_points(visits: DataFrame, window_seconds: int = HOUR) -> DataFrame
     ).select(P, "x.t", "x.d")
     active = sightings.select(P, F.col(E).alias("t")).distinct().withColumn("d", F.lit(0))
     per_t = deltas.unionByName(active).groupBy(P, "t").agg(F.sum("d").alias("d"))
-    per_t = materialize(per_t.withColumn("_blk", F.floor(F.col("t") / DAY)))
+    per_t = _keep(per_t.withColumn("_blk", F.floor(F.col("t") / DAY)), cut_lineage)
     uv = running_sum(per_t, [P], ["t"], "_blk", "d", out="uv")
-    return materialize(uv.select(P, "t", F.col("uv").cast("bigint").alias("uv"), "_blk"))
+    return _keep(uv.select(P, "t", F.col("uv").cast("bigint").alias("uv"), "_blk"), cut_lineage)
 
 
 def product_uv_1h_exact(visits: DataFrame, start: int | None = None, end: int | None = None,
-                        window_seconds: int = HOUR) -> DataFrame:
+                        window_seconds: int = HOUR, cut_lineage: bool = True) -> DataFrame:
     """Exact trailing-window UV for every 5-second window end with at least one visit.
 
     ``start`` and ``end`` (epoch seconds, inclusive) limit the window ends emitted.
@@ -68,7 +74,7 @@ def product_uv_1h_exact(visits: DataFrame, start: int | None = None, end: int |
         start += -start % PANE  # first window end on the 5-second grid
     if end is not None:
         end -= end % PANE
-    cp = uv_change_points(visits, window_seconds)
+    cp = uv_change_points(visits, window_seconds, cut_lineage)
     cp = next_values(cp, [P], ["t"], "_blk", ["t"], prefix="_next_")
     lo = F.col("t") if start is None else F.greatest(F.col("t"), F.lit(start))
     hi = F.col("_next_t") - PANE

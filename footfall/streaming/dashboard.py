@@ -151,7 +151,7 @@ class DashboardStream:
                                     & (F.col("watermark") > start - hourly.HOUR)).agg(F.min("batch_id")).first()[0]
             panes = panes.where(F.col("batch_id") >= (first if first is not None else batch_id))
             panes = panes.where(F.col("window_end") > start - hourly.HOUR)
-        return hourly.product_uv_1h_exact(panes.where(F.col("window_end") <= hi), start, hi)
+        return hourly.product_uv_1h_exact(panes.where(F.col("window_end") <= hi), start, hi, cut_lineage=False)
 
     def _idle_reset_pv(self, spark: SparkSession, closing: DataFrame, batch_id: int, lo: int | None,
                        hi: int) -> None:

@@ -87,3 +87,20 @@ def test_literal_alerts_split_into_chunks_equal_one_replay(spark):
     for chunk in (7, 50, 1 << 20):
         got = {(x["sensor_id"], x["rise_time"]) for x in sensors.rise_alerts_literal(r, chunk_seq=chunk).collect()}
         assert got == want, chunk
+
+
+def test_stream_timers_equal_batch_alerts_on_ordered_input(spark):
+    from footfall.session import run_dir
+    from footfall.streaming.runner import run_bounded
+    from footfall.streaming.sensors import stream_rise_alerts
+
+    pairs = [(100, 20), (101, 21), (110, 25), (111, 23), (112, 24), (120, 30), (121, 29), (200, 1)]
+    batch = readings(spark, pairs)
+    want = sorted((r["rise_time"], r["alert_time"]) for r in sensors.rise_alerts(batch).collect()
+                  if r["alert_time"] < 199)
+    base = run_dir(spark, "test_sensor_timers")
+    batch.coalesce(1).write.parquet(f"{base}/in/part_0.parquet")
+    stream = spark.readStream.schema(batch.schema).option("recursiveFileLookup", "true").parquet(f"{base}/in")
+    run_bounded(stream_rise_alerts(stream), f"{base}/ck", path=f"{base}/out")
+    got = sorted((r["rise_time"], r["alert_time"]) for r in spark.read.parquet(f"{base}/out").collect())
+    assert got == want == [(101, 104), (112, 115)]
