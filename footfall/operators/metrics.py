@@ -119,16 +119,21 @@ def province_pv_uv_daily(visits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pv"), F.count_distinct("visitor_id").alias("uv"))
 
 
-def top_visitors_daily(visits: DataFrame, k: int = 10) -> DataFrame:
+def top_visitors_daily(visits: DataFrame, k: int = 10, buckets: int = 256) -> DataFrame:
     """The ``k`` visitors with the most visits per product and local day.
 
-    Visits are first counted per (product, day, visitor), so a hot product
-    is spread over its visitors; the ranking window then sees one row per
-    visitor of a product-day.  Ties rank by visitor id.
+    Visits are first counted per (product, day, visitor).  Ranking all
+    visitors of a hot product-day in one window would put them in one
+    task, so the top ``k`` is taken per hash bucket of the visitor first
+    (the overall top ``k`` is within the bucket winners) and then over at
+    most ``k * buckets`` winners per product-day.  Ties rank by visitor id.
     """
     counts = visits.groupBy(P, D, "visitor_id").agg(F.count(F.lit(1)).alias("visits"))
-    w = Window.partitionBy(P, D).orderBy(F.col("visits").desc(), F.col("visitor_id"))
-    ranked = counts.withColumn("rank", F.row_number().over(w))
+    order = [F.col("visits").desc(), F.col("visitor_id")]
+    bucketed = counts.withColumn("_b", F.pmod(F.xxhash64("visitor_id"), F.lit(buckets)))
+    local = bucketed.withColumn("_r", F.row_number().over(Window.partitionBy(P, D, "_b").orderBy(*order)))
+    winners = local.where(F.col("_r") <= k).drop("_b", "_r")
+    ranked = winners.withColumn("rank", F.row_number().over(Window.partitionBy(P, D).orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select(P, D, "rank", "visitor_id", "visits")
 
 

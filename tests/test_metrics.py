@@ -91,3 +91,19 @@ def test_laws_uv_not_above_pv(spark):
     v = panes(spark, TRACE)
     s = metrics.pv_uv_daily_summary(v).collect()
     assert all(r["uv"] <= r["pv"] for r in s)
+
+
+def test_top_visitors_in_buckets_equal_one_ranking(spark):
+    from pyspark.sql import Window
+
+    rnd = random.Random(3)
+    rows = [("p", DAY, DAY + 5, f"v{rnd.randrange(40)}", "P0") for _ in range(600)]
+    v = spark.createDataFrame(rows, "product_id string, day_start bigint, window_end bigint, visitor_id string, "
+                                    "province string")
+    counts = v.groupBy("product_id", "day_start", "visitor_id").agg(F.count(F.lit(1)).alias("visits"))
+    w = Window.partitionBy("product_id", "day_start").orderBy(F.col("visits").desc(), "visitor_id")
+    want = sorted(tuple(r) for r in counts.withColumn("rank", F.row_number().over(w)).where("rank <= 5")
+                  .select("product_id", "day_start", "rank", "visitor_id", "visits").collect())
+    for buckets in (1, 3, 16):
+        got = sorted(tuple(r) for r in metrics.top_visitors_daily(v, 5, buckets).collect())
+        assert got == want, buckets
