@@ -12,7 +12,7 @@ from footfall.operators.ordered import min_after, previous_values, running_max_b
 from footfall.session import materialize
 
 SEQ_BLOCK = 1 << 20        # arrival-order rows per block of the running watermark
-TIME_BLOCK_SECONDS = 60    # event-time seconds per block of per-sensor ordering
+TIME_BLOCK_SECONDS = 10    # event-time seconds per block of per-sensor ordering
 
 
 def _fields(line: Column) -> Column:

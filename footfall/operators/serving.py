@@ -21,7 +21,7 @@ from footfall.session import materialize
 
 # Commands that write data into a key (PUBLISH only sends a message).
 DATA_COMMANDS = ["SADD", "SET", "HSET", "ZADD", "RPUSH", "LPUSH", "PFADD"]
-ORDER_BLOCK_SECONDS = 60
+ORDER_BLOCK_SECONDS = 10
 
 
 def is_command(*names: str) -> Column:

@@ -31,7 +31,7 @@ def sliding_uv(users: DataFrame, size: int = 10, slide: int = 5, time_col: str =
     return rows.groupBy("product_id", "window_end").agg(F.count_distinct("user_name").alias("uv"))
 
 
-def running_count(feed: DataFrame, block_seconds: int = 60) -> DataFrame:
+def running_count(feed: DataFrame, block_seconds: int = 10) -> DataFrame:
     """For every kept record, the number of kept records of its untrimmed key so far.
 
     Records are ordered by ``(timestamp, partition, offset)``; the count is a

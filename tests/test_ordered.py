@@ -26,14 +26,15 @@ def test_helpers_equal_plain_windows(spark):
         F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("maxb"),
         F.min("v").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("mina"),
     )
-    got = previous_values(df, ["k"], order, "blk", ["v"], prefix="p_")
-    got = next_values(got, ["k"], order, "blk", ["v"], prefix="n_")
-    got = rank_within(got, ["k"], order, "blk", out="rank")
-    got = running_sum(got, ["k"], order, "blk", "v", out="run")
-    got = running_max_before(got, "v", order, "blk", keys=["k"], out="maxb")
-    got = min_after(got, ["k"], order, "blk", "v", out="mina")
-    got = got.select("seq", F.col("p_v").alias("prev"), F.col("n_v").alias("next"), "rank", "run", "maxb", "mina")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    for sb in (2, 4096):
+        got = previous_values(df, ["k"], order, "blk", ["v"], prefix="p_", super_block=sb)
+        got = next_values(got, ["k"], order, "blk", ["v"], prefix="n_", super_block=sb)
+        got = rank_within(got, ["k"], order, "blk", out="rank", super_block=sb)
+        got = running_sum(got, ["k"], order, "blk", "v", out="run", super_block=sb)
+        got = running_max_before(got, "v", order, "blk", keys=["k"], out="maxb", super_block=sb)
+        got = min_after(got, ["k"], order, "blk", "v", out="mina", super_block=sb)
+        got = got.select("seq", F.col("p_v").alias("prev"), F.col("n_v").alias("next"), "rank", "run", "maxb", "mina")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())), sb
 
 
 def test_global_running_max_in_two_levels(spark):
