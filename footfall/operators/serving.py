@@ -98,7 +98,7 @@ def append_ordered(writes: DataFrame) -> DataFrame:
     in parallel.
     """
     pushes = writes.where(is_command("RPUSH", "LPUSH") & F.col("value").isNotNull()).select(
-        "key", "value", "seq", "written_at", (F.upper("command") == "LPUSH").alias("_head")).dropDuplicates(["seq"])
+        "key", "value", "seq", "written_at", (F.upper("command") == "LPUSH").alias("_head")).distinct()
     sign = F.when(F.col("_head"), F.lit(-1)).otherwise(F.lit(1))
     ordered = (
         pushes.withColumn("_o1", F.col("written_at") * sign)
@@ -127,7 +127,7 @@ def merge_key_sketches(stored: DataFrame) -> DataFrame:
 def publish_channels(writes: DataFrame) -> DataFrame:
     """Published messages per channel with their 1-based rank in write order."""
     pubs = writes.where(is_command("PUBLISH")).select(
-        F.col("key").alias("channel"), "seq", "written_at", F.col("value").alias("message")).dropDuplicates(["seq"])
+        F.col("key").alias("channel"), "seq", "written_at", F.col("value").alias("message")).distinct()
     ranked = rank_within(pubs.withColumn("_blk", _block()), ["channel"], ["written_at", "seq"], "_blk", out="rank")
     return ranked.select("channel", "seq", "written_at", "message", "rank")
 
@@ -147,7 +147,7 @@ def expire_keys(writes: DataFrame, as_of: int | Column | None = None) -> DataFra
     cutoff = default_as_of(writes) if as_of is None else F.lit(as_of) if isinstance(as_of, int) else as_of
     data = writes.where(is_command(*DATA_COMMANDS) & (F.col("written_at") <= cutoff)).select(
         "key", "seq", "written_at", (F.col("written_at") + F.col("ttl_seconds")).alias("_exp")
-    ).dropDuplicates(["seq"]).withColumn("_blk", _block())
+    ).distinct().withColumn("_blk", _block())
     order = ["written_at", "seq"]
     prev = materialize(previous_values(materialize(data), ["key"], order, "_blk", ["_exp"], prefix="_prev"))
     starts = prev.withColumn("_new", (F.col("_prev_exp").isNull() | (F.col("written_at") >= F.col("_prev_exp"))).cast("int"))

@@ -64,10 +64,14 @@ def decode_records(records: DataFrame) -> DataFrame:
 def drop_reread_copies(df: DataFrame) -> DataFrame:
     """One row per record position: a record read twice appears once.
 
-    Copies of one position are identical, so callers apply this after
-    narrowing rows to the columns they need, which keeps the shuffle small.
+    A re-read delivers the identical record (same position, arrival time
+    and value), and every column here is a function of the record, so
+    whole-row ``distinct`` keeps one row per position.  It plans as a hash
+    aggregate, where deduplicating on the position alone would need a
+    sort-based one.  Callers apply it after narrowing rows to the columns
+    they need, which keeps the shuffle small.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()
 
 
 def read_action_topic(records: DataFrame) -> DataFrame:
