@@ -38,7 +38,10 @@ def split_dropping_trailing(c: Column, sep: str) -> Column:
     text has one empty field.
     """
     pat = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{pat})+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(c, F.lit(sep))  # no regex: trailing runs of one character
+    else:
+        stripped = F.regexp_replace(c, f"(?:{pat})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
