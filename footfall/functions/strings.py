@@ -7,17 +7,19 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code points U+0000 to U+0020: what a Java-style trim strips from both ends.
 # Patterns end with \z, not $: in Java regex $ also matches before a final line break.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Spellings that mean "no value" in the action log: SQL null, empty, "null".
 MISSING_SPELLINGS = ("", "null")
 
 
+# Code points U+0000 to U+0020, what a Java-style trim strips from both ends, as a trim set.
+_CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
+
+
 def trim_controls(c: Column) -> Column:
     """Strip leading and trailing characters up to U+0020 (spaces, tabs, CR, LF...)."""
-    return F.regexp_replace(c, _EDGE_CONTROLS, "")
+    return F.trim(c, F.lit(_CONTROL_CHARS))
 
 
 def is_missing(c: Column) -> Column:
