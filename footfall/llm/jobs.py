@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decision_rules, exact_dedup, packing, passage_quality, sharding, window_dedup
+from footfall.llm import (decision_rules, exact_dedup, jaccard_join, packing, passage_quality, personal_data,
+                          segment_sampling, sharding, suffix_dedup, window_dedup)
 from footfall.llm.tables import documents, labels
 
 MAX_TOKENS = 4096
@@ -59,3 +60,26 @@ def packed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words or more that occur elsewhere."""
     return window_dedup.without_repeats(documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share at least 0.8 of their five-word shingles."""
+    return jaccard_join.similar_documents(documents(spark, data_dir))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different segmentations of every document, for training that must not hang on one of them."""
+    return segment_sampling.sampled_segmentations(
+        documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"), k=2, keep_ids=False)
+
+
+def without_earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes or more that occurred earlier."""
+    return suffix_dedup.without_earlier_strings(documents(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    docs = documents(spark, data_dir)
+    model = personal_data.learn_spans(personal_data.labelled_windows(docs))
+    return personal_data.personal_data(docs, model)

@@ -166,3 +166,14 @@ def quality_scores(docs: DataFrame, model: AttentionPool) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+
+
+def accepted(docs: DataFrame, model: AttentionPool, least: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [model.scores(*passage_features(data, offsets)) >= least for _, _, data, offsets in text_chunks(batch, "text")]
+            if good:
+                yield batch.filter(pa.array(np.concatenate(good)))
+
+    return docs.mapInArrow(keep, docs.schema)

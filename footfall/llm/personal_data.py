@@ -379,3 +379,20 @@ def masked_text(text: str, spans: list[Span]) -> str:
             out += [text[at:s], f"<{kind}>"]
         at = max(at, e)
     return "".join([*out, text[at:]])
+
+
+def masked_documents(docs: DataFrame, model: CharacterTagger) -> DataFrame:
+    """``docs`` with all personal data in the text column replaced by its kind; null texts stay null."""
+    place = docs.columns.index("text")
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                given = part.column(place).to_pylist()
+                texts = [t or "" for t in given]
+                spans = add_model_spans(texts, [pattern_spans(t) for t in texts], model)
+                clean = [masked_text(t, s) if s else g for g, t, s in zip(given, texts, spans)]
+                yield part.set_column(place, part.schema.field(place), pa.array(clean, part.column(place).type))
+
+    return docs.mapInArrow(mask, docs.schema)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import mix
 
 SPACE = "▁"
-MAX_EDGES = 6_000_000
+MAX_EDGES = 12_000_000
 _LATTICES: dict[str, PieceLattice] = {}
 
 
@@ -79,8 +79,8 @@ class PieceLattice:
         self.words: dict[str, int] = {}
         self.states = self.edges = 0
         self.first = np.zeros(1, np.int64)
-        self.sum, self.log, self.rest = np.zeros(0, np.float32), np.zeros(0), np.zeros(0)
-        self.id, self.next = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.sum, self.log, self.rest = (np.zeros(0, np.float32) for _ in range(3))
+        self.id, self.next = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def _add(self, words: list[str]) -> None:
         """Append the states and edges of new words."""
@@ -234,7 +234,7 @@ def sample_segmentations(texts: list[str], keys: np.ndarray, lattice: PieceLatti
         for d, a, b in zip(docs, [0, *ends[:-1]], ends):
             kept, at, _, _, taken = plan[d]
             edges, at = np.concatenate([kept, walked[a:b]]), np.concatenate([at, word_of[a:b]])
-            log = lattice.log[edges]
+            log = lattice.log[edges].astype(float)
             before = np.cumsum(log) - log
             first = max(0, len(kept) - 1)
             # what turns off at each new step; at the step just opened, all pieces taken so far are out
