@@ -43,6 +43,9 @@ def fold_digests(feed: DataFrame, checkpoint: str, files_per_batch: int = 512) -
     """
     session = feed.sparkSession.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # many small stores
+    partitions = "spark.sql.shuffle.partitions"
+    session.conf.set(partitions, feed.sparkSession.conf.get(partitions))  # a new session starts from defaults
     folder = feed.inputFiles()[0].rsplit("/", 1)[0]
     counted = (
         session.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
