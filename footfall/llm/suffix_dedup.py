@@ -28,7 +28,7 @@ from footfall.llm.tables import broadcast_checked, stored
 from footfall.llm.window_dedup import keyed, merge_ranges
 
 GRAM = 32
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 Run = tuple[list[bytes], list[int]]
 
 
@@ -197,7 +197,7 @@ def earlier_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
     size = int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     expected = size * 2 // (length - GRAM + 2)
     estimated = estimate_repeated(
-        docs, lambda batches: (np.concatenate([h[3] for h in b]) for b in _blocks(batches, length)), expected)
+        docs, lambda batches: (np.concatenate([h[3] for h in b]) for b in _blocks(batches, length)), 2 * expected)
     shared = docs.sparkSession.sparkContext.broadcast(estimated)
     buckets = min(1 << 16, max(32, expected >> 17))
     reach = length - GRAM
@@ -230,7 +230,7 @@ def earlier_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
                 prefixes, rest = front_coded(right[some])
                 raw = rest + left[some].tobytes()
                 rows.append((block, int(k), prefixes, pa.compress(raw, "zstd", asbytes=True), len(raw).to_bytes(8, "little"),
-                             ids[some].astype(np.int64).tobytes() + at[some].astype(np.int64).tobytes()))
+                             pa.compress(np.concatenate([ids[some], at[some]]).astype(np.int64), "zstd", asbytes=True)))
             extent = np.column_stack([(right[order] > 0).sum(1), (left[order] > 0).sum(1)]).astype(np.uint8)
             found = np.unique(text)
             where = np.column_stack([np.searchsorted(found, text[order]), at[order]]).astype(np.uint32)
@@ -247,7 +247,7 @@ def earlier_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
             n, raw = len(a), pa.decompress(b, int.from_bytes(size, "little"), "zstd", asbytes=True)
             runs.append(decoded(a, raw[: len(raw) - n * reach], length))
             lefts.append(np.frombuffer(raw, np.uint8)[len(raw) - n * reach:].reshape(n, reach))
-            both = np.frombuffer(order, np.int64)
+            both = np.frombuffer(pa.decompress(order, 16 * n, "zstd", asbytes=True), np.int64)
             ids.append(both[:n])
             places.append(both[n:])
         order, common = merge_runs(runs, length)
