@@ -57,23 +57,22 @@ class PieceLattice:
         self.bytes = {int(sp.id_to_piece(i)[3:5], 16): (i, weight[i]) for i in usable if sp.is_byte(i)}
         pieces = {sp.id_to_piece(i): i for i in usable if not sp.is_byte(i)}
         self.single = np.sort(np.array([ord(p) for p in pieces if len(p) == 1], np.uint32))
-        self.tables = []  # by length: sorted hashes of the pieces, their ids and weights
+        self.tables = []  # by length: sorted hashes of all beginnings of pieces, and the ids of those that are pieces
         for size in range(1, max(map(len, pieces)) + 1):
-            some = [p for p in pieces if len(p) == size]
-            chars = np.frombuffer("".join(some).encode("utf-32-le"), np.uint32)
-            at = np.arange(0, len(chars), size)
-            hashes, ids = self._hashes(chars, at, size), np.array([pieces[p] for p in some], np.int64)
+            some = sorted({p[:size] for p in pieces if len(p) >= size})
+            chars = np.frombuffer("".join(some).encode("utf-32-le"), np.uint32).reshape(-1, size)
+            hashes, ids = np.zeros(len(some), np.uint64), np.array([pieces.get(p, -1) for p in some], np.int64)
+            for k in range(size):
+                hashes = self._longer(hashes, chars[:, k])
             order = np.argsort(hashes)
-            self.tables.append((hashes[order], ids[order], np.array([weight[i] for i in ids[order].tolist()])))
+            self.tables.append((hashes[order], ids[order], np.array([weight.get(i, 0.0) for i in ids[order].tolist()])))
         self.clear()
 
     @staticmethod
-    def _hashes(chars: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-        out = np.full(len(at), size, np.uint64)
-        for k in range(size):
-            out = (out ^ chars[at + k]) * np.uint64(0x9E3779B97F4A7C15)
-            out ^= out >> np.uint64(32)
-        return out
+    def _longer(hashes: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """Hashes of strings after one more character."""
+        out = (hashes + chars + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        return out ^ out >> np.uint64(32)
 
     def clear(self) -> None:
         self.words: dict[str, int] = {}
@@ -89,13 +88,16 @@ class PieceLattice:
         end = np.repeat(np.cumsum(sizes), sizes)
         here, base, live = np.arange(len(chars)), self.states, np.arange(len(chars))
         parts = []
+        at = np.zeros(len(chars), np.uint64)
         for size, (known, ids, weights) in enumerate(self.tables, 1):
-            live = live[live + size <= end[live]]
-            at = self._hashes(chars, live, size)
-            if len(known) and len(live):
-                place = np.minimum(np.searchsorted(known, at), len(known) - 1)
-                hit = known[place] == at
-                parts.append((live[hit], live[hit] + size, ids[place[hit]], weights[place[hit]]))
+            inside = live + size <= end[live]
+            live = live[inside]
+            at = self._longer(at[inside], chars[live + size - 1])
+            place = np.minimum(np.searchsorted(known, at), len(known) - 1)
+            begun = known[place] == at
+            live, at, place = live[begun], at[begun], place[begun]
+            whole = ids[place] >= 0
+            parts.append((live[whole], live[whole] + size, ids[place[whole]], weights[place[whole]]))
         # characters without a piece are spelt in bytes; further bytes get states of their own
         extra = len(chars)
         for i in np.flatnonzero(~np.isin(chars, self.single)).tolist():
