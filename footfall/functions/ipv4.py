@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Four dot-separated ASCII decimal numbers.
-_DOTTED = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
+# Four dot-separated ASCII decimal numbers; leading zeros don't change a number.
+_DOTTED = r"^0*[0-9]{1,3}(\.0*[0-9]{1,3}){3}\z"
 
 # Width of the address prefix used to bucket range lookups (a /16).
 BUCKET_SHIFT = 16

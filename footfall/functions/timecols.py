@@ -11,9 +11,9 @@ PANE_SECONDS = 5
 # Unit names of time_bucket and their widths in seconds.
 BUCKET_SECONDS = {"5s": 5, "10s": 10, "minute": 60, "hour": 3600}
 
-# Largest epoch second that still is a valid timestamp (9999-12-31 23:59:59 UTC).
-_MAX_EPOCH_SECONDS = 253402300799
-_REQUEST_TIME = r"^\[?([0-9]{1,12}(\.[0-9]+)?)\]?\z"
+# Largest epoch second that a timestamp of 64-bit microseconds can hold, less one.
+_MAX_EPOCH_SECONDS = 9_223_372_036_853
+_REQUEST_TIME = r"^\[?0*([0-9]{1,13}(\.[0-9]+)?)\]?\z"
 
 
 def request_time_number(request_time: Column) -> Column:

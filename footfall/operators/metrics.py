@@ -144,5 +144,5 @@ def visitor_last_seen(visits: DataFrame, as_of=None, lookback_seconds: int = 360
     as a scalar subquery so the plan stays lazy.
     """
     cutoff = F.lit(as_of) if as_of is not None else visits.select(F.max(E)).scalar()
-    seen = visits.where(F.col(E) <= cutoff).groupBy(P, "visitor_id").agg(F.max(E).alias("last_seen"))
-    return seen.where(F.col("last_seen") > cutoff - lookback_seconds)
+    recent = visits.where((F.col(E) <= cutoff) & (F.col(E) > cutoff - lookback_seconds))
+    return recent.groupBy(P, "visitor_id").agg(F.max(E).alias("last_seen"))

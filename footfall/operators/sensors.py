@@ -177,9 +177,7 @@ def rise_alerts_literal(readings: DataFrame, delay_seconds: int = 3, chunk_seq:
                 level = v[k]
             if level == 0.0 or math.isnan(level):
                 return (True, level)
-            d = nse[k] if v[k] == level else None
-            if d is None:
-                d = next((j for j in range(k + 1, n) if v[j] <= level), None)
+            d = nse[k]  # the level is always the value at k
             return exit_from[d + 1] if d is not None else (True, level)
 
         for p in range(n - 1, 0, -1):

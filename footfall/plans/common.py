@@ -24,19 +24,13 @@ def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_action_log(topic_lines(spark, data_dir))
 
 
-_GEO_CACHE: dict[tuple[str, str], tuple[DataFrame, DataFrame]] = {}
-
-
 def geo_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Validated range index and province codes, each broadcast when small.
 
-    Validation and the size checks run once per application and folder;
-    later jobs reuse the checked lookup sides.
+    Both tables are small and may be replaced at any time, so they are
+    checked again for every job.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _GEO_CACHE:
-        _GEO_CACHE[key] = (range_index(ip_ranges(spark, data_dir)), province_table(provinces(spark, data_dir)))
-    return _GEO_CACHE[key]
+    return range_index(ip_ranges(spark, data_dir)), province_table(provinces(spark, data_dir))
 
 
 def visits(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ,
@@ -54,7 +48,7 @@ def stored_visits(spark: SparkSession, path: str, day_from: int | None = None,
     by a stream), so a day range reads only those partitions.  Every
     operator in ``footfall.operators.metrics`` and ``hourly`` accepts it.
     """
-    v = spark.read.parquet(path)
+    v = spark.read.parquet(path).withColumn("day_start", F.col("day_start").cast("bigint"))
     if day_from is not None:
         v = v.where(F.col("day_start") >= day_from)
     if day_to is not None:

@@ -20,16 +20,16 @@ def provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "provinces")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Parquet table ``name`` of a data folder read as a file stream.
 
-    New files named like the table that land in the folder are picked up
-    in later micro-batches; a bounded run reads what is there.
+    The table may be one file or a folder of part files; the pattern in the
+    path matches either.  Part files that land later are picked up in later
+    micro-batches; a bounded run reads what is there.
     """
     schema = read_table(spark, data_dir, name).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
+        .parquet(f"{table_path(data_dir, name)[:-1]}[t]")
     )

@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from footfall.functions.actionlog import DEFAULT_CLICK_COMPANY
 from footfall.functions.timecols import DEFAULT_TZ
@@ -54,7 +55,7 @@ class DashboardStream:
 
     # -- reading stored per-batch tables -----------------------------------------------------
 
-    def _stored(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame | None:
+    def _stored(self, spark: SparkSession, name: str, schema: str | StructType | None = None) -> DataFrame | None:
         try:
             reader = spark.read.schema(schema) if schema else spark.read
             return reader.parquet(self.path(name))
@@ -79,7 +80,12 @@ class DashboardStream:
                 self.path(f"visits/batch_id={batch_id}"))
         finally:
             lines.unpersist()
-        self._advance(spark, batch_id)
+        self._advance(spark, batch_id, self._with_batch(new_visits))
+
+    @staticmethod
+    def _with_batch(visits: DataFrame) -> StructType:
+        """Schema of the stored visits: named, so that batches without any visit can be read too."""
+        return StructType([*visits.schema, StructField("batch_id", IntegerType())])
 
     def _new_visits(self, spark: SparkSession, lines: DataFrame, batch_id: int, first, last) -> DataFrame:
         """The batch's visits minus records an earlier batch already stored.
@@ -96,12 +102,12 @@ class DashboardStream:
         ).select("batch_id").collect()]
         if not overlapping:
             return v
-        seen = self._stored(spark, "visits").where(
+        seen = self._stored(spark, "visits", self._with_batch(v)).where(
             F.col("batch_id").isin(overlapping) & F.col("arrived_at").between(first, last)).select(*RECORD_KEY)
         return v.join(seen, RECORD_KEY, "left_anti")
 
-    def _advance(self, spark: SparkSession, batch_id: int) -> None:
-        visits = self._stored(spark, "visits").where(F.col("batch_id") <= batch_id)
+    def _advance(self, spark: SparkSession, batch_id: int, schema: StructType) -> None:
+        visits = self._stored(spark, "visits", schema).where(F.col("batch_id") <= batch_id)
         batch_max = visits.where(F.col("batch_id") == batch_id).agg(F.max("ts").alias("m")).first()["m"]
         stats = self._stored(spark, "stats", "max_ts timestamp, watermark bigint, batch_id int")
         before = None
