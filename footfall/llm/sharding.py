@@ -64,10 +64,12 @@ def permuted(spark: SparkSession, x: Column, n: int, seed: int) -> Column:
     they return.  The longest walk is found beforehand by following the few
     numbers outside, so the expression has as many steps as are needed.
     """
-    left = max(1, math.isqrt(max(n - 1, 0)) + 1)
-    right = max(1, -(-n // left))
+    if n == 0:
+        return x
+    left = math.isqrt(n - 1) + 1
+    right = -(-n // left)
     steps, outside = 1, spark.range(n, left * right).select(F.col("id").cast("long").alias("x"))
-    while (left * right > n) and not outside.isEmpty():
+    while left * right > n and not outside.isEmpty():
         outside = spark.createDataFrame(
             outside.select(_feistel(F.col("x"), left, right, seed).alias("x")).where(F.col("x") >= n).collect(),
             "x long")
