@@ -85,9 +85,10 @@ def repeated_ranges(docs: DataFrame, size: int = 35) -> DataFrame:
             rows = [(block, int(k), one[a:b].tobytes(), other[a:b].tobytes(), None, None)
                     for k, a, b in zip(range(buckets), cuts[:-1], cuts[1:]) if b > a]
             found = pd.unique(text[asked])
-            where = np.column_stack([np.searchsorted(found, text[asked]), at[asked]]).astype(np.uint32)
+            where = (np.searchsorted(found, text[asked]) << 32) + at[asked]  # mostly steps of one
+            where = np.diff(where, prepend=0).astype(np.int64)
             rows.append((block, -1, np.packbits(counts > 1).tobytes(), inverse.astype(np.uint32).tobytes(),
-                         where.tobytes(), keys[found].astype(np.int64).tobytes()))
+                         pa.compress(where, "zstd", asbytes=True), keys[found].astype(np.int64).tobytes()))
             for k in range(0, len(rows), 256):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                     zip(*rows[k: k + 256]), (pa.int64(), pa.int32(), *[pa.binary()] * 4))],
@@ -112,11 +113,12 @@ def repeated_ranges(docs: DataFrame, size: int = 35) -> DataFrame:
         hit = np.concatenate([np.unpackbits(np.frombuffer(a, np.uint8), count=int.from_bytes(b, "little"))
                               for a, b in zip(answers["a"], answers["b"])]).astype(bool)
         hit |= np.unpackbits(np.frombuffer(directory["a"], np.uint8), count=len(hit)).astype(bool)
-        places = np.frombuffer(directory["places"], np.uint32).reshape(-1, 2).astype(np.int64)
-        places = places[hit[np.frombuffer(directory["b"], np.uint32)]]
+        asked = np.frombuffer(directory["b"], np.uint32)
+        places = np.cumsum(np.frombuffer(pa.decompress(directory["places"], 8 * len(asked), "zstd", asbytes=True), np.int64))
+        text, at = np.divmod(places[hit[asked]], np.int64(1) << 32)
         keys = np.frombuffer(directory["keys"], np.int64)
         gap = np.int64(1) << 33  # texts lie this far apart, so one union serves the whole block
-        joined = merge_ranges(places[:, 0] * gap + places[:, 1], places[:, 0] * gap + places[:, 1] + size)
+        joined = merge_ranges(text * gap + at, text * gap + at + size)
         text, local = joined[:, 0] // gap, (joined % gap).astype(np.uint32)
         cuts = np.flatnonzero(np.diff(text, prepend=-1))
         return pd.DataFrame({"row_key": keys[text[cuts]], "ranges": [local[a:b].tobytes() for a, b in
