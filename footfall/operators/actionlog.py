@@ -19,6 +19,9 @@ VISIT_COLUMNS = [
     "product_id", "province", "visitor_id", "device_id", "active_user", "client_ip",
     "group", "action_title",
 ]
+VISIT_SCHEMA = ("topic string, partition int, offset bigint, arrived_at timestamp, ts timestamp, window_end bigint, "
+                "day_start bigint, product_id string, province string, visitor_id string, device_id string, "
+                "active_user string, client_ip string, `group` string, action_title string")
 
 
 def parse_action_log(lines: DataFrame) -> DataFrame:

@@ -40,34 +40,46 @@ def parse_sensor_readings(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def mark_late(readings: DataFrame, delay_seconds: int = 1) -> DataFrame:
+def mark_late(readings: DataFrame, delay_seconds: int = 1, latest: int | None = None) -> DataFrame:
     """Add ``watermark`` and ``late``: read in arrival (seq) order, one reading at a time.
 
     The watermark of a reading is the greatest time stamp among readings
     with a smaller seq, minus the delay; a reading behind it is late.
+    ``latest`` is the greatest time stamp of readings that came before all
+    of these, when a feed is read piece by piece.
     """
     r = materialize(readings.withColumn("_blk", F.floor(F.col("seq") / SEQ_BLOCK)))
     m = running_max_before(r, "time_stamp", ["seq"], "_blk", out="_max_before")
-    wm = F.col("_max_before") - delay_seconds
+    wm = F.greatest(F.col("_max_before"), F.lit(latest).cast("bigint")) - delay_seconds
     return m.withColumn("watermark", wm).withColumn(
         "late", F.coalesce(F.col("time_stamp") < F.col("watermark"), F.lit(False))).drop("_blk", "_max_before")
 
 
-def window_sums(on_time: DataFrame, final_watermark: Column, size: int = 10, slide: int = 5) -> DataFrame:
+def window_sums(marked: DataFrame, size: int = 10, slide: int = 5) -> DataFrame:
     """Sum of temperatures per sensor over ``[e - size, e)`` windows sliding every ``slide``.
 
-    Only windows ending at or before ``final_watermark`` are closed and
-    emitted; ``first_time`` is the time stamp of the window's earliest
-    arrival (smallest seq).
+    ``marked`` comes from :func:`mark_late`.  A reading counts in each of its
+    windows that was still open when it arrived, that is, with an end beyond
+    its watermark.  ``first_time`` is the time stamp of the window's earliest
+    arrival (smallest seq, ``first_seq``).
     """
     if size % slide:
         raise ValueError("size must be a multiple of slide")
     first_end = F.floor(F.col("time_stamp") / slide) * slide + slide
     ends = F.sequence(first_end, first_end + (size - slide), F.lit(slide).cast("bigint"))
-    rows = on_time.select("sensor_id", "seq", "time_stamp", "temperature", F.explode(ends).alias("window_end"))
-    sums = rows.groupBy("sensor_id", "window_end").agg(
-        F.sum("temperature").alias("total"), F.min_by("time_stamp", "seq").alias("first_time"))
-    return sums.where(F.col("window_end") <= final_watermark)
+    rows = marked.select("sensor_id", "seq", "time_stamp", "temperature", "watermark",
+                         F.explode(ends).alias("window_end"))
+    still_open = F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark"))
+    return rows.where(still_open).groupBy("sensor_id", "window_end").agg(
+        F.sum("temperature").alias("total"), F.min_by("time_stamp", "seq").alias("first_time"),
+        F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("readings"))
+
+
+def merge_window_sums(parts: DataFrame) -> DataFrame:
+    """Combine :func:`window_sums` of successive pieces of a feed."""
+    return parts.groupBy("sensor_id", "window_end").agg(
+        F.sum("total").alias("total"), F.min_by("first_time", "first_seq").alias("first_time"),
+        F.min("first_seq").alias("first_seq"), F.sum("readings").alias("readings"))
 
 
 def _not_nan(c: Column) -> Column:

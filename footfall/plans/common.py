@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.actionlog import DEFAULT_CLICK_COMPANY
 from footfall.functions.timecols import DEFAULT_TZ
-from footfall.operators.actionlog import VISIT_COLUMNS, build_visits, parse_action_log
+from footfall.operators.actionlog import VISIT_SCHEMA, build_visits, parse_action_log
 from footfall.operators.geo import province_table, range_index
 from footfall.session import table_path
 from footfall.sources.tables import ip_ranges, provinces
@@ -48,9 +48,9 @@ def stored_visits(spark: SparkSession, path: str, day_from: int | None = None,
     by a stream), so a day range reads only those partitions.  Every
     operator in ``footfall.operators.metrics`` and ``hourly`` accepts it.
     """
-    v = spark.read.parquet(path).withColumn("day_start", F.col("day_start").cast("bigint"))
+    v = spark.read.schema(VISIT_SCHEMA).parquet(path)
     if day_from is not None:
         v = v.where(F.col("day_start") >= day_from)
     if day_to is not None:
         v = v.where(F.col("day_start") <= day_to)
-    return v.select(*[c for c in VISIT_COLUMNS if c in v.columns])
+    return v

@@ -12,7 +12,7 @@ from footfall.operators import feeds, hourly, metrics
 from footfall.operators.actionlog import action_log_rejects, build_visits, parse_action_log
 from footfall.operators.sketches import DEFAULT_LG_K
 from footfall.plans.common import geo_inputs, topic_lines, visits
-from footfall.session import run_dir
+from footfall.session import run_dir, write_table
 from footfall.sources.topic import drop_reread_copies
 
 FEED_NAMES = ["province_index", "province_visitors", "uv_1h", "uv_today", "pv_today"]
@@ -20,27 +20,32 @@ FEED_NAMES = ["province_index", "province_visitors", "uv_1h", "uv_today", "pv_to
 
 def feed_province_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active-provinces feed: a set of province codes per product and window, 1 h expiry."""
-    return feeds.feed_province_index(metrics.province_index_5s(visits(spark, data_dir)))
+    rows = feeds.feed_province_index(metrics.province_index_5s(visits(spark, data_dir)))
+    return write_table(spark, rows, "feed_province_index", "serving")
 
 
 def feed_province_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors-per-province feed: a set of visitor ids per product, province and window."""
-    return feeds.feed_province_visitors(metrics.province_visitors_5s(visits(spark, data_dir)))
+    rows = feeds.feed_province_visitors(metrics.province_visitors_5s(visits(spark, data_dir)))
+    return write_table(spark, rows, "feed_province_visitors", "serving")
 
 
 def feed_uv_1h(spark: SparkSession, data_dir: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Trailing-hour UV feed: the estimate per product and window end, 1 h expiry."""
-    return feeds.feed_uv_1h(hourly.product_uv_1h_approx(visits(spark, data_dir), lg_k))
+    rows = feeds.feed_uv_1h(hourly.product_uv_1h_approx(visits(spark, data_dir), lg_k))
+    return write_table(spark, rows, "feed_uv_1h", "serving")
 
 
 def feed_uv_today(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's visitor set per product and local day, 6 h expiry."""
-    return feeds.feed_uv_today(visits(spark, data_dir))
+    rows = feeds.feed_uv_today(visits(spark, data_dir))
+    return write_table(spark, rows, "feed_uv_today", "serving")
 
 
 def feed_pv_today(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's page views per product and local day as one value, 6 h expiry."""
-    return feeds.feed_pv_today(visits(spark, data_dir))
+    rows = feeds.feed_pv_today(visits(spark, data_dir))
+    return write_table(spark, rows, "feed_pv_today", "serving")
 
 
 def all_feeds(v: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.operators import routing, sensors, text, usage
 from footfall.session import run_dir
+from footfall.sources.replay import replay
 from footfall.sources.tables import read_table, stream_table
 from footfall.sources.text import text_lines
 from footfall.streaming.runner import batch_writer, latest_per_key, run_bounded
+from footfall.streaming.sensors import finished_window_sums, window_sum_writer
 
 
 # Sensors ---------------------------------------------------------------------------------
@@ -32,12 +33,28 @@ def late_data_watermark(spark: SparkSession, data_dir: str, delay_seconds: int =
     return marked.select("seq", "sensor_id", "time_stamp", "watermark", "late")
 
 
+def sensor_window_sum_stream(spark: SparkSession, data_dir: str, delay_seconds: int = 1,
+                             slices: int = 3) -> DataFrame:
+    """Temperature sums per sensor over 10 s windows sliding every 5 s, kept by a stream.
+
+    The feed arrives in ``slices`` pieces.  Readings of closed windows are
+    dropped, and the end of the feed closes the windows still open.
+    """
+    base = run_dir(spark, "sensor_window_sum_stream")
+    feed = read_table(spark, data_dir, "sensor_feed")
+
+    def run() -> None:
+        stream = spark.readStream.schema(feed.schema).parquet(f"{base}/landing")
+        run_bounded(stream, f"{base}/checkpoint", sink=window_sum_writer(base, delay_seconds))
+
+    replay(feed, "seq", f"{base}/landing", run, slices)
+    return finished_window_sums(spark, base)
+
+
 def sensor_window_sum_job(spark: SparkSession, data_dir: str, delay_seconds: int = 1) -> DataFrame:
-    """Temperature sums per sensor over 10 s windows sliding every 5 s, late readings dropped."""
-    readings = _readings(spark, data_dir)
-    final_wm = readings.select(F.max("time_stamp") - delay_seconds).scalar()
-    on_time = sensors.mark_late(readings, delay_seconds).where(~F.col("late"))
-    return sensors.window_sums(on_time, final_wm).select("sensor_id", "window_end", "total", "first_time")
+    """The sliding sums of all windows that the watermark closed."""
+    sums = sensor_window_sum_stream(spark, data_dir, delay_seconds, slices=1)
+    return sums.where("NOT closed_by_end").select("sensor_id", "window_end", "total", "first_time")
 
 
 def sensor_rise_alert_job(spark: SparkSession, data_dir: str, delay_seconds: int = 3) -> DataFrame:

@@ -12,8 +12,10 @@ from footfall.operators import actionlog as ops
 from footfall.operators.geo import location_label, province_name
 from footfall.operators.ordered import running_max_before
 from footfall.plans.common import geo_inputs, parsed_records, topic_lines, visits
-from footfall.session import materialize
+from footfall.session import materialize, run_dir, write_table
+from footfall.sources.tables import stream_table
 from footfall.sources.topic import drop_reread_copies
+from footfall.streaming.ingest import start_visits_ingest
 
 KEY = ["topic", "partition", "offset"]
 
@@ -34,8 +36,9 @@ def parse_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that cannot be parsed, with the reason (null value or too many fields)."""
-    return drop_reread_copies(ops.action_log_rejects(topic_lines(spark, data_dir)))
+    """Quarantine table of records that cannot be parsed, with the reason (null value or too many fields)."""
+    rejects = drop_reread_copies(ops.action_log_rejects(topic_lines(spark, data_dir)))
+    return write_table(spark, rejects, "action_log_rejects", "rejects")
 
 
 def normalize_product(spark: SparkSession, data_dir: str,
@@ -68,8 +71,17 @@ def geo_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visits_ingest(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ,
                   click_company: str = DEFAULT_CLICK_COMPANY) -> DataFrame:
-    """Valid enriched visits with event time, 5-second window end and local day."""
-    return visits(spark, data_dir, tz, click_company)
+    """Valid enriched visits with event time, 5-second window end and local day.
+
+    A checkpointed stream reads the topic to its end, quarantines what it
+    cannot parse and appends the visits to a table partitioned by local day.
+    """
+    base = run_dir(spark, "visits_ingest")
+    index, codes = geo_inputs(spark, data_dir)
+    query, ingest = start_visits_ingest(stream_table(spark, data_dir, "action_log"), index, codes, base,
+                                        f"{base}/checkpoint", tz, click_company, available_now=True)
+    query.awaitTermination()
+    return ingest.visits(spark)
 
 
 def province_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.timecols import DEFAULT_TZ, time_bucket_start
-from footfall.operators import hourly, metrics
+from footfall.operators import audience, hourly, metrics
 from footfall.operators.sketches import DEFAULT_LG_K, build_sketches, rollup_sketches
 from footfall.plans.common import visits
-from footfall.session import run_dir
+from footfall.session import materialize, run_dir
 
 
 def province_index_5s(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -116,3 +116,19 @@ def sketch_rollup(spark: SparkSession, data_dir: str, lg_k: int = DEFAULT_LG_K,
 def visitor_last_seen(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
     """Per product, visitors seen in the hour before ``as_of`` and their last window end."""
     return metrics.visitor_last_seen(visits(spark, data_dir), as_of)
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str, pause_seconds: int = 1800) -> DataFrame:
+    """Each visitor's visits grouped into sessions across products."""
+    return audience.visitor_sessions(visits(spark, data_dir), pause_seconds)
+
+
+def visitor_retention_daily(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """New visitors per product and local day, and how many of them return on later days."""
+    return audience.visitor_retention_daily(visits(spark, data_dir, tz))
+
+
+def product_people_daily(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """People, linked through devices, session tokens and accounts, per product and local day."""
+    columns = ["product_id", "day_start", "visitor_id", "active_user"]
+    return audience.product_people_daily(materialize(visits(spark, data_dir, tz).select(*columns)))

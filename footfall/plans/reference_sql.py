@@ -176,6 +176,20 @@ SELECT product_id, day_start, count(*) AS pv, count(DISTINCT visitor_id) AS uv,
        count(DISTINCT province) AS provinces
 FROM visits GROUP BY ALL""")
 
+VISITOR_SESSIONS = _over_visits("""
+SELECT visitor_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS visits,
+       count(DISTINCT product_id) AS products
+FROM (SELECT *, sum(starts) OVER (PARTITION BY visitor_id ORDER BY ts, topic, "partition", "offset") AS session
+      FROM (SELECT *, CASE WHEN ts < lag(ts) OVER (PARTITION BY visitor_id ORDER BY ts, topic, "partition", "offset")
+                                     + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+            FROM visits WHERE visitor_id NOT IN ('', 'null')))
+GROUP BY visitor_id, session""")
+
+VISITOR_RETENTION_DAILY = _over_visits("""
+SELECT product_id, first_day, day_start, count(DISTINCT visitor_id) AS visitors
+FROM (SELECT *, min(day_start) OVER (PARTITION BY product_id, visitor_id) AS first_day FROM visits)
+GROUP BY product_id, first_day, day_start""")
+
 PROVINCE_PV_UV_DAILY = _over_visits("""
 SELECT product_id, province, day_start, count(*) AS pv, count(DISTINCT visitor_id) AS uv
 FROM visits GROUP BY ALL""")
@@ -342,12 +356,16 @@ LATE_DATA_WATERMARK = "WITH " + _READINGS + """
 SELECT seq, sensor_id, time_stamp, watermark, coalesce(time_stamp < watermark, false) AS late FROM marked"""
 
 SENSOR_WINDOW_SUM_JOB = "WITH " + _READINGS + """,
-ontime AS (SELECT * FROM marked WHERE NOT coalesce(time_stamp < watermark, false)),
-win AS (SELECT sensor_id, seq, time_stamp, temperature, (time_stamp // 5) * 5 + 5 + k AS window_end
-        FROM ontime, (VALUES (0), (5)) t(k))
-SELECT sensor_id, window_end, sum(temperature) AS total, arg_min(time_stamp, seq) AS first_time
-FROM win WHERE window_end <= (SELECT max(time_stamp) - 1 FROM readings)
-GROUP BY sensor_id, window_end"""
+win AS (SELECT sensor_id, seq, time_stamp, temperature, watermark, (time_stamp // 5) * 5 + 5 + k AS window_end
+        FROM marked, (VALUES (0), (5)) t(k)),
+sums AS (SELECT sensor_id, window_end, sum(temperature) AS total, arg_min(time_stamp, seq) AS first_time,
+                count(*) AS readings, window_end > (SELECT max(time_stamp) - 1 FROM readings) AS closed_by_end
+         FROM win WHERE watermark IS NULL OR window_end > watermark
+         GROUP BY sensor_id, window_end)
+SELECT sensor_id, window_end, total, first_time FROM sums WHERE NOT closed_by_end"""
+
+SENSOR_WINDOW_SUM_STREAM = SENSOR_WINDOW_SUM_JOB.replace(
+    "SELECT sensor_id, window_end, total, first_time FROM sums WHERE NOT closed_by_end", "SELECT * FROM sums")
 
 SENSOR_RISE_ALERT_JOB = "WITH " + _READINGS + """,
 o AS (SELECT *, lag(temperature) OVER (PARTITION BY sensor_id ORDER BY time_stamp, seq) AS prev FROM readings),
@@ -446,6 +464,8 @@ def reference_sql() -> dict[str, str]:
         "product_pv_today_idle_reset": PRODUCT_PV_TODAY_IDLE_RESET,
         "product_uv_today": PRODUCT_UV_TODAY,
         "pv_uv_daily_summary": PV_UV_DAILY_SUMMARY,
+        "visitor_sessions": VISITOR_SESSIONS,
+        "visitor_retention_daily": VISITOR_RETENTION_DAILY,
         "province_pv_uv_daily": PROVINCE_PV_UV_DAILY,
         "top_visitors_daily": TOP_VISITORS_DAILY,
         "product_uv_1h_exact": PRODUCT_UV_1H_EXACT,
@@ -466,6 +486,7 @@ def reference_sql() -> dict[str, str]:
         "parse_sensor_readings": PARSE_SENSOR_READINGS,
         "late_data_watermark": LATE_DATA_WATERMARK,
         "sensor_window_sum_job": SENSOR_WINDOW_SUM_JOB,
+        "sensor_window_sum_stream": SENSOR_WINDOW_SUM_STREAM,
         "sensor_rise_alert_job": SENSOR_RISE_ALERT_JOB,
         "parse_product_users": PARSE_PRODUCT_USERS,
         "product_uv_window_job": PRODUCT_UV_WINDOW_JOB,

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from footfall.operators import serving
-from footfall.session import run_dir
+from footfall.session import run_dir, write_table
 from footfall.sources.tables import read_table
 
 
@@ -15,14 +14,7 @@ def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, df: DataFrame, job: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as a new snapshot table and read it back with the same schema."""
-    path = f"{run_dir(spark, job)}/snapshot"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    schema: T.StructType = df.schema
-    return spark.read.schema(schema).parquet(path).select(*df.columns)
+    return write_table(spark, df, job, "snapshot", partition_by)
 
 
 def merge_set_members(spark: SparkSession, data_dir: str) -> DataFrame:

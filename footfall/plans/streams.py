@@ -11,26 +11,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import sensors
+from footfall.operators import feeds, sensors
 from footfall.plans.common import geo_inputs, visits
 from footfall.plans.dashboard import all_feeds
-from footfall.session import run_dir
+from footfall.session import run_dir, table_path, write_table
+from footfall.sources.replay import replay
 from footfall.sources.tables import stream_table
+from footfall.sources.topic import read_topic_dump, stream_topic_files
 from footfall.streaming.dashboard import ALL_OUTPUTS, DashboardStream
 from footfall.streaming.runner import run_bounded, run_with_retries
 from footfall.streaming.sensors import stream_rise_alerts
 from footfall.streaming.sinks import KeyValueMapping, deliver, recording_client_factory
 
 
-def _dashboard(spark: SparkSession, data_dir: str, job: str, outputs=ALL_OUTPUTS,
-               restarts: int = 0) -> DashboardStream:
+def _dashboard(spark: SparkSession, data_dir: str, job: str, outputs=ALL_OUTPUTS) -> DashboardStream:
     base = run_dir(spark, job)
     index, codes = geo_inputs(spark, data_dir)
     ds = DashboardStream(base, index, codes, outputs=frozenset(outputs))
-    checkpoint = f"{base}/checkpoint"
-    for _ in range(restarts + 1):
-        run_with_retries(lambda: ds.start(stream_table(spark, data_dir, "action_log"), checkpoint,
+    run_with_retries(lambda: ds.start(stream_table(spark, data_dir, "action_log"), f"{base}/checkpoint",
+                                      available_now=True), attempts=3, pause_seconds=1)
+    return ds
+
+
+def _replayed_dashboard(spark: SparkSession, data_dir: str, job: str, slices: int, delay_seconds: int = 10,
+                        outputs=ALL_OUTPUTS) -> DashboardStream:
+    """The dashboard over a topic that arrives in pieces, stopped and restarted after each."""
+    base = run_dir(spark, job)
+    index, codes = geo_inputs(spark, data_dir)
+    ds = DashboardStream(base, index, codes, watermark_seconds=delay_seconds, outputs=frozenset(outputs))
+    landing = f"{base}/landing"
+
+    def run() -> None:
+        run_with_retries(lambda: ds.start(stream_topic_files(spark, landing, None), f"{base}/checkpoint",
                                           available_now=True), attempts=3, pause_seconds=1)
+
+    topic = read_topic_dump(spark, table_path(data_dir, "action_log"))
+    replay(topic, "timestamp", landing, run, slices)
     return ds
 
 
@@ -39,9 +55,28 @@ def dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dashboard(spark, data_dir, "dashboard_stream").serving(spark)
 
 
-def dashboard_resume(spark: SparkSession, data_dir: str, restarts: int = 1) -> DataFrame:
-    """The streaming dashboard stopped and restarted from its checkpoints."""
-    return _dashboard(spark, data_dir, "dashboard_resume", restarts=restarts).serving(spark)
+def dashboard_resume(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
+    """The streaming dashboard, stopped and restarted from its checkpoint while the topic grows."""
+    return _replayed_dashboard(spark, data_dir, "dashboard_resume", slices).serving(spark)
+
+
+def dashboard_stream_late_data(spark: SparkSession, data_dir: str, delay_seconds: int = 10,
+                               slices: int = 3) -> DataFrame:
+    """All five feeds of a finite topic, without visits that came after their window had closed."""
+    ds = _replayed_dashboard(spark, data_dir, "dashboard_stream_late_data", slices, delay_seconds)
+    ds.finish(spark)
+    return ds.serving(spark)
+
+
+def dashboard_daily_correction(spark: SparkSession, data_dir: str, delay_seconds: int = 10) -> DataFrame:
+    """Daily visitors and page views that the live feeds lack because visits came too late for them."""
+    ds = _replayed_dashboard(spark, data_dir, "dashboard_daily_correction", 3, delay_seconds,
+                             {"uv_today", "pv_today"})
+    visits = ds.visits(spark)
+    complete = feeds.tag_feed(feeds.feed_uv_today(visits), "uv_today").unionByName(
+        feeds.tag_feed(feeds.feed_pv_today(visits), "pv_today"))
+    missing = complete.join(ds.serving(spark), ["feed", "key", "value"], "left_anti")
+    return write_table(spark, missing.select("feed", *feeds.SERVING_COLUMNS), "dashboard_daily_correction", "serving")
 
 
 def province_visitors_5s_stream(spark: SparkSession, data_dir: str) -> DataFrame:

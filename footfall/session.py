@@ -34,6 +34,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def write_table(spark: SparkSession, df: DataFrame, job: str, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` of a fresh run of ``job`` and return the stored table."""
+    path = f"{run_dir(spark, job)}/{name}"
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and continue from the stored copy.
 

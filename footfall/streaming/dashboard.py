@@ -5,35 +5,51 @@ Each micro-batch of the topic runs one ``foreachBatch`` step that
 1. quarantines unparseable records (``rejects/batch_id=N``);
 2. appends the batch's visits, minus records already stored (re-reads),
    to a table partitioned by local day (``visits/batch_id=N/day_start=D``);
-3. advances the event-time watermark (greatest ``ts`` seen minus the delay)
-   and stores the 5-second panes that closed with this batch
-   (``panes/batch_id=N``);
-4. writes serving rows for the closed windows and the daily counters
-   (``serving/feed=F/batch_id=N``).
+3. sets aside visits whose 5-second window had already closed when they
+   arrived (``dropped/batch_id=N``); the others count in every feed;
+4. advances the event-time watermark (greatest ``ts`` seen minus the delay),
+   stores the 5-second panes that close with this batch
+   (``panes/batch_id=N``) and carries the visits of windows still open
+   (``open/batch_id=N``);
+5. writes serving rows for the closed windows and the daily counters
+   (``serving/feed=F/batch_id=N``) and, last, what the next batch needs to
+   know (``progress/batch_id=N``).
 
 Every output of batch N lives in folders named by N and is overwritten on
 replay, so a restart from the checkpoint repeats nothing and loses
-nothing; running totals are sums over the stored per-batch rows, so they
-continue across restarts.  State lives in these tables rather than in
-executor memory, and each step reads only the partitions it needs.
+nothing.  Batch N reads the folders of batch N-1 by their paths, and the
+panes of the trailing hour, so its cost does not grow with the stream's age.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from footfall.functions.actionlog import DEFAULT_CLICK_COMPANY
 from footfall.functions.timecols import DEFAULT_TZ
 from footfall.operators import feeds, hourly, metrics
-from footfall.operators.actionlog import action_log_rejects, build_visits, parse_action_log
+from footfall.operators.actionlog import VISIT_SCHEMA, action_log_rejects, build_visits, parse_action_log
+from footfall.operators.ordered import running_max_before
 from footfall.sources.topic import RECORD_KEY, decode_records
 
 ALL_OUTPUTS = frozenset({"province_index", "province_visitors", "uv_1h", "uv_today", "pv_today"})
 
+PANE_SCHEMA = "product_id string, province string, window_end bigint, visitor_id string"
+COUNTED = ["product_id", "province", "window_end", "day_start", "visitor_id"]
+COUNTED_SCHEMA = "product_id string, province string, window_end bigint, day_start bigint, visitor_id string"
+# Instants are epoch microseconds, watermarks epoch seconds.
+PROGRESS_SCHEMA = ("latest bigint, watermark bigint, "
+                   "recent array<struct<batch_id: int, first: bigint, last: bigint, watermark: bigint>>, "
+                   "older_arrival bigint")
+
+
+def _names(schema: str | StructType) -> list[str]:
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+
 
 @dataclass
 class DashboardStream:
@@ -55,109 +71,148 @@ class DashboardStream:
 
     # -- reading stored per-batch tables -----------------------------------------------------
 
-    def _stored(self, spark: SparkSession, name: str, schema: str | StructType | None = None) -> DataFrame | None:
+    def _stored(self, spark: SparkSession, name: str, schema: str | StructType) -> DataFrame | None:
         try:
-            reader = spark.read.schema(schema) if schema else spark.read
-            return reader.parquet(self.path(name))
+            return spark.read.schema(schema).parquet(self.path(name)).select(*_names(schema))
         except Exception as err:  # the table has no batch folders yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            if "PATH_NOT_FOUND" in str(err):
                 return None
             raise
 
+    def _batches(self, spark: SparkSession, name: str, ids: list[int], schema: str | StructType) -> DataFrame:
+        """Rows that the given batches stored, without looking at any other batch."""
+        if not ids:
+            return spark.createDataFrame([], schema)
+        reader = spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(*[self.path(f"{name}/batch_id={i}") for i in ids]).select(*_names(schema))
+
+    def _progress(self, spark: SparkSession, batch_id: int) -> Row:
+        """What batch ``batch_id`` left for the next one."""
+        rows = self._batches(spark, "progress", [batch_id] if batch_id >= 0 else [], PROGRESS_SCHEMA).collect()
+        return rows[0] if rows else Row(latest=None, watermark=None, recent=[], older_arrival=None)
+
     # -- the micro-batch step ----------------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        before = self._progress(spark, batch_id - 1)
         lines = batch.persist()
         try:
-            span = lines.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
-            spark.createDataFrame([(span["lo"], span["hi"])], "first_arrival timestamp, last_arrival timestamp") \
-                .write.mode("overwrite").parquet(self.path(f"arrivals/batch_id={batch_id}"))
+            arrived = F.unix_micros("arrived_at")
+            first, last = lines.agg(F.min(arrived), F.max(arrived)).first()
+            spark.createDataFrame([(first, last)], "first long, last long").write.mode("overwrite").parquet(
+                self.path(f"arrivals/batch_id={batch_id}"))
             action_log_rejects(lines).dropDuplicates(RECORD_KEY).write.mode("overwrite").parquet(
                 self.path(f"rejects/batch_id={batch_id}"))
-            new_visits = self._new_visits(spark, lines, batch_id, span["lo"], span["hi"])
+            new_visits = self._new_visits(spark, lines, batch_id, before, first, last)
             new_visits.write.mode("overwrite").partitionBy("day_start").parquet(
                 self.path(f"visits/batch_id={batch_id}"))
         finally:
             lines.unpersist()
-        self._advance(spark, batch_id, self._with_batch(new_visits))
+        visits = self._batches(spark, "visits", [batch_id], new_visits.schema)
+        newest = visits.agg(F.max(F.unix_micros("ts"))).first()[0]
+        latest = max([t for t in (before["latest"], newest) if t is not None], default=None)
+        watermark = None if latest is None else latest // 1_000_000 - self.watermark_seconds
+        if self.outputs:
+            self._count(spark, visits, batch_id, before, watermark)
+        self._remember(spark, batch_id, before, latest, watermark, first, last)
 
-    @staticmethod
-    def _with_batch(visits: DataFrame) -> StructType:
-        """Schema of the stored visits: named, so that batches without any visit can be read too."""
-        return StructType([*visits.schema, StructField("batch_id", IntegerType())])
+    def _remember(self, spark: SparkSession, batch_id: int, before: Row, latest: int | None, watermark: int | None,
+                  first: int | None, last: int | None) -> None:
+        """Store the progress row: batches of the trailing hour one by one, older ones by their last arrival."""
+        recent, older = [(batch_id, first, last, watermark)], before["older_arrival"]
+        for r in before["recent"]:
+            if watermark is None or r["watermark"] is None or r["watermark"] > watermark - hourly.HOUR:
+                recent.append(tuple(r))
+            elif r["last"] is not None:
+                older = r["last"] if older is None else max(older, r["last"])
+        spark.createDataFrame([(latest, watermark, recent, older)], PROGRESS_SCHEMA).write.mode("overwrite").parquet(
+            self.path(f"progress/batch_id={batch_id}"))
 
-    def _new_visits(self, spark: SparkSession, lines: DataFrame, batch_id: int, first, last) -> DataFrame:
+    def _new_visits(self, spark: SparkSession, lines: DataFrame, batch_id: int, before: Row, first: int | None,
+                    last: int | None) -> DataFrame:
         """The batch's visits minus records an earlier batch already stored.
 
         Re-read copies are identical, so they share their arrival time: only
         earlier batches whose arrival span overlaps this batch's are read.
+        The spans of old batches are looked up only if this batch reaches
+        back that far.
         """
         v = build_visits(parse_action_log(lines), self.index, self.codes, self.tz, self.click_company)
-        arrivals = self._stored(spark, "arrivals", "first_arrival timestamp, last_arrival timestamp, batch_id int")
-        if first is None or arrivals is None:
+        if first is None:
             return v
-        overlapping = [r[0] for r in arrivals.where(
-            (F.col("batch_id") < batch_id) & (F.col("last_arrival") >= first) & (F.col("first_arrival") <= last)
-        ).select("batch_id").collect()]
-        if not overlapping:
+        if before["older_arrival"] is not None and first <= before["older_arrival"]:
+            spans = self._stored(spark, "arrivals", "first long, last long, batch_id int").where(
+                (F.col("batch_id") < batch_id) & (F.col("last") >= first) & (F.col("first") <= last)).collect()
+        else:
+            spans = [r for r in before["recent"] if r["last"] is not None and r["last"] >= first and r["first"] <= last]
+        if not spans:
             return v
-        seen = self._stored(spark, "visits", self._with_batch(v)).where(
-            F.col("batch_id").isin(overlapping) & F.col("arrived_at").between(first, last)).select(*RECORD_KEY)
+        seen = self._batches(spark, "visits", [r["batch_id"] for r in spans], v.schema).where(
+            F.unix_micros("arrived_at").between(first, last)).select(*RECORD_KEY)
         return v.join(seen, RECORD_KEY, "left_anti")
 
-    def _advance(self, spark: SparkSession, batch_id: int, schema: StructType) -> None:
-        visits = self._stored(spark, "visits", schema).where(F.col("batch_id") <= batch_id)
-        batch_max = visits.where(F.col("batch_id") == batch_id).agg(F.max("ts").alias("m")).first()["m"]
-        stats = self._stored(spark, "stats", "max_ts timestamp, watermark bigint, batch_id int")
-        before = None
-        if stats is not None:
-            before = stats.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
-        latest = max([t for t in (before, batch_max) if t is not None], default=None)
-        delay = self.watermark_seconds
-        hi = None if latest is None else int(latest.timestamp()) - delay      # new watermark, epoch seconds
-        spark.createDataFrame([(batch_max, hi)], "max_ts timestamp, watermark bigint").write.mode(
-            "overwrite").parquet(self.path(f"stats/batch_id={batch_id}"))
-        if hi is None or not self.outputs:
-            return
-        lo = int(before.timestamp()) - delay if before is not None else None
-        if lo is not None and hi <= lo:
-            self._daily(visits.where(F.col("batch_id") == batch_id), batch_id)
+    def _count(self, spark: SparkSession, visits: DataFrame, batch_id: int, before: Row,
+               watermark: int | None) -> None:
+        """Set dropped visits aside and update every feed with the others."""
+        marked = self._mark_dropped(visits, before["latest"]).persist()
+        try:
+            marked.where("_dropped").drop("_dropped").write.mode("overwrite").parquet(
+                self.path(f"dropped/batch_id={batch_id}"))
+            counted = marked.where("NOT _dropped").select(*COUNTED)
+            self._daily(counted, batch_id)
+            carried = self._batches(spark, "open", [batch_id - 1] if batch_id else [], COUNTED_SCHEMA)
+            waiting = carried.unionByName(counted)
+            closed = F.lit(False) if watermark is None else F.col("window_end") <= watermark
+            waiting.where(~closed).write.mode("overwrite").parquet(self.path(f"open/batch_id={batch_id}"))
+            self._close(spark, waiting.where(closed), batch_id, before, watermark)
+        finally:
+            marked.unpersist()
+
+    def _mark_dropped(self, visits: DataFrame, latest: int | None) -> DataFrame:
+        """Flag visits whose window ended at or before the watermark at their own arrival.
+
+        That watermark follows the visits one by one in arrival order, so it
+        does not depend on how the topic is cut into micro-batches.
+        """
+        timed = visits.withColumn("_us", F.unix_micros("ts")).withColumn("_block", F.unix_seconds("arrived_at"))
+        seen = running_max_before(timed, "_us", ["arrived_at", "partition", "offset"], "_block", out="_seen")
+        limit = F.greatest(F.col("_seen"), F.lit(latest).cast("bigint")) - self.watermark_seconds * 1_000_000
+        dropped = F.coalesce(F.col("window_end") * 1_000_000 <= limit, F.lit(False))
+        return seen.withColumn("_dropped", dropped).drop("_us", "_block", "_seen")
+
+    def _close(self, spark: SparkSession, closing: DataFrame, batch_id: int, before: Row, hi: int | None,
+               last: bool = False) -> None:
+        """Publish the windows that end after the watermark before this batch, up to ``hi``."""
+        lo = before["watermark"]
+        metrics.province_visitors_5s(closing).write.mode("overwrite").parquet(self.path(f"panes/batch_id={batch_id}"))
+        if not last and (hi is None or (lo is not None and hi <= lo)):
             return
-        # Windows (lo, hi] close now.  Their visits lie within two local days of lo, so only
-        # those day partitions are read, however long the stream has run.
-        closing = visits.where((F.col("window_end") <= hi) & (F.col("day_start") <= hi))
-        if lo is not None:
-            closing = closing.where((F.col("window_end") > lo) & (F.col("day_start") > lo - 2 * 86400))
         if self.pv_ttl_seconds is not None and "pv_today" in self.outputs:
             self._idle_reset_pv(spark, closing, batch_id, lo, hi)
-        panes = metrics.province_visitors_5s(closing)
-        panes.write.mode("overwrite").parquet(self.path(f"panes/batch_id={batch_id}"))
-        panes = spark.read.parquet(self.path(f"panes/batch_id={batch_id}"))
+        panes = self._batches(spark, "panes", [batch_id], PANE_SCHEMA)
         self._write_feed("province_index", feeds.feed_province_index(metrics.province_index_5s(panes)), batch_id)
         self._write_feed("province_visitors", feeds.feed_province_visitors(panes), batch_id)
         if "uv_1h" in self.outputs:
+            # Every batch of the trailing hour is in ``recent``; older panes are not read.
+            hour = self._batches(spark, "panes", [r["batch_id"] for r in before["recent"]] + [batch_id], PANE_SCHEMA)
             start = None if lo is None else lo + 1
-            self._write_feed("uv_1h", feeds.feed_uv_1h(self._hourly(spark, stats, batch_id, start, hi)), batch_id)
-        self._daily(visits.where(F.col("batch_id") == batch_id), batch_id)
+            if start is not None:
+                hour = hour.where(F.col("window_end") > start - hourly.HOUR)
+            uv = hourly.product_uv_1h_exact(hour, start, hi, cut_lineage=False)
+            self._write_feed("uv_1h", feeds.feed_uv_1h(uv), batch_id)
 
-    def _hourly(self, spark: SparkSession, stats: DataFrame | None, batch_id: int, start: int | None,
-                hi: int) -> DataFrame:
-        """Trailing-hour counts for window ends in [start, hi] from the stored closed panes.
+    def finish(self, spark: SparkSession) -> None:
+        """Close every window still open, once a finite topic has been read to its end.
 
-        Batch N stored the panes closing between the previous watermark and
-        its own, so only batches whose watermark passed ``start - 3600`` hold
-        panes of these windows; older pane folders are not read.
+        Finishing twice changes nothing.  A stream that may still receive
+        records must not be finished.
         """
-        panes = spark.read.parquet(self.path("panes")).where(F.col("batch_id") <= batch_id)
-        if start is not None:
-            first = None
-            if stats is not None:
-                first = stats.where((F.col("batch_id") < batch_id)
-                                    & (F.col("watermark") > start - hourly.HOUR)).agg(F.min("batch_id")).first()[0]
-            panes = panes.where(F.col("batch_id") >= (first if first is not None else batch_id))
-            panes = panes.where(F.col("window_end") > start - hourly.HOUR)
-        return hourly.product_uv_1h_exact(panes.where(F.col("window_end") <= hi), start, hi, cut_lineage=False)
+        done = self._stored(spark, "progress", PROGRESS_SCHEMA + ", batch_id int")
+        last = None if done is None else done.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            waiting = self._batches(spark, "open", [last], COUNTED_SCHEMA)
+            self._close(spark, waiting, last + 1, self._progress(spark, last), None, last=True)
 
     def _idle_reset_pv(self, spark: SparkSession, closing: DataFrame, batch_id: int, lo: int | None,
                        hi: int) -> None:
@@ -176,7 +231,7 @@ class DashboardStream:
         stored = spark.read.parquet(self.path("pv_panes")).where(
             (F.col("batch_id") <= batch_id) & F.col("day_start").isin(days))
         runs = metrics.idle_reset_runs(stored.drop("batch_id"), self.pv_ttl_seconds)
-        new = runs.where(F.col("window_end") <= hi)
+        new = runs if hi is None else runs.where(F.col("window_end") <= hi)
         if lo is not None:
             new = new.where(F.col("window_end") > lo)
         latest = new.groupBy("product_id", "day_start").agg(
@@ -227,8 +282,10 @@ class DashboardStream:
             totals = latest.select("feed", "key", "w.value", "w.written_at", "w.ttl_seconds")
         return sets.unionByName(members).unionByName(totals).select("feed", *feeds.SERVING_COLUMNS)
 
+    def visits(self, spark: SparkSession) -> DataFrame:
+        """Every stored visit, also those that came too late for the feeds."""
+        return self._stored(spark, "visits", VISIT_SCHEMA)
+
     def panes(self, spark: SparkSession) -> DataFrame:
         """Appended closed-window rows (product, province, window end, visitor)."""
-        p = self._stored(spark, "panes", "product_id string, province string, window_end bigint, "
-                                          "visitor_id string, batch_id int")
-        return p.select("product_id", "province", "window_end", "visitor_id")
+        return self._stored(spark, "panes", PANE_SCHEMA)

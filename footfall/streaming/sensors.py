@@ -1,12 +1,18 @@
-"""Rising-temperature alerts on a live sensor stream with event-time timers."""
+"""Sensor jobs on a live stream: rise alerts with event-time timers and sliding sums."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from footfall.operators.sensors import mark_late, merge_window_sums, parse_sensor_readings, window_sums
+
 ALERT_SCHEMA = "sensor_id int, rise_time bigint, alert_time bigint"
+WINDOW_SCHEMA = ("sensor_id int, window_end bigint, total double, first_time bigint, first_seq bigint, "
+                 "readings bigint, closed boolean")
 STATE_SCHEMA = "prev double, prev_rise boolean, pending bigint"
 
 
@@ -71,3 +77,40 @@ def stream_window_sums(readings: DataFrame, size: str = "10 seconds", slide: str
     sums = timed.groupBy("sensor_id", F.window("event_time", size, slide).alias("w")).agg(
         F.sum("temperature").alias("total"), F.min_by("time_stamp", "seq").alias("first_time"))
     return sums.select("sensor_id", F.unix_seconds(F.col("w.end")).alias("window_end"), "total", "first_time")
+
+
+def window_sum_writer(base: str, delay_seconds: int = 1) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that keeps sliding sums with a watermark that moves with every reading.
+
+    Micro-batches hold feed lines in seq order.  Batch N joins its sums to
+    those of the windows that batch N-1 left open and stores them in
+    ``base/windows/batch_id=N``, where ``closed`` marks windows that ended at
+    or before the watermark and so are final.  A replayed batch overwrites
+    its own folders.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest, earlier = None, None
+        if batch_id:
+            latest = spark.read.schema("latest bigint").parquet(f"{base}/latest/batch_id={batch_id - 1}").first()[0]
+            earlier = spark.read.schema(WINDOW_SCHEMA).parquet(f"{base}/windows/batch_id={batch_id - 1}")
+        readings, _ = parse_sensor_readings(batch)
+        marked = mark_late(readings, delay_seconds, latest)
+        newest = marked.agg(F.max("time_stamp")).first()[0]
+        latest = max([t for t in (latest, newest) if t is not None], default=None)
+        sums = window_sums(marked)
+        if earlier is not None:
+            sums = merge_window_sums(sums.unionByName(earlier.where("NOT closed").drop("closed")))
+        closed = F.coalesce(F.col("window_end") <= F.lit(latest).cast("bigint") - delay_seconds, F.lit(False))
+        sums.withColumn("closed", closed).write.mode("overwrite").parquet(f"{base}/windows/batch_id={batch_id}")
+        spark.createDataFrame([(latest,)], "latest bigint").write.mode("overwrite").parquet(
+            f"{base}/latest/batch_id={batch_id}")
+    return write
+
+
+def finished_window_sums(spark: SparkSession, base: str) -> DataFrame:
+    """All windows of a finite feed: the closed ones, and those that only its end closes."""
+    windows = spark.read.schema(WINDOW_SCHEMA + ", batch_id int").parquet(f"{base}/windows")
+    last = windows.select(F.max("batch_id")).scalar()
+    return windows.where(F.col("closed") | (F.col("batch_id") == last)).select(
+        "sensor_id", "window_end", "total", "first_time", "readings", (~F.col("closed")).alias("closed_by_end"))
