@@ -12,6 +12,8 @@ task; list positions and expiry lives use the block-wise ordered helpers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,22 +39,12 @@ def _block() -> Column:
     return F.floor(F.col("written_at") / ORDER_BLOCK_SECONDS)
 
 
-def merge_set_members(writes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Set members per key with first and last add time and the number of adds.
-
-    ``stored`` is a previous snapshot with the same columns; it is merged
-    with the new writes into a new snapshot.
-    """
+def merge_set_members(writes: DataFrame) -> DataFrame:
+    """Set members per key with first and last add time and the number of adds."""
     adds = writes.where(is_command("SADD") & F.col("value").isNotNull())
-    new = adds.groupBy("key", F.col("value").alias("member")).agg(
+    return adds.groupBy("key", F.col("value").alias("member")).agg(
         F.min("written_at").alias("first_added"), F.max("written_at").alias("last_added"),
         F.count_distinct("seq").alias("writes"))
-    if stored is None:
-        return new
-    both = stored.select(*new.columns).unionByName(new)
-    return both.groupBy("key", "member").agg(
-        F.min("first_added").alias("first_added"), F.max("last_added").alias("last_added"),
-        F.sum("writes").alias("writes"))
 
 
 def upsert_latest_value(writes: DataFrame) -> DataFrame:
@@ -159,17 +151,48 @@ def expire_keys(writes: DataFrame, as_of: int | Column | None = None) -> DataFra
     return out.where(cutoff < F.col("expires_at"))
 
 
+def _live(writes: DataFrame, as_of: int | None) -> tuple[DataFrame, DataFrame]:
+    """Keys alive at ``as_of``, and the writes of their current lives.
+
+    The live keys are stored first: with plain rows on both sides of the
+    join, adaptive execution can split the writes of a hot key over tasks.
+    """
+    cutoff = default_as_of(writes) if as_of is None else F.lit(as_of)
+    alive = materialize(expire_keys(writes, cutoff).select("key", "life_start", "expires_at"))
+    current = writes.where(F.col("written_at") <= cutoff).join(alive, "key").where(
+        F.col("written_at") >= F.col("life_start"))
+    return alive, current.select(*writes.columns)
+
+
 def serving_snapshot(writes: DataFrame, as_of: int | None = None) -> DataFrame:
     """What a reader sees at ``as_of``: live set members and live string values."""
-    cutoff = default_as_of(writes) if as_of is None else F.lit(as_of)
-    alive = expire_keys(writes, cutoff)
-    upto = writes.where(F.col("written_at") <= cutoff)
-    members = upto.where(is_command("SADD") & F.col("value").isNotNull()).groupBy("key", "value").agg(
-        F.max("written_at").alias("_w"))
-    sets = members.join(alive, "key").where(F.col("_w") >= F.col("life_start")).select(
-        "key", F.lit("set").alias("kind"), "value", "expires_at")
-    latest = upto.where(is_command("SET") & F.col("value").isNotNull()).groupBy("key").agg(
-        _latest("value", "written_at").alias("w"))
-    strings = latest.join(alive, "key").where(F.col("w.written_at") >= F.col("life_start")).select(
-        "key", F.lit("string").alias("kind"), F.col("w.value").alias("value"), "expires_at")
-    return sets.unionByName(strings)
+    alive, current = _live(writes, as_of)
+    sets = merge_set_members(current).select("key", F.lit("set").alias("kind"), F.col("member").alias("value"))
+    strings = upsert_latest_value(current).select("key", F.lit("string").alias("kind"), "value")
+    return sets.unionByName(strings).join(alive, "key").select("key", "kind", "value", "expires_at")
+
+
+def store_contents(writes: DataFrame, as_of: int | None = None) -> DataFrame:
+    """Every item that the store holds at ``as_of``, whatever the type of its key.
+
+    ``item`` is the set or sorted-set member, the hash field or the list
+    position, and empty for strings and sketches; ``value`` is null for sets,
+    the score as it was written for sorted sets, and the estimated number of
+    distinct values for sketches.
+    """
+    alive, current = _live(writes, as_of)
+    current = materialize(current)
+    scores = score_writes(current)[0].groupBy("key", "field").agg(_latest("value").alias("w"))
+    estimates = merge_key_sketches(key_sketches(current))
+    nothing, no_item = F.lit(None), F.lit("")
+    kinds = [
+        ("set", merge_set_members(current), F.col("member"), nothing),
+        ("string", upsert_latest_value(current), no_item, F.col("value")),
+        ("hash", upsert_fields(current), F.col("field"), F.col("value")),
+        ("zset", scores, F.col("field"), F.col("w.value")),
+        ("list", append_ordered(current), F.col("position"), F.col("value")),
+        ("sketch", estimates, no_item, F.col("estimate")),
+    ]
+    items = [rows.select("key", F.lit(kind).alias("kind"), item.cast("string").alias("item"),
+                         value.cast("string").alias("value")) for kind, rows, item, value in kinds]
+    return reduce(DataFrame.unionByName, items).join(alive, "key").select("key", "kind", "item", "value", "expires_at")

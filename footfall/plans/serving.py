@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import serving
 from footfall.session import run_dir, write_table
+from footfall.sources.replay import arrival_slices
 from footfall.sources.tables import read_table
+from footfall.streaming.store import ServingStore
 
 
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +70,11 @@ def expire_keys(spark: SparkSession, data_dir: str, as_of: int | None = None) ->
 def serving_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
     """Live set members and string values a reader sees at ``as_of``."""
     return serving.serving_snapshot(_writes(spark, data_dir), as_of)
+
+
+def serving_store_merge(spark: SparkSession, data_dir: str, as_of: int | None = None, groups: int = 3) -> DataFrame:
+    """Contents of a serving store after its delivery batches were merged in successive groups."""
+    store = ServingStore(spark, run_dir(spark, "serving_store_merge"))
+    for batches in arrival_slices(_writes(spark, data_dir), "batch_id", groups):
+        store.merge(batches)
+    return store.contents(as_of)

@@ -1,6 +1,14 @@
 """Serving-store folds on small write logs, including replayed batches."""
 
+import random
+
+from tables import data_dir, rows_of
+
 from footfall.operators import serving
+from footfall.plans import serving as jobs
+from footfall.session import run_dir
+from footfall.sources.tables import read_table
+from footfall.streaming.store import ServingStore
 
 SCHEMA = ("batch_id bigint, seq bigint, command string, key string, field string, value string, "
           "written_at bigint, ttl_seconds int")
@@ -60,3 +68,36 @@ def test_publish_ranks_per_channel(spark):
                        (3, "PUBLISH", "d", None, "y", 5, 0)])
     got = sorted((r["channel"], r["rank"], r["seq"]) for r in serving.publish_channels(w).collect())
     assert got == [("c", 1, 2), ("c", 2, 1), ("d", 1, 3)]
+
+
+def test_store_holds_every_type(spark):
+    store = ServingStore(spark, run_dir(spark, "test_store"))
+    store.merge(writes(spark, [
+        (1, "SADD", "gone", None, "m", 0, 5), (2, "SADD", "k", None, "old", 0, 5), (3, "SADD", "k", None, "m", 20, 90),
+        (4, "SET", "k", None, "v", 21, 90), (5, "HSET", "h", "f", "1", 20, 90), (6, "HSET", "", "f", "2", 20, 90),
+        (7, "ZADD", "z", "m", " 1.50", 20, 90), (8, "ZADD", "z", "m", "high", 21, 90),
+        (9, "RPUSH", "l", None, "b", 20, 90), (10, "LPUSH", "l", None, "a", 21, 90),
+        (11, "PFADD", "p", None, "x", 20, 90), (12, "PFADD", "p", None, "y", 21, 90), (13, "PUBLISH", "c", None, "z", 30, 0),
+    ]))
+    assert sorted(tuple(r) for r in store.contents().fillna("-", ["value"]).collect()) == [
+        ("h", "hash", "f", "1", 110), ("k", "set", "m", "-", 111), ("k", "string", "", "v", 111),
+        ("l", "list", "0", "a", 111), ("l", "list", "1", "b", 111), ("p", "sketch", "", "2", 111),
+        ("z", "zset", "m", " 1.50", 111)]
+    assert sorted(r["seq"] for r in store.rejects().collect()) == [6, 8]
+    assert {r["key"] for r in store.contents(as_of=4).collect()} == {"gone", "k"}
+
+
+def test_replayed_and_reordered_batches_change_nothing(spark):
+    log = read_table(spark, data_dir("sf0.001"), "serving_writes")
+    want = jobs.serving_store_merge(spark, data_dir("sf0.001"), groups=1).checkpoint()
+    store = ServingStore(spark, run_dir(spark, "test_store"))
+    ids = sorted(r[0] for r in log.select("batch_id").distinct().collect())
+    random.Random(7).shuffle(ids)
+    half = len(ids) // 2
+    for part in (ids[:half], ids[:half], ids[half // 2:]):
+        store.merge(log.where(log.batch_id.isin(part)))
+    exact = "kind <> 'sketch'"
+    assert rows_of(store.contents().where(exact).collect()) == rows_of(want.where(exact).collect())
+    members = [rows_of(serving.merge_set_members(w).collect()) for w in (store.writes(), log)]
+    assert members[0] == members[1]
+    assert store.rejects().count() == store.rejects().select("seq").distinct().count()
