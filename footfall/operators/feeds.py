@@ -67,5 +67,18 @@ def feed_pv_today(visits: DataFrame, suffix: str = PV_TODAY_SUFFIX) -> DataFrame
                  F.col("_last"), DAILY_TTL)
 
 
+def window_uv_today(visits: DataFrame, suffix: str = UV_TODAY_SUFFIX) -> DataFrame:
+    """Today's visitors as each 5-second window adds them, also those added before."""
+    seen = visits.select("product_id", "day_start", "window_end", "visitor_id").distinct()
+    return _rows(seen, _key(F.col("product_id"), suffix, F.col("day_start")), F.col("visitor_id"),
+                 F.col("window_end"), DAILY_TTL)
+
+
+def window_pv_today(running: DataFrame, suffix: str = PV_TODAY_SUFFIX) -> DataFrame:
+    """Today's page views as each active 5-second window sets them."""
+    return _rows(running, _key(F.col("product_id"), suffix, F.col("day_start")), F.col("pv"),
+                 F.col("window_end"), DAILY_TTL)
+
+
 def tag_feed(rows: DataFrame, feed: str) -> DataFrame:
     return rows.select(F.lit(feed).alias("feed"), *SERVING_COLUMNS)

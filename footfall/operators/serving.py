@@ -129,17 +129,18 @@ def default_as_of(writes: DataFrame) -> Column:
     return writes.select(F.max("written_at")).scalar()
 
 
-def expire_keys(writes: DataFrame, as_of: int | Column | None = None) -> DataFrame:
+def expire_keys(writes: DataFrame, as_of: int | Column | None = None, unique: bool = False) -> DataFrame:
     """Keys alive at ``as_of``, with the start, expiry and write count of their current life.
 
     Every write sets the key's expiry to ``written_at + ttl_seconds``; a
     write at or after the expiry set by the key's previous write starts a
-    new life, and earlier lives are forgotten.
+    new life, and earlier lives are forgotten.  ``unique`` says that no
+    write is repeated, whatever its ``seq``.
     """
     cutoff = default_as_of(writes) if as_of is None else F.lit(as_of) if isinstance(as_of, int) else as_of
     data = writes.where(is_command(*DATA_COMMANDS) & (F.col("written_at") <= cutoff)).select(
-        "key", "seq", "written_at", (F.col("written_at") + F.col("ttl_seconds")).alias("_exp")
-    ).dropDuplicates(["seq"]).withColumn("_blk", _block())
+        "key", "seq", "written_at", (F.col("written_at") + F.col("ttl_seconds")).alias("_exp"))
+    data = (data if unique else data.dropDuplicates(["seq"])).withColumn("_blk", _block())
     order = ["written_at", "seq"]
     prev = materialize(previous_values(materialize(data), ["key"], order, "_blk", ["_exp"], prefix="_prev"))
     starts = prev.withColumn("_new", (F.col("_prev_exp").isNull() | (F.col("written_at") >= F.col("_prev_exp"))).cast("int"))
@@ -151,22 +152,22 @@ def expire_keys(writes: DataFrame, as_of: int | Column | None = None) -> DataFra
     return out.where(cutoff < F.col("expires_at"))
 
 
-def _live(writes: DataFrame, as_of: int | None) -> tuple[DataFrame, DataFrame]:
+def _live(writes: DataFrame, as_of: int | None, unique: bool) -> tuple[DataFrame, DataFrame]:
     """Keys alive at ``as_of``, and the writes of their current lives.
 
     The live keys are stored first: with plain rows on both sides of the
     join, adaptive execution can split the writes of a hot key over tasks.
     """
     cutoff = default_as_of(writes) if as_of is None else F.lit(as_of)
-    alive = materialize(expire_keys(writes, cutoff).select("key", "life_start", "expires_at"))
+    alive = materialize(expire_keys(writes, cutoff, unique).select("key", "life_start", "expires_at"))
     current = writes.where(F.col("written_at") <= cutoff).join(alive, "key").where(
         F.col("written_at") >= F.col("life_start"))
     return alive, current.select(*writes.columns)
 
 
-def serving_snapshot(writes: DataFrame, as_of: int | None = None) -> DataFrame:
+def serving_snapshot(writes: DataFrame, as_of: int | None = None, unique: bool = False) -> DataFrame:
     """What a reader sees at ``as_of``: live set members and live string values."""
-    alive, current = _live(writes, as_of)
+    alive, current = _live(writes, as_of, unique)
     sets = merge_set_members(current).select("key", F.lit("set").alias("kind"), F.col("member").alias("value"))
     strings = upsert_latest_value(current).select("key", F.lit("string").alias("kind"), "value")
     return sets.unionByName(strings).join(alive, "key").select("key", "kind", "value", "expires_at")
@@ -180,7 +181,7 @@ def store_contents(writes: DataFrame, as_of: int | None = None) -> DataFrame:
     the score as it was written for sorted sets, and the estimated number of
     distinct values for sketches.
     """
-    alive, current = _live(writes, as_of)
+    alive, current = _live(writes, as_of, unique=False)
     current = materialize(current)
     scores = score_writes(current)[0].groupBy("key", "field").agg(_latest("value").alias("w"))
     estimates = merge_key_sketches(key_sketches(current))

@@ -8,20 +8,23 @@ table.  In production the same functions take a Kafka stream and a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import feeds, sensors
+from footfall.operators import feeds, sensors, serving
 from footfall.plans.common import geo_inputs, visits
 from footfall.plans.dashboard import all_feeds
-from footfall.session import run_dir, table_path, write_table
+from footfall.session import materialize, run_dir, table_path, write_table
 from footfall.sources.replay import replay
 from footfall.sources.tables import stream_table
 from footfall.sources.topic import read_topic_dump, stream_topic_files
 from footfall.streaming.dashboard import ALL_OUTPUTS, DashboardStream
 from footfall.streaming.runner import run_bounded, run_with_retries
 from footfall.streaming.sensors import stream_rise_alerts
-from footfall.streaming.sinks import KeyValueMapping, deliver, recording_client_factory
+from footfall.streaming.sinks import KeyValueMapping, send
+from footfall.streaming.store import ServingStore
 
 
 def _dashboard(spark: SparkSession, data_dir: str, job: str, outputs=ALL_OUTPUTS) -> DashboardStream:
@@ -34,11 +37,13 @@ def _dashboard(spark: SparkSession, data_dir: str, job: str, outputs=ALL_OUTPUTS
 
 
 def _replayed_dashboard(spark: SparkSession, data_dir: str, job: str, slices: int, delay_seconds: int = 10,
-                        outputs=ALL_OUTPUTS) -> DashboardStream:
+                        outputs=ALL_OUTPUTS,
+                        client: Callable[[DataFrame, int], None] | None = None) -> DashboardStream:
     """The dashboard over a topic that arrives in pieces, stopped and restarted after each."""
     base = run_dir(spark, job)
     index, codes = geo_inputs(spark, data_dir)
-    ds = DashboardStream(base, index, codes, watermark_seconds=delay_seconds, outputs=frozenset(outputs))
+    ds = DashboardStream(base, index, codes, watermark_seconds=delay_seconds, outputs=frozenset(outputs),
+                         deliver=client)
     landing = f"{base}/landing"
 
     def run() -> None:
@@ -124,16 +129,29 @@ def sensor_alerts_stream(spark: SparkSession, data_dir: str, delay_seconds: int
     return spark.read.schema("sensor_id int, rise_time bigint, alert_time bigint").parquet(f"{base}/alerts")
 
 
-def write_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the dashboard's serving rows through a key-value client; returns what was sent.
+def write_key_values(spark: SparkSession, data_dir: str,
+                     client_factory: Callable[[], object] | None = None) -> DataFrame:
+    """Commands that bring the dashboard's serving rows into a key-value store.
 
-    Set feeds map to ``SADD`` and value feeds to ``SET``, each with the
-    row's expiry.  The client here records commands to files.
+    Set feeds map to ``SADD`` and value feeds to ``SET``, each with the row's
+    expiry.  The commands are stored as a table, and sent from there when
+    ``client_factory`` opens a client of a store.
     """
-    base = run_dir(spark, "write_key_values")
-    rows = all_feeds(visits(spark, data_dir))
+    rows = all_feeds(materialize(visits(spark, data_dir)))
     command = F.when(F.col("feed").isin("uv_1h", "pv_today"), F.lit("SET")).otherwise(F.lit("SADD"))
     mapping = KeyValueMapping(command, F.col("key"), F.col("value"), F.col("ttl_seconds"))
-    deliver(rows, mapping, recording_client_factory(f"{base}/sent"))
-    return spark.read.schema("command string, key string, field string, value string, ttl_seconds int").json(
-        f"{base}/sent")
+    commands = write_table(spark, mapping.project(rows), "write_key_values", "commands")
+    if client_factory is not None:
+        send(commands, client_factory)
+    return commands
+
+
+def dashboard_live_store(spark: SparkSession, data_dir: str, as_of: int | None = None, delay_seconds: int = 10,
+                         slices: int = 3) -> DataFrame:
+    """What a reader finds in the store that the streaming dashboard fills, by default at its last window."""
+    store = ServingStore(spark, run_dir(spark, "dashboard_live_store"))
+    ds = _replayed_dashboard(spark, data_dir, "dashboard_live_store", slices, delay_seconds, client=store.receive)
+    ds.finish(spark)
+    if as_of is None:
+        as_of = ds.panes(spark).agg(F.max("window_end")).first()[0]
+    return serving.serving_snapshot(store.writes(), as_of, unique=True)

@@ -23,6 +23,7 @@ panes of the trailing hour, so its cost does not grow with the stream's age.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -42,6 +43,10 @@ PANE_SCHEMA = "product_id string, province string, window_end bigint, visitor_id
 COUNTED = ["product_id", "province", "window_end", "day_start", "visitor_id"]
 COUNTED_SCHEMA = "product_id string, province string, window_end bigint, day_start bigint, visitor_id string"
 # Instants are epoch microseconds, watermarks epoch seconds.
+TOTALS_SCHEMA = "product_id string, day_start bigint, total bigint"
+SENT_SCHEMA = "feed string, key string, value string, written_at bigint, ttl_seconds int"
+# No local day is longer than this, also when the clocks change.
+LONGEST_DAY = 25 * 3600
 PROGRESS_SCHEMA = ("latest bigint, watermark bigint, "
                    "recent array<struct<batch_id: int, first: bigint, last: bigint, watermark: bigint>>, "
                    "older_arrival bigint")
@@ -65,6 +70,9 @@ class DashboardStream:
     # When set, daily page views restart after this many idle seconds and are
     # computed over closed windows; otherwise they count every visit of the day.
     pv_ttl_seconds: int | None = None
+    # Called with the serving rows (feed, key, value, written_at, ttl_seconds) of the windows
+    # that close with a batch, and the batch id; a replayed batch sends the same rows again.
+    deliver: Callable[[DataFrame, int], None] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
@@ -186,6 +194,8 @@ class DashboardStream:
         """Publish the windows that end after the watermark before this batch, up to ``hi``."""
         lo = before["watermark"]
         metrics.province_visitors_5s(closing).write.mode("overwrite").parquet(self.path(f"panes/batch_id={batch_id}"))
+        if self.deliver is not None:
+            self._add_totals(spark, closing, batch_id, hi)
         if not last and (hi is None or (lo is not None and hi <= lo)):
             return
         if self.pv_ttl_seconds is not None and "pv_today" in self.outputs:
@@ -201,6 +211,32 @@ class DashboardStream:
                 hour = hour.where(F.col("window_end") > start - hourly.HOUR)
             uv = hourly.product_uv_1h_exact(hour, start, hi, cut_lineage=False)
             self._write_feed("uv_1h", feeds.feed_uv_1h(uv), batch_id)
+        if self.deliver is not None:
+            self._send(spark, closing, batch_id)
+
+    def _add_totals(self, spark: SparkSession, closing: DataFrame, batch_id: int, hi: int | None) -> None:
+        """Carry the page views in closed windows of each product and day that is not over yet."""
+        before = self._batches(spark, "totals", [batch_id - 1] if batch_id else [], TOTALS_SCHEMA)
+        new = closing.groupBy("product_id", "day_start").agg(F.count(F.lit(1)).alias("total"))
+        totals = before.unionByName(new).groupBy("product_id", "day_start").agg(F.sum("total").alias("total"))
+        if hi is not None:
+            totals = totals.where(F.col("day_start") > hi - LONGEST_DAY)
+        totals.write.mode("overwrite").parquet(self.path(f"totals/batch_id={batch_id}"))
+
+    def _send(self, spark: SparkSession, closing: DataFrame, batch_id: int) -> None:
+        """Store what the closing windows write to the serving store, and hand it over."""
+        earlier = self._batches(spark, "totals", [batch_id - 1] if batch_id else [], TOTALS_SCHEMA)
+        running = metrics.product_pv_today(closing).join(earlier, ["product_id", "day_start"], "left").withColumn(
+            "pv", F.col("pv") + F.coalesce("total", F.lit(0)))
+        daily = {"uv_today": feeds.window_uv_today(closing), "pv_today": feeds.window_pv_today(running)}
+        rows = spark.createDataFrame([], SENT_SCHEMA)
+        for name in sorted(self.outputs):
+            written = daily.get(name)
+            if written is None:
+                written = self._batches(spark, f"serving/feed={name}", [batch_id], SENT_SCHEMA).drop("feed")
+            rows = rows.unionByName(feeds.tag_feed(written, name))
+        rows.write.mode("overwrite").parquet(self.path(f"sent/batch_id={batch_id}"))
+        self.deliver(self._batches(spark, "sent", [batch_id], SENT_SCHEMA), batch_id)
 
     def finish(self, spark: SparkSession) -> None:
         """Close every window still open, once a finite topic has been read to its end.

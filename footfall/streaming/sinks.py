@@ -26,9 +26,8 @@ class KeyValueMapping:
             self.value.cast("string").alias("value"), self.ttl_seconds.cast("int").alias("ttl_seconds"))
 
 
-def deliver(df: DataFrame, mapping: KeyValueMapping, client_factory: Callable[[], object],
-            pipeline_size: int = 1000) -> None:
-    """Send every row, mapped to a command, through one pipelined client per partition.
+def send(commands: DataFrame, client_factory: Callable[[], object], pipeline_size: int = 1000) -> None:
+    """Send every command through one pipelined client per partition.
 
     ``client_factory()`` is called on the executor and must return an
     object with ``send(commands)`` (a list of dicts) and ``close()``.  The
@@ -50,34 +49,4 @@ def deliver(df: DataFrame, mapping: KeyValueMapping, client_factory: Callable[[]
         finally:
             client.close()
 
-    mapping.project(df).foreachPartition(send_partition)
-
-
-def recording_client_factory(folder: str) -> Callable[[], object]:
-    """A client factory that records commands as JSON lines under ``folder`` (one file per task).
-
-    Useful to check a mapping without a live store; ``folder`` must be
-    reachable from every executor.
-    """
-    def make():
-        import json
-        import os
-        import uuid
-
-        from pyspark import TaskContext
-
-        class Recorder:
-            def __init__(self) -> None:
-                os.makedirs(folder, exist_ok=True)
-                part = TaskContext.get().partitionId() if TaskContext.get() else 0
-                self._f = open(os.path.join(folder, f"part-{part:05d}-{uuid.uuid4().hex}.json"), "w")
-
-            def send(self, commands) -> None:
-                for c in commands:
-                    self._f.write(json.dumps(c) + "\n")
-
-            def close(self) -> None:
-                self._f.close()
-
-        return Recorder()
-    return make
+    commands.foreachPartition(send_partition)

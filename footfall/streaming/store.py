@@ -22,7 +22,7 @@ from footfall.operators import serving
 
 WRITE_SCHEMA = ("batch_id bigint, seq bigint, command string, key string, field string, value string, "
                 "written_at bigint, ttl_seconds int")
-BATCH_SCHEMA = "batch_id bigint, newest bigint"
+BATCH_SCHEMA = "batch_id bigint"
 
 
 @dataclass
@@ -52,8 +52,18 @@ class ServingStore:
         stored = self.spark.read.schema(WRITE_SCHEMA).parquet(target)
         rejected = serving.field_writes(stored)[1].unionByName(serving.score_writes(stored)[1].drop("score"))
         rejected.write.mode("overwrite").parquet(f"{self.base}/rejects/merge={number}")
-        stored.groupBy("batch_id").agg(F.max("written_at").alias("newest")).write.mode("overwrite").parquet(
-            f"{self.base}/batches/merge={number}")
+        stored.select("batch_id").distinct().write.mode("overwrite").parquet(f"{self.base}/batches/merge={number}")
+
+    def receive(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge one batch of the streaming dashboard's stored serving rows.
+
+        Daily page views are single values; all other feeds are sets.  The
+        rows get numbers that are unique within their batch.
+        """
+        command = F.when(F.col("feed") == "pv_today", F.lit("SET")).otherwise(F.lit("SADD"))
+        self.merge(rows.select(
+            F.lit(batch_id).alias("batch_id"), F.monotonically_increasing_id().alias("seq"), command.alias("command"),
+            "key", F.lit(None).alias("field"), "value", "written_at", "ttl_seconds"))
 
     def _complete(self, name: str) -> DataFrame:
         last = self._table("batches", BATCH_SCHEMA).agg(F.max("merge")).first()[0] or 0

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from tables import data_dir, rows_of
 
 from footfall.operators.components import connected_components
+from footfall.operators.feeds import window_pv_today, window_uv_today
+from footfall.operators.metrics import product_pv_today
 from footfall.plans import feeds, metrics, streams
 from footfall.plans.common import visits
 from footfall.plans.dashboard import all_feeds
+from footfall.streaming.store import ServingStore
 
 SETS = ["province_index", "province_visitors", "uv_today", "pv_today"]
 
@@ -32,6 +35,32 @@ def test_late_visits_are_dropped_however_the_topic_is_cut(spark):
         assert keys[0] == keys[1]
 
 
+def test_live_store_equals_a_replay_of_its_windows(spark, monkeypatch):
+    receive, broken = ServingStore.receive, []
+
+    def breaks_off_once(store, rows, batch_id):
+        receive(store, rows, batch_id)
+        if batch_id == 1 and not broken:
+            broken.append(batch_id)
+            raise ConnectionError("lost after the store had taken the batch")
+
+    monkeypatch.setattr(ServingStore, "receive", breaks_off_once)
+    folder = data_dir("sf0.001")
+    counted = counted_visits(spark, folder).checkpoint()
+    rows = all_feeds(counted).where("feed NOT IN ('uv_today', 'pv_today')").drop("feed").unionByName(
+        window_uv_today(counted)).unionByName(window_pv_today(product_pv_today(counted))).toPandas()
+    as_of = counted.agg(F.max("window_end")).first()[0]
+    store = {}
+    for r in rows[rows.written_at <= as_of].sort_values("written_at").itertuples():
+        expires, values = store.get(r.key, (0, set()))
+        kept = set() if ":pv:today:" in r.key or r.written_at >= expires else values
+        store[r.key] = (r.written_at + r.ttl_seconds, kept | {r.value})
+    want = {(key, "string" if ":pv:today:" in key else "set", value, expires)
+            for key, (expires, values) in store.items() if expires > as_of for value in values}
+    assert {tuple(r) for r in streams.dashboard_live_store(spark, folder).collect()} == want
+    assert broken == [1]
+
+
 def test_corrections_complete_the_daily_feeds(spark):
     folder = data_dir("sf0.001")
     daily = F.col("feed").isin("uv_today", "pv_today")

@@ -1,6 +1,8 @@
 """Serving-store folds on small write logs, including replayed batches."""
 
+import json
 import random
+import uuid
 
 from tables import data_dir, rows_of
 
@@ -8,6 +10,7 @@ from footfall.operators import serving
 from footfall.plans import serving as jobs
 from footfall.session import run_dir
 from footfall.sources.tables import read_table
+from footfall.streaming.sinks import send
 from footfall.streaming.store import ServingStore
 
 SCHEMA = ("batch_id bigint, seq bigint, command string, key string, field string, value string, "
@@ -101,3 +104,23 @@ def test_replayed_and_reordered_batches_change_nothing(spark):
     members = [rows_of(serving.merge_set_members(w).collect()) for w in (store.writes(), log)]
     assert members[0] == members[1]
     assert store.rejects().count() == store.rejects().select("seq").distinct().count()
+
+
+def test_every_command_is_sent_once(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def connect():
+        class Client:
+            def send(self, commands):
+                with open(f"{folder}/{uuid.uuid4().hex}", "w") as out:
+                    json.dump(commands, out)
+
+            def close(self):
+                pass
+
+        return Client()
+
+    send(spark.range(25).selectExpr("'SET' command", "string(id) key").repartition(3), connect, pipeline_size=4)
+    pipes = [json.loads(p.read_text()) for p in tmp_path.iterdir()]
+    assert max(map(len, pipes)) == 4
+    assert sorted(int(c["key"]) for pipe in pipes for c in pipe) == list(range(25))
