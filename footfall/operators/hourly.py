@@ -68,12 +68,15 @@ def product_uv_1h_exact(visits: DataFrame, start: int | None = None, end: int |
                         window_seconds: int = HOUR, cut_lineage: bool = True) -> DataFrame:
     """Exact trailing-window UV for every 5-second window end with at least one visit.
 
-    ``start`` and ``end`` (epoch seconds, inclusive) limit the window ends emitted.
+    ``start`` and ``end`` (epoch seconds, inclusive) limit the window ends emitted
+    and the visits read.
     """
     if start is not None:
         start += -start % PANE  # first window end on the 5-second grid
+        visits = visits.where(F.col(E) > start - window_seconds)
     if end is not None:
         end -= end % PANE
+        visits = visits.where(F.col(E) <= end)
     cp = uv_change_points(visits, window_seconds, cut_lineage)
     cp = next_values(cp, [P], ["t"], "_blk", ["t"], prefix="_next_")
     lo = F.col("t") if start is None else F.greatest(F.col("t"), F.lit(start))

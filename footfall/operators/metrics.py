@@ -105,9 +105,14 @@ def product_uv_today(visits: DataFrame) -> DataFrame:
 
 
 def pv_uv_daily_summary(visits: DataFrame) -> DataFrame:
-    """Page views, distinct visitors and active provinces per product and local day."""
-    return visits.groupBy(P, D).agg(
-        F.count(F.lit(1)).alias("pv"),
+    """Page views, distinct visitors and active provinces per product and local day.
+
+    Several distinct counts copy their input rows, so visits are counted per
+    visitor and province first.
+    """
+    counts = visits.groupBy(P, D, "province", "visitor_id").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy(P, D).agg(
+        F.sum("_n").alias("pv"),
         F.count_distinct("visitor_id").alias("uv"),
         F.count_distinct("province").alias("provinces"),
     )
