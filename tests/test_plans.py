@@ -3,7 +3,8 @@
 import os
 
 import tables
-from footfall.plans import ingest, metrics
+from footfall.plans import metrics
+from footfall.plans.common import visits
 
 
 def plan(df) -> str:
@@ -11,7 +12,7 @@ def plan(df) -> str:
 
 
 def test_ingest_runs_in_the_jvm_with_a_hash_range_join(spark):
-    p = plan(ingest.visits_ingest(spark, tables.data_dir("sf0.001")))
+    p = plan(visits(spark, tables.data_dir("sf0.001")))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
     assert "BroadcastHashJoin" in p
