@@ -68,9 +68,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two different segmentations of every document, for training that must not hang on one of them."""
-    return segment_sampling.sampled_segmentations(
-        documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"), k=2, keep_ids=False)
+    """Different segmentations of every document, for training that must not hang on one of them, and their texts."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return segment_sampling.decoded_texts(segment_sampling.sampled_segmentations(documents(spark, data_dir), model), model)
 
 
 def without_earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,24 +10,33 @@ below what was already found.  The best set left behind is opened next.
 
 All texts of a batch are walked together.  Noise is a hash of a row's key and
 a counter, so a row's samples never depend on its neighbours or on reruns.
+
+Decoding joins the bytes of a list's pieces, so every segmentation gives its
+text back.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.llm.arrays import mix
 
 SPACE = "▁"
+LITERAL = "\ud800"  # stands for a SPACE that the text itself holds, which is spelt in bytes; no text has this code
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 MAX_EDGES = 12_000_000
 _LATTICES: dict[str, PieceLattice] = {}
+_PIECES: dict[str, pa.Array] = {}
 
 
 def _appended(held: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
@@ -84,9 +93,11 @@ class PieceLattice:
     def _add(self, words: list[str]) -> None:
         """Append the states and edges of new words."""
         sizes = np.array([len(w) for w in words])
-        chars = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32)
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         end = np.repeat(np.cumsum(sizes), sizes)
         here, base, live = np.arange(len(chars)), self.states, np.arange(len(chars))
+        ends = np.zeros(len(chars) + 1, bool)
+        ends[np.cumsum(sizes)] = True
         parts = []
         at = np.zeros(len(chars), np.uint64)
         for size, (known, ids, weights) in enumerate(self.tables, 1):
@@ -97,24 +108,22 @@ class PieceLattice:
             begun = known[place] == at
             live, at, place = live[begun], at[begun], place[begun]
             whole = ids[place] >= 0
-            parts.append((live[whole], live[whole] + size, ids[place[whole]], weights[place[whole]]))
+            parts.append((live[whole], live[whole] + size, ids[place[whole]], weights[place[whole]], ends[live[whole] + size]))
         # characters without a piece are spelt in bytes; further bytes get states of their own
         extra = len(chars)
         for i in np.flatnonzero(~np.isin(chars, self.single)).tolist():
-            raw = chr(chars[i]).encode("utf-8", "replace")
+            raw = chr(chars[i]).replace(LITERAL, SPACE).encode("utf-8", "replace")
             stops = [i, *range(extra, extra + len(raw) - 1), i + 1]
             cost = [sum(self.bytes[b][1] for b in raw)] + [0.0] * (len(raw) - 1)
-            parts.append((np.array(stops[:-1]), np.array(stops[1:]), np.array([self.bytes[b][0] for b in raw]), np.array(cost)))
+            parts.append((np.array(stops[:-1]), np.array(stops[1:]), np.array([self.bytes[b][0] for b in raw]), np.array(cost),
+                          np.array([False] * (len(raw) - 1) + [ends[i + 1]])))
             extra += len(raw) - 1
-        source, target, ids, weight = (np.concatenate(c) for c in zip(*parts))
+        source, target, ids, weight, final = (np.concatenate(c) for c in zip(*parts))
         # inner byte states lie as far from the end as the character after them, just before it
         left = np.concatenate([(end - here) * 8.0, np.zeros(extra - len(chars))])
         for s, t, *_ in parts[len(self.tables):] if extra > len(chars) else []:
             for n, state in enumerate(s[1:]):
                 left[state] = left[s[0]] - 1 - n
-        ends = np.zeros(extra + 1, bool)
-        ends[np.cumsum(sizes)] = True
-        final = ends[target] & (source < len(chars)) | (target <= len(chars)) & (source >= len(chars)) & ends[np.minimum(target, extra)]
         below = np.zeros(extra + 1)
         order = np.lexsort((source, left[source]))
         source, target, ids, weight, final = source[order], target[order], ids[order], weight[order], final[order]
@@ -145,14 +154,16 @@ class PieceLattice:
 
     def starts(self, words: list[str]) -> np.ndarray:
         """First state of every word; words not seen before are added."""
-        new = list(dict.fromkeys(w for w in words if w not in self.words))
-        if new:
+        known = list(map(self.words.get, words))
+        if None in known:
+            new = list(dict.fromkeys(w for w, at in zip(words, known) if at is None))
             at = self.states
             for w in new:
                 self.words[w] = at
                 at += len(w)
             self._add(new)
-        return np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+            known = list(map(self.words.__getitem__, words))
+        return np.array(known, np.int64)
 
     def walk(self, states: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path from each state to its word's end: (edges in path order, edges of each path)."""
@@ -192,14 +203,7 @@ def _below(mass: np.ndarray, limit: np.ndarray, u: np.ndarray) -> np.ndarray:
 
 def lattice_words(text: str) -> list[str]:
     """The text with its leading mark, cut before every run of spaces: no piece crosses such a cut."""
-    parts = (" " + text).replace(" ", SPACE).split(SPACE)
-    out, marks = [], 0
-    for p in parts[1:]:
-        marks += 1
-        if p:
-            out.append(SPACE * marks + p)
-            marks = 0
-    return out + [SPACE * marks] * bool(marks)
+    return _WORD.findall((" " + text.replace(SPACE, LITERAL)).replace(" ", SPACE))
 
 
 def sample_segmentations(texts: list[str], keys: np.ndarray, lattice: PieceLattice, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
@@ -302,16 +306,62 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 3, id_col:
                 part = batch.slice(at, 256)
                 texts = part.column(1).to_pylist()
                 found = sample_segmentations(texts, part.column(2).to_numpy(), lattice, k)
-                rows = [(d, n, len(ids), log, inclusion, zlib.crc32(ids.astype("<u4").tobytes()),
-                         ids if keep_ids else None)
+                rows = [(d, n, len(ids), log, inclusion, zlib.crc32(ids.astype("<u4").tobytes()))
                         for d, samples in zip(part.column(0).to_pylist(), found)
                         for n, (ids, log, inclusion) in enumerate(samples)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                    part.column(0).type, pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.int64(),
-                    pa.list_(pa.int32())))],
-                    ["doc_id", "sample", "n_pieces", "log_probability", "inclusion", "ids_crc32", "ids"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (
+                    part.column(0).type, pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))]
+                if keep_ids:
+                    ends = np.cumsum([0, *(r[2] for r in rows)]).astype(np.int32)
+                    ids = np.concatenate([ids for samples in found for ids, _, _ in samples])
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32())))
+                else:
+                    columns.append(pa.nulls(len(rows), pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays(
+                    columns, ["doc_id", "sample", "n_pieces", "log_probability", "inclusion", "ids_crc32", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     result = given.mapInArrow(sample, f"doc_id {kind}, sample int, n_pieces long, log_probability double, inclusion double, "
                                       "ids_crc32 long, ids array<int>")
     return result if keep_ids else result.drop("ids")
+
+
+def piece_bytes(model_file: str) -> pa.Array:
+    """What each piece of a model stands for, by id; control pieces stand for nothing."""
+    if model_file not in _PIECES:
+        from sentencepiece import SentencePieceProcessor
+
+        sp = SentencePieceProcessor(model_file=model_file)
+        _PIECES[model_file] = pa.array(
+            [b"" if sp.is_control(i) or sp.is_unused(i) else " ⁇ ".encode() if sp.is_unknown(i)
+             else bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace(SPACE, " ").encode()
+             for i in range(sp.get_piece_size())], pa.binary())
+    return _PIECES[model_file]
+
+
+def decode_pieces(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """The text of every list of piece ids; null lists stay null, bytes that are no UTF-8 become U+FFFD."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    spelt = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pieces.take(ids.flatten()))
+    joined = pc.binary_join(spelt, b"")
+    # the first word's mark is not part of the text
+    joined = pc.if_else(pc.starts_with(joined, b" "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
+    try:
+        texts = joined.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
+    return pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), texts)
+
+
+def decoded_texts(encoded: DataFrame, model_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """``encoded`` with the text that each list of piece ids stands for as a further column."""
+    place = encoded.columns.index(ids_col)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = piece_bytes(model_file)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                yield part.append_column(text_col, decode_pieces(part.column(place), pieces))
+
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField(text_col, StringType())]))

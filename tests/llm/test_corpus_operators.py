@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import (count_min, decision_rules, exact_dedup, jaccard_join, packing, passage_quality, personal_data,
-                          segment_sampling, sharding, suffix_dedup, window_dedup)
+from footfall.llm import (count_min, decision_rules, exact_dedup, jaccard_join, jobs, packing, passage_quality,
+                          personal_data, segment_sampling, sharding, suffix_dedup, window_dedup)
 
 SCHEMA = "doc_id long, text string, norm string, digest string, root long"  # the last three clash with inner names
 
@@ -188,6 +188,17 @@ def test_sampled_segmentations_differ_and_decode(docs, empty):
     assert segment_sampling.sampled_segmentations(empty, file).count() == 0
 
 
+def test_piece_ids_decode_to_texts(spark, tmp_path):
+    texts = ["plain words", "  spaces  ", "bars ▁▂▃ ▁", "é 漢字 🙂\n\t", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.sampled_pieces(spark, str(tmp_path)).collect()
+    assert all(r["text"] == (texts[r["doc_id"]] or "") and len(r["ids"]) == r["n_pieces"] for r in rows)
+    assert {r["sample"] for r in rows if r["doc_id"] == 0} == {0, 1, 2}
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    odd = spark.createDataFrame([(None,), ([],), ([1, 2],), ([3 + 0xE9],)], "ids array<int>")  # control pieces, half a character
+    assert [r["text"] for r in segment_sampling.decoded_texts(odd, file).collect()] == [None, "", "", "\ufffd"]
+
+
 def test_sketch_never_loses_a_repeated_key(spark):
     keys = np.random.default_rng(4).integers(0, 2**63, 3000).astype(np.uint64)
     keys = np.concatenate([keys, keys[:500]])
