@@ -2,10 +2,9 @@
 
 Patterns give the certain spans.  A bidirectional LSTM over characters with
 a CRF on top learns from those spans, some of them rewritten in less regular
-forms, and adds what the patterns miss.  Every kind of data sought holds a
-digit or an @, so the model reads overlapping windows around all of these
-characters; the windows' scores are averaged where they overlap and one best
-tag sequence is decoded over each whole stretch.
+forms or spelled out in words, and adds what the patterns miss.  It reads every
+text whole, in overlapping windows; their scores are averaged where they
+overlap and one best tag sequence is decoded over the text.
 """
 
 from __future__ import annotations
@@ -29,6 +28,14 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
+DIGIT_WORDS = "zero one two three four five six seven eight nine".split()
+_DIGIT_WORD = re.compile(rf"\b({'|'.join(DIGIT_WORDS)})\b", re.I)
+_AT_WORD, _DOT_WORD = (re.compile(rf"\s*[(\[]\s*{w}\s*[)\]]\s*|\s+{w}\s+", re.I) for w in ("at", "dot"))
+_D = f"(?:{'|'.join(DIGIT_WORDS)})"
+_DIGITS_SPELT = re.compile(rf"\b{_D}(?:[\s,.-]+(?:dot\s+)?{_D})+\b", re.I)
+_ADDRESS_SPELT = re.compile(r"[a-z0-9._%+-]+AT[a-z0-9-]+(?:DOT[a-z0-9-]+)+".replace("AT", f"(?:{_AT_WORD.pattern})")
+                            .replace("DOT", f"(?:{_DOT_WORD.pattern})"), re.I)
+_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 Span = tuple[str, int, int]
 
 
@@ -72,7 +79,13 @@ def pattern_spans(text: str) -> list[Span]:
 def _plausible(kind: str, text: str) -> bool:
     """What any way of writing a kind has in common."""
     if kind == "email":
+        if "@" not in text:
+            return bool(_ADDRESS.fullmatch(_DOT_WORD.sub(".", _AT_WORD.sub("@", text))))
         return text.count("@") == 1 and "." in text.partition("@")[2]
+    if _DIGIT_WORD.search(text):
+        text = _DIGIT_WORD.sub(lambda m: str(DIGIT_WORDS.index(m[0].lower())), text)
+        if kind == "ip":
+            text = _DOT_WORD.sub(".", re.sub(r"(?<=[0-9])\s+(?=[0-9])", "", text))
     if kind == "ip":
         parts = re.findall("[0-9]+", text)
         return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
@@ -81,21 +94,24 @@ def _plausible(kind: str, text: str) -> bool:
     return _is_card(text) if kind == "card" else 9 <= len(_digits(text)) <= 15 and len(re.findall("[0-9]+", text)) > 1
 
 
-_SYMBOL = np.full(129, 3, np.uint8)
-for _code in range(128):
-    _c = chr(_code)
-    _SYMBOL[_code] = 0 if _c.isspace() else 1 if _c.islower() else 2 if _c.isupper() else 4 if _c.isdigit() else 5 + _code % 64
-SYMBOLS = 5 + 64
+SYMBOLS = 129
+_SYMBOL = np.array([0 if chr(c).isspace() else ord("0") if chr(c).isdigit() else c for c in range(128)] + [128], np.uint8)
 
 
 def symbols(text: str) -> np.ndarray:
-    """Characters as classes: letters by case, digits, white space, each punctuation mark, everything else."""
+    """Characters as classes: each ASCII letter and mark, digits, white space, everything else."""
     return _SYMBOL[np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32), 128)]
 
 
 def rewritten(kind: str, text: str, rng: np.random.Generator) -> str:
     """The same data in another common form."""
     d, pick = _digits(text), int(rng.integers(3))
+    if rng.random() < 0.4:  # in words
+        if kind == "email":
+            at, dot = ((" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"))[pick]
+            local, _, domain = text.partition("@")
+            return local + at + domain.replace(".", dot)
+        return " dot ".join(" ".join(DIGIT_WORDS[int(c)] for c in _digits(p)) for p in (text.split(".") if kind == "ip" else [text]))
     if kind == "email":
         return text.replace("@", (" @ ", "@ ", " @")[pick])
     if kind == "ip":
@@ -138,13 +154,26 @@ class CharacterTagger:
         n, w, u = self.hidden, self.p["x" + way], self.p["u" + way]
         h = c = np.zeros((x.shape[1], n), np.float32)
         out = np.empty((*x.shape, n), np.float32)
+        if keep is None:  # one tanh for all gates, in place
+            half = np.repeat(np.array([0.5, 1], np.float32), (3 * n, n))
+            w, u = w * half, u * half
+            for t in range(len(x)):
+                z = w.take(x[t], 0)
+                z += h @ u
+                np.tanh(z, out=z)
+                gates = z[:, : 3 * n]
+                gates += 1
+                gates *= 0.5
+                c = gates[:, n: 2 * n] * c
+                c += gates[:, :n] * z[:, 3 * n:]
+                h = np.multiply(gates[:, 2 * n:], np.tanh(c), out=out[t])
+            return out
         for t in range(len(x)):
             z = w[x[t]] + h @ u
             gates, g = _sigmoid(z[:, : 3 * n]), np.tanh(z[:, 3 * n:])
             before, c = c, gates[:, n: 2 * n] * c + gates[:, :n] * g
             squashed = np.tanh(c)
-            if keep is not None:
-                keep.append((h, before, gates, g, squashed))
+            keep.append((h, before, gates, g, squashed))
             h = out[t] = gates[:, 2 * n:] * squashed
         return out
 
@@ -170,14 +199,17 @@ class CharacterTagger:
         both = np.concatenate([self._lstm(steps, "f"), self._lstm(steps[::-1], "b")[::-1]], 2)
         return (both @ self.p["e"] + self.p["c"]).transpose(1, 0, 2)
 
-    def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 220, batch: int = 64, rate: float = 0.02) -> CharacterTagger:
+    def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.02) -> CharacterTagger:
         """Learn from windows [row, step] and their tags; without rows the tagger finds nothing."""
         if not len(x):
             return self
         self._start()
         rng, moments = np.random.default_rng(self.seed), {k: [0.0, 0.0] for k in self.p}
+        held = np.flatnonzero(tags.any(1))
         for step in range(steps):
             rows = rng.integers(0, len(x), batch)
+            if len(held):  # spans are rare in whole texts: half of each batch has one
+                rows[::2] = rng.choice(held, len(rows[::2]))
             for k, g in self._gradients(x[rows].T, tags[rows].T).items():
                 m = moments[k]
                 g = np.clip(g / batch, -1, 1)
@@ -226,8 +258,8 @@ class CharacterTagger:
         room = base[np.array(owner) + 1] - at
         weight = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.float32)
         score, total = np.zeros((len(text), TAGS), np.float32), np.zeros(len(text), np.float32)
-        for first in range(0, len(at), 2048):
-            a, r = at[first: first + 2048], room[first: first + 2048]
+        for first in range(0, len(at), 1024):
+            a, r = at[first: first + 1024], room[first: first + 1024]
             x = text[a[:, None] + np.arange(WINDOW)]
             x[np.arange(WINDOW) >= r[:, None]] = 0
             e = self.emissions(x)
@@ -242,8 +274,10 @@ class CharacterTagger:
         sizes, a = np.diff(base), self.transitions()
         out: list[np.ndarray] = [np.zeros(0, np.int8)] * len(sizes)
         order = np.argsort(-sizes, kind="stable")
-        for first in range(0, len(order), 512):
-            group = order[first: first + 512]
+        first = 0
+        while first < len(order):
+            group = order[first: first + max(1, min(512, (4 << 20) // max(1, int(sizes[order[first]]))))]
+            first += len(group)
             size, start = sizes[group], base[group]
             best = score[start] + np.where(np.arange(TAGS) % 2 + (np.arange(TAGS) == 0), 0, -1e4)
             came = np.zeros((size[0], len(group), TAGS), np.int8)
@@ -278,44 +312,68 @@ def _stretches(text: str) -> list[tuple[int, int]]:
     return parts
 
 
+def _whole(kind: str, text: str, s: int, e: int) -> tuple[int, int]:
+    """The data spelled out in words that a span touches, or else the span itself."""
+    spelt = _ADDRESS_SPELT if kind == "email" else _DIGITS_SPELT
+    near = spelt.finditer(text, max(0, s - 2 * WINDOW), e + 2 * WINDOW)
+    return next((m.span() for m in near if m.start() < e and m.end() > s), (s, e))
+
+
+def _groups(texts: list[str], most: int = 1 << 19) -> Iterator[list[str]]:
+    """Neighbouring texts with up to about ``most`` characters together."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > most:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    yield group
+
+
 def add_model_spans(texts: list[str], certain: list[list[Span]], model: CharacterTagger) -> list[list[Span]]:
     """``certain`` spans of each text and those that only the model finds, none of them overlapping a certain one."""
-    where = [(k, a, b) for k, text in enumerate(texts) for a, b in _stretches(text)]
     result = [list(s) for s in certain]
-    if not where or not model.p:
+    if not any(texts) or not model.p:
         return result
-    for (k, a, _), tags in zip(where, model.tag([symbols(texts[k][a:b]) for k, a, b in where])):
+    for k, tags in enumerate(tags for group in _groups(texts) for tags in model.tag(list(map(symbols, group)))):
         for first in np.flatnonzero(tags % 2 == 1).tolist():
             end = first + 1
             while end < len(tags) and tags[end] == tags[first] + 1:
                 end += 1
-            kind, s, e = KINDS[int(tags[first]) // 2], a + first, a + end
-            if _plausible(kind, texts[k][s:e]) and all(e <= x or s >= y for _, x, y in certain[k]):
+            kind, s, e = KINDS[int(tags[first]) // 2], first, end
+            if not _plausible(kind, texts[k][s:e]):
+                s, e = _whole(kind, texts[k], s, e)
+            if _plausible(kind, texts[k][s:e]) and all(e <= x or s >= y for _, x, y in result[k]):
                 result[k].append((kind, s, e))
     return [sorted(r, key=lambda s: (s[1], KINDS.index(s[0]))) for r in result]
 
 
 def labelled_windows(docs: DataFrame, most: int = 3000) -> DataFrame:
-    """Up to ``most`` windows with a digit or an @ and the certain spans in them, drawn by a hash."""
+    """Windows and the certain spans in them, drawn by a hash: up to ``most`` with a digit or an @, half as many without."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column(0).to_pylist():
                 spans = pattern_spans(text)
+                plain = text[len(text) // 2:][: 2 * WINDOW]
+                if plain and not _MARK.search(plain):
+                    rows.append((plain, ""))
                 for a, b in _stretches(text):
                     inside = [f"{k}:{s - a}:{e - a}" for k, s, e in spans if a <= s and e <= b]
                     rows.append((text[a:b], ",".join(inside)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], ["text", "spans"])
 
-    marked = docs.where(F.col("text").rlike("[0-9@]")).select("text")
-    return marked.mapInArrow(cut, "text string, spans string").orderBy(F.xxhash64("text"), "text").limit(most)
+    windows = docs.where("text IS NOT NULL").select("text").mapInArrow(cut, "text string, spans string")
+    marked, order = F.col("text").rlike("[0-9@]"), (F.xxhash64("text"), "text")
+    return windows.where(marked).orderBy(*order).limit(most).union(windows.where(~marked).orderBy(*order).limit(most // 2))
 
 
 def learn_spans(labelled: DataFrame, seed: int = 5, **learning) -> CharacterTagger:
     """Train on labelled windows (text; spans as kind:start:end, comma-joined), half of the spans rewritten."""
     rng, x, y = np.random.default_rng(seed), [], []
-    for r in labelled.collect():
+    for r in (r for r in labelled.collect() for _ in range(4 if r["spans"] else 1)):  # several rewritings of each span
         text, tags, at = "", [], 0
         for part in filter(None, r["spans"].split(",")):
             kind, s, e = part.split(":")
@@ -328,8 +386,6 @@ def learn_spans(labelled: DataFrame, seed: int = 5, **learning) -> CharacterTagg
         text += r["text"][at:]
         tags += [0] * (len(text) - len(tags))
         first = int(rng.integers(0, max(1, len(text) - WINDOW + 1)))
-        while first and tags[first] and tags[first] % 2 == 0:
-            first -= 1  # don't begin inside a span
         row = np.zeros((2, WINDOW), np.uint8)
         part = symbols(text)[first: first + WINDOW]
         row[0, : len(part)], row[1, : len(part)] = part, tags[first: first + WINDOW]

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -173,6 +174,23 @@ def test_personal_data_patterns_and_model(spark, empty):
     assert personal_data.personal_data(empty, nothing).count() == 0
 
 
+def test_personal_data_spelled_out_in_words():
+    # addresses and numbers are made up for the test
+    found = [("email", "jane{}.doe@mail{}.example.org"), ("ip", "10.{}.7.{}"), ("phone", "+1 555 {}10 0{}00")]
+    rows = []
+    for i in range(300):
+        kind, data = found[i % 3][0], found[i % 3][1].format(i % 10, i // 3 % 10)
+        start = f"some plain words {'more ' * (i % 4)}then "
+        rows += [{"text": f"{start}{data} and the rest", "spans": f"{kind}:{len(start)}:{len(start) + len(data)}"},
+                 {"text": "a text of plain words at one place or two " * 2, "spans": ""}]
+    model = personal_data.learn_spans(SimpleNamespace(collect=lambda: rows))
+    data = ["jane (at) example (dot) org", "one zero dot five dot seven dot two"]
+    for text in data:
+        whole = f"some plain words then {text} and the rest"
+        assert [whole[s:e] for _, s, e in personal_data.add_model_spans([whole], [[]], model)[0]] == [text]
+    assert personal_data.add_model_spans(["plain words at one place"], [[]], model) == [[]]
+
+
 def test_sampled_segmentations_differ_and_decode(docs, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     lattice = segment_sampling.PieceLattice(file)
