@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import (decision_rules, exact_dedup, jaccard_join, packing, passage_quality, personal_data,
-                          segment_sampling, sharding, suffix_dedup, window_dedup)
+                          segment_sampling, sharding, simhash, suffix_dedup, vector_codes, window_dedup)
 from footfall.llm.tables import documents, labels
 
 MAX_TOKENS = 4096
@@ -83,3 +83,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     model = personal_data.learn_spans(personal_data.labelled_windows(docs))
     return personal_data.personal_data(docs, model)
+
+
+def close_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits, over any number of steps."""
+    return simhash.similar_fingerprints(documents(spark, data_dir))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings as codes of sixteen bytes, with what the codes lose, per row and per label."""
+    coded, entries = vector_codes.vector_codes(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebook_digest(entries)).alias("codebooks_sha256"))
