@@ -7,12 +7,14 @@ followed by a mixing step, so a window's hash follows from two prefix sums.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _RNG = np.random.default_rng(20240229)
 _BYTE_VALUE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE, _WINDOW_BASE, _WINDOW_BASE2 = 0x9E3779B97F4A7C15 | 1, 0xC2B2AE3D27D4EB4F | 1, 0xD6E8FEB86659FD93 | 1
@@ -100,3 +102,24 @@ def window_starts(first_words: np.ndarray, size: int) -> np.ndarray:
         at = first_words[1:] - back
         within[at[at >= 0]] = False
     return np.flatnonzero(within[:n])
+
+
+def row_keys(column: pa.Array) -> np.ndarray:
+    """A column of 16-byte keys as fixed-size items, which can be indexed, joined and stored as plain bytes."""
+    return np.array(column.to_pylist(), "V16")
+
+
+def block_ids() -> Iterator[int]:
+    """Numbers for the blocks that this task sends, different from those of all other tasks, whatever rows they read."""
+    return count(TaskContext.get().partitionId() << 32)
+
+
+def row_slices(batch: pa.RecordBatch, column: int, rows: int = 256, most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of up to ``rows`` rows and about ``most`` bytes of a text column; one row at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        end = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + most, "right"))))
+        yield batch.slice(at, end - at)
+        at = end

@@ -137,7 +137,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, to
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     sketched = stored(docs.select("doc_id", "row_key", "text").mapInArrow(
-        sketch, f"doc_id {kind}, row_key long, node long, bands array<long>"), "minhash-bands")
+        sketch, f"doc_id {kind}, row_key binary, node long, bands array<long>"), "minhash-bands")
     nodes = stored(sketched.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("row_key").alias("row_key"),
                                                 F.min("doc_id").alias("copy_id")), "shingle-nodes")
     # Members of a bucket are joined to its smallest node: as many proposals as members.
@@ -164,7 +164,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, to
                     ["node", "copies", "root", "block", "blocks", "shingles", "sig"])
 
     chosen = docs.select("row_key", "text").join(
-        broadcast_checked(dealt.select("row_key", "node", "copies", "root", "block", "blocks"), 48), "row_key")
+        broadcast_checked(dealt.select("row_key", "node", "copies", "root", "block", "blocks"), 64), "row_key")
     fields = "node long, copies long, root long, block int, blocks int, shingles binary, sig binary"
     loaded = chosen.select("node", "copies", "root", "block", "blocks", "text").mapInArrow(sets, fields)
     # Every pair of blocks of a group meets in one task.

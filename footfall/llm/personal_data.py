@@ -3,8 +3,8 @@
 Patterns give the certain spans.  A bidirectional LSTM over characters with
 a CRF on top learns from those spans, some of them rewritten in less regular
 forms or spelled out in words, and adds what the patterns miss.  It reads every
-text whole, in overlapping windows; their scores are averaged where they
-overlap and one best tag sequence is decoded over the text.
+text whole, in overlapping windows; each character is scored by the window
+that sees most around it, and one best tag sequence is decoded over the text.
 """
 
 from __future__ import annotations
@@ -19,22 +19,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.arrays import row_slices
+
 KINDS = ["email", "ip", "card", "phone"]
-WINDOW, STRIDE, CONTEXT = 64, 32, 20
+WINDOW, CONTEXT = 64, 20  # characters of a training window, and around a digit or an @ in it
+READ, OVERLAP = 256, 32  # characters read at once, and read again by the next window
 TAGS = 1 + 2 * len(KINDS)  # outside, then first and further characters of each kind
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
 DIGIT_WORDS = "zero one two three four five six seven eight nine".split()
 _DIGIT_WORD = re.compile(rf"\b({'|'.join(DIGIT_WORDS)})\b", re.I)
 _AT_WORD, _DOT_WORD = (re.compile(rf"\s*[(\[]\s*{w}\s*[)\]]\s*|\s+{w}\s+", re.I) for w in ("at", "dot"))
-_D = f"(?:{'|'.join(DIGIT_WORDS)})"
-_DIGITS_SPELT = re.compile(rf"\b{_D}(?:[\s,.-]+(?:dot\s+)?{_D})+\b", re.I)
-_ADDRESS_SPELT = re.compile(r"[a-z0-9._%+-]+AT[a-z0-9-]+(?:DOT[a-z0-9-]+)+".replace("AT", f"(?:{_AT_WORD.pattern})")
-                            .replace("DOT", f"(?:{_DOT_WORD.pattern})"), re.I)
 _ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 Span = tuple[str, int, int]
 
@@ -121,14 +120,22 @@ def rewritten(kind: str, text: str, rng: np.random.Generator) -> str:
     return (f"{d[-10:-7]}-{d[-7:-4]}-{d[-4:]}", f"00{d[:-10]} {d[-10:-7]} {d[-7:]}", f"({d[-10:-7]}) {d[-7:-4]}.{d[-4:]}")[pick]
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(0.5 * x))
+def _squash(x: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """x / (1 + |x|): runs from -1 to 1 like a hyperbolic tangent, at a fifth of its cost."""
+    size = np.abs(x)
+    size += 1
+    return np.divide(x, size, out=out)
+
+
+def _slope(y: np.ndarray) -> np.ndarray:
+    """Derivative of :func:`_squash` where it gave ``y``."""
+    return (1 - np.abs(y)) ** 2
 
 
 @dataclass
 class CharacterTagger:
     """Bidirectional LSTM with CRF transitions over windows of character classes."""
-    hidden: int = 20
+    hidden: int = 16
     seed: int = 11
     p: dict[str, np.ndarray] = field(default_factory=dict)
 
@@ -154,27 +161,19 @@ class CharacterTagger:
         n, w, u = self.hidden, self.p["x" + way], self.p["u" + way]
         h = c = np.zeros((x.shape[1], n), np.float32)
         out = np.empty((*x.shape, n), np.float32)
-        if keep is None:  # one tanh for all gates, in place
-            half = np.repeat(np.array([0.5, 1], np.float32), (3 * n, n))
-            w, u = w * half, u * half
-            for t in range(len(x)):
-                z = w.take(x[t], 0)
-                z += h @ u
-                np.tanh(z, out=z)
-                gates = z[:, : 3 * n]
-                gates += 1
-                gates *= 0.5
-                c = gates[:, n: 2 * n] * c
-                c += gates[:, :n] * z[:, 3 * n:]
-                h = np.multiply(gates[:, 2 * n:], np.tanh(c), out=out[t])
-            return out
         for t in range(len(x)):
-            z = w[x[t]] + h @ u
-            gates, g = _sigmoid(z[:, : 3 * n]), np.tanh(z[:, 3 * n:])
-            before, c = c, gates[:, n: 2 * n] * c + gates[:, :n] * g
-            squashed = np.tanh(c)
-            keep.append((h, before, gates, g, squashed))
-            h = out[t] = gates[:, 2 * n:] * squashed
+            z = w.take(x[t], 0)
+            z += h @ u
+            _squash(z, out=z)
+            gates, g = z[:, : 3 * n], z[:, 3 * n:]
+            gates += 1
+            gates *= 0.5
+            before, c = c, gates[:, n: 2 * n] * c
+            c += gates[:, :n] * g
+            squashed = _squash(c)
+            if keep is not None:
+                keep.append((h, before, gates, g, squashed))
+            h = np.multiply(gates[:, 2 * n:], squashed, out=out[t])
         return out
 
     def _lstm_gradient(self, x: np.ndarray, way: str, keep: list, dout: np.ndarray, grads: dict) -> None:
@@ -185,9 +184,9 @@ class CharacterTagger:
             h, before, gates, g, squashed = keep[t]
             i, f, o = gates[:, :n], gates[:, n: 2 * n], gates[:, 2 * n:]
             dh = dh + dout[t]
-            dc = dc + dh * o * (1 - squashed**2)
-            dz = np.concatenate([dc * g * i * (1 - i), dc * before * f * (1 - f), dh * squashed * o * (1 - o),
-                                 dc * i * (1 - g**2)], 1)
+            dc = dc + dh * o * _slope(squashed)
+            dz = np.concatenate([dc * g, dc * before, dh * squashed], 1) * 0.5 * _slope(2 * gates - 1)
+            dz = np.concatenate([dz, dc * i * _slope(g)], 1)
             np.add.at(dx, x[t], dz)
             du += h.T @ dz
             dh, dc = dz @ u.T, dc * f
@@ -196,10 +195,12 @@ class CharacterTagger:
     def emissions(self, x: np.ndarray) -> np.ndarray:
         """Tag scores [row, step, tag] for windows [row, step]."""
         steps = x.T
-        both = np.concatenate([self._lstm(steps, "f"), self._lstm(steps[::-1], "b")[::-1]], 2)
-        return (both @ self.p["e"] + self.p["c"]).transpose(1, 0, 2)
+        ahead, back = self._lstm(steps, "f") @ self.p["e"][: self.hidden], self._lstm(steps[::-1], "b") @ self.p["e"][self.hidden:]
+        ahead += back[::-1]
+        ahead += self.p["c"]
+        return ahead.transpose(1, 0, 2)
 
-    def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.02) -> CharacterTagger:
+    def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 800, batch: int = 64, rate: float = 0.02) -> CharacterTagger:
         """Learn from windows [row, step] and their tags; without rows the tagger finds nothing."""
         if not len(x):
             return self
@@ -246,29 +247,63 @@ class CharacterTagger:
         self._lstm_gradient(x[::-1], "b", back, dboth[::-1, :, self.hidden:], grads)
         return grads
 
-    def tag(self, stretches: list[np.ndarray]) -> list[np.ndarray]:
-        """Best tags of each stretch of symbols, from windows that overlap by half."""
-        starts, owner, base = [], [], np.cumsum([0, *map(len, stretches)])
-        for k, s in enumerate(stretches):
-            for at in range(0, max(1, len(s) - STRIDE), STRIDE):
-                starts.append(at)
-                owner.append(k)
-        text = np.concatenate([*stretches, np.zeros(WINDOW, np.uint8)])
-        at = base[owner] + np.array(starts)
-        room = base[np.array(owner) + 1] - at
-        weight = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.float32)
-        score, total = np.zeros((len(text), TAGS), np.float32), np.zeros(len(text), np.float32)
-        for first in range(0, len(at), 1024):
-            a, r = at[first: first + 1024], room[first: first + 1024]
-            x = text[a[:, None] + np.arange(WINDOW)]
-            x[np.arange(WINDOW) >= r[:, None]] = 0
-            e = self.emissions(x)
-            for k in range(WINDOW):
-                inside = r > k
-                score[a[inside] + k] += e[inside, k] * weight[k]
-                total[a[inside] + k] += weight[k]
-        score[: base[-1]] /= total[: base[-1], None]
-        return self._decode(score, base)
+    def tag(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Best tags of all ``texts`` (symbols) in a row, from windows that overlap.
+
+        Of two windows that read a character, the one that sees more around
+        it scores it.  One best sequence is then decoded for each text; see
+        :meth:`_doubtful` for the parts that need it.
+        """
+        base = np.cumsum([0, *map(len, texts)])
+        step = READ - OVERLAP
+        windows = np.maximum(1, -(-(np.diff(base) - OVERLAP) // step))
+        owner = np.repeat(np.arange(len(texts)), windows)
+        nth = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+        at = base[owner] + nth * step
+        room = np.minimum(READ, base[owner + 1] - at)
+        begin = np.where(nth > 0, OVERLAP // 2, 0)
+        end = np.where(nth + 1 < windows[owner], READ - OVERLAP // 2, room)
+        text, place = np.concatenate([*texts, np.zeros(READ, np.uint8)]), np.arange(READ)
+        score = np.empty((base[-1], TAGS), np.float32)
+        order = np.argsort(-room, kind="stable")  # short texts are read together, without filling up
+        for first in range(0, len(at), 512):
+            rows = order[first: first + 512, None]
+            width = place[: room[rows[0, 0]]]
+            x = text[at[rows] + width]
+            x[width >= room[rows]] = 0
+            own = (width >= begin[rows]) & (width < end[rows])
+            score[(at[rows] + width)[own]] = self.emissions(x)[own]
+        tags = np.zeros(base[-1], np.int8)
+        parts = self._doubtful(score, base)
+        if len(parts):
+            rows = np.concatenate([np.arange(a, b) for a, b in parts])
+            tags[rows] = np.concatenate(self._decode(score[rows], np.cumsum([0, *(b - a for a, b in parts)])))
+        return tags
+
+    def _doubtful(self, score: np.ndarray, base: np.ndarray) -> list[tuple[int, int]]:
+        """Parts outside which the best tags are plain text.
+
+        For each kind, sums from the left and from the right bound what the
+        best span over a character can win over plain text, with the best
+        transitions for the span and the worst ones for plain text.
+        """
+        a, texts = self.transitions(), np.repeat(np.arange(len(base) - 1), np.diff(base))
+        other = np.concatenate([[0], np.arange(1, TAGS, 2)])  # tags that may follow any
+        plain = a[:, 0].min() + a[0, other].min()
+        doubt = np.zeros(len(score), bool)
+        for first in range(1, TAGS, 2):
+            kind = [first, first + 1]
+            start = (score[:, first] - score[:, 0]).astype(np.float64) + a[:, first].max() + a[kind][:, other].max() - plain
+            # no sum reaches over the end of a text
+            gain = np.cumsum(score[:, first + 1] - score[:, 0] + (a[kind, first + 1].max() - a[0, 0]), dtype=np.float64) - 1e6 * texts
+            left = gain + np.maximum.accumulate(start - gain)
+            doubt |= left + np.maximum.accumulate(gain[::-1])[::-1] - gain > 0
+        found = np.flatnonzero(doubt)
+        if not len(found):
+            return []
+        new = np.flatnonzero((np.diff(found) > 4) | (np.diff(texts[found]) > 0)) + 1
+        begin, last = found[np.concatenate([[0], new])], found[np.concatenate([new - 1, [-1]])]
+        return list(zip(np.maximum(begin - 2, base[texts[begin]]).tolist(), np.minimum(last + 3, base[texts[last] + 1]).tolist()))
 
     def _decode(self, score: np.ndarray, base: np.ndarray) -> list[np.ndarray]:
         sizes, a = np.diff(base), self.transitions()
@@ -312,14 +347,20 @@ def _stretches(text: str) -> list[tuple[int, int]]:
     return parts
 
 
-def _whole(kind: str, text: str, s: int, e: int) -> tuple[int, int]:
-    """The data spelled out in words that a span touches, or else the span itself."""
-    spelt = _ADDRESS_SPELT if kind == "email" else _DIGITS_SPELT
-    near = spelt.finditer(text, max(0, s - 2 * WINDOW), e + 2 * WINDOW)
-    return next((m.span() for m in near if m.start() < e and m.end() > s), (s, e))
+def whole_words(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span without white space at its ends, and with all of its first and last word."""
+    while start < end and text[start].isspace():
+        start += 1
+    while end > start and text[end - 1].isspace():
+        end -= 1
+    while 0 < start < end and text[start].isalnum() and text[start - 1].isalnum():
+        start -= 1
+    while start < end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
+        end += 1
+    return start, end
 
 
-def _groups(texts: list[str], most: int = 1 << 19) -> Iterator[list[str]]:
+def _groups(texts: list[str], most: int = 1 << 18) -> Iterator[list[str]]:
     """Neighbouring texts with up to about ``most`` characters together."""
     group, size = [], 0
     for text in texts:
@@ -336,16 +377,18 @@ def add_model_spans(texts: list[str], certain: list[list[Span]], model: Characte
     result = [list(s) for s in certain]
     if not any(texts) or not model.p:
         return result
-    for k, tags in enumerate(tags for group in _groups(texts) for tags in model.tag(list(map(symbols, group)))):
+    done = 0
+    for group in _groups(texts):
+        tags, base = model.tag(list(map(symbols, group))), np.cumsum([0, *map(len, group)])
         for first in np.flatnonzero(tags % 2 == 1).tolist():
+            k = int(np.searchsorted(base, first, "right")) - 1
             end = first + 1
-            while end < len(tags) and tags[end] == tags[first] + 1:
+            while end < base[k + 1] and tags[end] == tags[first] + 1:
                 end += 1
-            kind, s, e = KINDS[int(tags[first]) // 2], first, end
-            if not _plausible(kind, texts[k][s:e]):
-                s, e = _whole(kind, texts[k], s, e)
-            if _plausible(kind, texts[k][s:e]) and all(e <= x or s >= y for _, x, y in result[k]):
-                result[k].append((kind, s, e))
+            kind, (s, e) = KINDS[int(tags[first]) // 2], whole_words(group[k], first - int(base[k]), end - int(base[k]))
+            if _plausible(kind, group[k][s:e]) and all(e <= x or s >= y for _, x, y in result[done + k]):
+                result[done + k].append((kind, s, e))
+        done += len(group)
     return [sorted(r, key=lambda s: (s[1], KINDS.index(s[0]))) for r in result]
 
 
@@ -404,12 +447,11 @@ def personal_data(docs: DataFrame, model: CharacterTagger, mask: bool = False) -
     Returns doc_id, counts of certain spans by kind, base_sha256 of their
     list, all spans and, with ``mask``, the text with each span replaced by
     its kind in angle brackets.  A null text has no spans and stays null;
-    one row per input row.
+    one row per input row, none for an empty table.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for part in row_slices(batch, 1, 1024, 1 << 20):
                 given = part.column(1).to_pylist()
                 texts = [t or "" for t in given]
                 certain = [pattern_spans(t) for t in texts]
@@ -443,8 +485,7 @@ def masked_documents(docs: DataFrame, model: CharacterTagger) -> DataFrame:
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for part in row_slices(batch, place, 1024, 1 << 20):
                 given = part.column(place).to_pylist()
                 texts = [t or "" for t in given]
                 spans = add_model_spans(texts, [pattern_spans(t) for t in texts], model)

@@ -29,12 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from footfall.llm.arrays import mix
+from footfall.llm.arrays import mix, row_slices
 
 SPACE = "▁"
 LITERAL = "\ud800"  # stands for a SPACE that the text itself holds, which is spelt in bytes; no text has this code
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-MAX_EDGES = 12_000_000
+MAX_EDGES = 4_000_000
 _LATTICES: dict[str, PieceLattice] = {}
 _PIECES: dict[str, pa.Array] = {}
 
@@ -302,8 +302,7 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 3, id_col:
             _LATTICES[model_file] = PieceLattice(model_file)
         lattice = _LATTICES[model_file]
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in row_slices(batch, 1):
                 texts = part.column(1).to_pylist()
                 found = sample_segmentations(texts, part.column(2).to_numpy(), lattice, k)
                 rows = [(d, n, len(ids), log, inclusion, zlib.crc32(ids.astype("<u4").tobytes()))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import range_hashes, text_chunks
+from footfall.llm.arrays import block_ids, range_hashes, row_keys, text_chunks
 from footfall.llm.count_min import estimate_repeated
 from footfall.llm.tables import broadcast_checked, stored
 from footfall.llm.window_dedup import keyed, merge_ranges
@@ -48,7 +48,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     hashes = range_hashes(data, np.arange(n), np.arange(GRAM, n + GRAM))
-    rank, width = (hashes >> np.uint64(32)).astype(np.uint32), length - GRAM + 1
+    # ranks start at one; zero marks strings that are not in one text
+    rank, width = np.maximum(hashes >> np.uint64(32), np.uint64(1)).astype(np.uint32), length - GRAM + 1
     low = _slide(rank, width, np.minimum)
     inside = np.ones(len(low), bool)  # strings that lie in one text
     for cut in offsets[1:-1]:
@@ -56,7 +57,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     low[~inside] = 0
     pad = np.zeros(width - 1, np.uint32)
     high = _slide(np.concatenate([pad, low, pad]), width, np.maximum)
-    at = np.flatnonzero((high == rank) & (rank > 0))
+    at = np.flatnonzero(high == rank)
     return at, hashes[at]
 
 
@@ -170,7 +171,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[tup
     """Lists of (bytes, offsets, anchors, gram hashes, row keys, doc ids) of about BLOCK_BYTES."""
     held, n = [], 0
     for batch in batches:
-        keys, ids = (batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False) for c in ("row_key", "rank"))
+        keys = row_keys(batch.column(batch.schema.get_field_index("row_key")))
+        ids = batch.column(batch.schema.get_field_index("rank")).to_numpy(zero_copy_only=False)
         for row, end, data, offsets in text_chunks(batch, "text"):
             held.append((data, offsets, *anchors(data, offsets, length), keys[row:end], ids[row:end]))
             n += len(data)
@@ -203,7 +205,7 @@ def earlier_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
     reach = length - GRAM
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in _blocks(batches, length):
+        for block, held in zip(block_ids(), _blocks(batches, length)):
             parts, texts = [], 0
             for data, offsets, at, grams, _, ids in held:
                 hit = shared.value(grams)
@@ -220,8 +222,7 @@ def earlier_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
             order = order[np.argsort(bucket[order], kind="stable")]
             new = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])
             one, of = order[new], np.cumsum(new) - 1
-            keys = np.concatenate([h[4] for h in held]).astype(np.int64)
-            block = int(np.bitwise_xor.reduce(keys) ^ np.int64(grams[one[0]] >> np.uint64(1)))
+            keys = np.concatenate([h[4] for h in held])
             later = (ids[order] != ids[one[of]]) | (at[order] != at[one[of]])
             rows = []
             cuts = np.searchsorted(bucket[one], np.arange(buckets + 1))
@@ -281,14 +282,14 @@ def earlier_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
         joined = merge_ranges(start[order], end[order])
         text, local = joined[:, 0] // gap, (joined % gap).astype(np.uint32)
         cuts = np.flatnonzero(np.diff(text, prepend=-1))
-        keys = np.frombuffer(directory["keys"], np.int64)
-        return pd.DataFrame({"row_key": keys[text[cuts]], "ranges": [local[a:b].tobytes() for a, b in
+        keys = np.frombuffer(directory["keys"], "V16")
+        return pd.DataFrame({"row_key": [k.tobytes() for k in keys[text[cuts]]], "ranges": [local[a:b].tobytes() for a, b in
                                                                     zip(cuts, [*cuts[1:], len(text)])]})
 
     fields = "block long, bucket int, a binary, b binary, places binary, keys binary"
     sent = stored(docs.mapInArrow(send, fields), "suffix-runs")
     answers = sent.where("bucket >= 0").groupBy("bucket").applyInPandas(merge, fields)
-    found = answers.unionByName(sent.where("bucket < 0")).groupBy("block").applyInPandas(ranges, "row_key long, ranges binary")
+    found = answers.unionByName(sent.where("bucket < 0")).groupBy("block").applyInPandas(ranges, "row_key binary, ranges binary")
     return stored(found.dropDuplicates(["row_key"]), "earlier-ranges")
 
 
@@ -298,12 +299,15 @@ def without_earlier_strings(docs: DataFrame, length: int = 100, id_col: str = "d
 
     Earlier is a smaller whole-number id, or an earlier start in the same
     text; null ids come first.  Returns doc_id, n_bytes, n_removed, n_spans,
-    kept_sha256 and, if asked for, the kept bytes.  Null texts are empty.
-    Rows that repeat id and text are one document and are treated alike.
+    kept_sha256 and, if asked for, the kept bytes, one row per input row.
+    Null texts are empty.  Rows that repeat id and text are one document and
+    are treated alike.  Of different texts under one id, or without an id,
+    the place in the text decides; a string at the same place in both stays
+    in both.  An empty table gives no rows.
     """
     docs = keyed(docs, id_col, text_col)
     found = earlier_ranges(docs, length)
-    joined = docs.join(broadcast_checked(found, F.octet_length("ranges") + 16), "row_key", "left")
+    joined = docs.join(broadcast_checked(found, F.octet_length("ranges") + 32), "row_key", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,18 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import range_hashes, text_chunks, window_hashes, window_starts, words
+from footfall.llm.arrays import block_ids, range_hashes, row_keys, text_chunks, window_hashes, window_starts, words
 from footfall.llm.count_min import estimate_repeated
 from footfall.llm.tables import broadcast_checked, stored
 
-BLOCK_WINDOWS = 2_000_000
+BLOCK_WINDOWS = 500_000
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """doc_id, text and a key that also tells apart rows which share an id."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"),
-                       F.xxhash64(F.col(id_col).cast("string"), text).alias("row_key"))
+    """doc_id, text and a 16-byte key that only rows with the same id and text share."""
+    text, name = F.coalesce(F.col(text_col), F.lit("")), F.col(id_col).cast("string")
+    halves = (F.lpad(F.hex(F.xxhash64(*parts)), 16, "0") for parts in ((name, text), (text, F.lit(1), name)))
+    return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.unhex(F.concat(*halves)).alias("row_key"))
 
 
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -46,7 +46,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int, second: bool) -> Itera
     """Window hashes (one or two families), their text in the block, their first word and the row keys, by blocks."""
     held, n, texts = [], 0, 0
     for batch in batches:
-        keys = batch.column(batch.schema.get_field_index("row_key")).to_numpy(zero_copy_only=False)
+        keys = row_keys(batch.column(batch.schema.get_field_index("row_key")))
         for row, end, data, offsets in text_chunks(batch, "text"):
             starts, ends, first = words(data, offsets)
             items = range_hashes(data, starts, ends)
@@ -74,12 +74,11 @@ def repeated_ranges(docs: DataFrame, size: int = 35) -> DataFrame:
     buckets = min(1 << 16, max(64, expected >> 19))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, more, text, at, keys in _blocks(batches, size, True):
+        for block, (hashes, more, text, at, keys) in zip(block_ids(), _blocks(batches, size, True)):
             asked = np.flatnonzero(shared.value(hashes))
             one, index, inverse, counts = np.unique(hashes[asked], return_index=True, return_inverse=True, return_counts=True)
             if not len(one):
                 continue
-            block = int(np.bitwise_xor.reduce(keys) ^ np.int64(one[0] >> np.uint64(1)))
             other = more[asked][index]
             cuts = np.searchsorted((one >> np.uint64(40)).astype(np.int64) * buckets >> 24, np.arange(buckets + 1))
             rows = [(block, int(k), one[a:b].tobytes(), other[a:b].tobytes(), None, None)
@@ -88,7 +87,7 @@ def repeated_ranges(docs: DataFrame, size: int = 35) -> DataFrame:
             where = (np.searchsorted(found, text[asked]) << 32) + at[asked]  # mostly steps of one
             where = np.diff(where, prepend=0).astype(np.int64)
             rows.append((block, -1, np.packbits(counts > 1).tobytes(), inverse.astype(np.uint32).tobytes(),
-                         pa.compress(where, "zstd", asbytes=True), keys[found].astype(np.int64).tobytes()))
+                         pa.compress(where, "zstd", asbytes=True), keys[found].tobytes()))
             for k in range(0, len(rows), 256):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                     zip(*rows[k: k + 256]), (pa.int64(), pa.int32(), *[pa.binary()] * 4))],
@@ -116,19 +115,19 @@ def repeated_ranges(docs: DataFrame, size: int = 35) -> DataFrame:
         asked = np.frombuffer(directory["b"], np.uint32)
         places = np.cumsum(np.frombuffer(pa.decompress(directory["places"], 8 * len(asked), "zstd", asbytes=True), np.int64))
         text, at = np.divmod(places[hit[asked]], np.int64(1) << 32)
-        keys = np.frombuffer(directory["keys"], np.int64)
+        keys = np.frombuffer(directory["keys"], "V16")
         gap = np.int64(1) << 33  # texts lie this far apart, so one union serves the whole block
         joined = merge_ranges(text * gap + at, text * gap + at + size)
         text, local = joined[:, 0] // gap, (joined % gap).astype(np.uint32)
         cuts = np.flatnonzero(np.diff(text, prepend=-1))
-        return pd.DataFrame({"row_key": keys[text[cuts]], "ranges": [local[a:b].tobytes() for a, b in
+        return pd.DataFrame({"row_key": [k.tobytes() for k in keys[text[cuts]]], "ranges": [local[a:b].tobytes() for a, b in
                                                                     zip(cuts, [*cuts[1:], len(text)])]})
 
     fields = "block long, bucket int, a binary, b binary, places binary, keys binary"
     sent = stored(docs.mapInArrow(send, fields), "word-windows")
     answers = sent.where("bucket >= 0").groupBy("bucket").applyInPandas(answer, fields)
     both = answers.unionByName(sent.where("bucket < 0"))
-    found = both.groupBy("block").applyInPandas(ranges, "row_key long, ranges binary")
+    found = both.groupBy("block").applyInPandas(ranges, "row_key binary, ranges binary")
     return stored(found.dropDuplicates(["row_key"]), "repeated-ranges")
 
 
@@ -138,12 +137,13 @@ def without_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", tex
 
     Words are runs of bytes other than ASCII white space; the words left are
     joined by one space.  Returns doc_id, n_words, n_removed, kept_sha256 and,
-    if asked for, the kept text.  Null texts have no words.  Rows repeated
-    with id and text repeat each other's windows.  Other columns are not read.
+    if asked for, the kept text, one row per input row.  Null texts have no
+    words.  Rows repeated with id and text repeat each other's windows.  An
+    empty table gives no rows.  Other columns are not read.
     """
     docs = keyed(docs, id_col, text_col)
     found = repeated_ranges(docs, size)
-    joined = docs.join(broadcast_checked(found, F.octet_length("ranges") + 16), "row_key", "left").drop("row_key")
+    joined = docs.join(broadcast_checked(found, F.octet_length("ranges") + 32), "row_key", "left").drop("row_key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -32,6 +32,15 @@ def docs(spark):
     return spark.createDataFrame([*rows, (None, "no id", None, None, None)], SCHEMA).repartition(3)
 
 
+@pytest.fixture(scope="module")
+def twice(docs, tmp_path_factory):
+    """The same rows in two equal files, which different tasks read."""
+    folder = str(tmp_path_factory.mktemp("twice"))
+    for _ in range(2):
+        docs.coalesce(1).sortWithinPartitions("doc_id").write.mode("append").parquet(folder)
+    return docs.sparkSession.read.schema(docs.schema).parquet(folder).repartition(2, F.input_file_name())
+
+
 @pytest.fixture(scope="module")
 def empty(spark):
     return spark.createDataFrame([], SCHEMA)
@@ -64,10 +73,16 @@ def test_shards_are_gapless_and_reproducible(spark, empty):
     assert sharding.shuffled_shards(empty, ["doc_id"]).count() == 0
 
 
-def test_repeated_windows_go(docs, empty):
+@pytest.mark.parametrize("table", ["docs", "twice"])
+def test_repeated_windows_go(table, empty, request):
+    docs = request.getfixturevalue(table)
     rows = docs.collect()
     count = Counter(tuple(w[k:k + 35]) for r in rows for w in [_words(r["text"])] for k in range(len(w) - 34))
-    found = {r["doc_id"]: r for r in window_dedup.without_repeats(docs, keep_text=True).collect()}
+    results = window_dedup.without_repeats(docs, keep_text=True).collect()
+    assert len(results) == len(rows)
+    found = {}
+    for r in results:
+        assert found.setdefault(r["doc_id"], r) == r
     for r in rows:
         w = _words(r["text"])
         gone = {k + j for k in range(len(w) - 34) if count[tuple(w[k:k + 35])] > 1 for j in range(35)}
@@ -78,10 +93,14 @@ def test_repeated_windows_go(docs, empty):
     assert window_dedup.without_repeats(empty).count() == 0
 
 
-def test_strings_that_occurred_earlier_go(docs, empty):
-    found = {r["doc_id"]: bytes(r["kept"]) for r in suffix_dedup.without_earlier_strings(docs, keep_bytes=True).collect()}
+@pytest.mark.parametrize("table", ["docs", "twice"])
+def test_strings_that_occurred_earlier_go(table, empty, request):
+    docs = request.getfixturevalue(table)
+    results = suffix_dedup.without_earlier_strings(docs, keep_bytes=True).collect()
+    found = {r["doc_id"]: bytes(r["kept"]) for r in results}
+    assert len(results) == docs.count() and all(bytes(r["kept"]) == found[r["doc_id"]] for r in results)
     seen = set()
-    for r in sorted(docs.collect(), key=lambda r: -1 if r["doc_id"] is None else r["doc_id"]):
+    for r in sorted(docs.distinct().collect(), key=lambda r: -1 if r["doc_id"] is None else r["doc_id"]):
         text = (r["text"] or "").encode()
         gone = set()
         for k in range(len(text) - 99):
@@ -191,6 +210,49 @@ def test_personal_data_spelled_out_in_words():
     assert personal_data.add_model_spans(["plain words at one place"], [[]], model) == [[]]
 
 
+def test_model_finds_rewritten_data_it_has_not_seen():
+    # addresses and numbers are made up for the test
+    rng = np.random.default_rng(1)
+
+    def sentence(kind):
+        a, b, c, d = (int(x) for x in rng.integers(1, 250, 4))
+        data = {"email": f"user{a}.{'abcdefgh'[b % 8]}@mail{c}.example.org", "ip": f"{a}.{b}.{c}.{d}",
+                "phone": f"+1 555 {100 + a} {1000 + b}"}[kind]
+        start = " ".join(rng.choice(["some", "plain", "words", "stand", "here"], int(rng.integers(2, 7)))) + " "
+        return start, data
+
+    rows = []
+    for i in range(600):
+        kind = ("email", "ip", "phone")[i % 3]
+        start, data = sentence(kind)
+        rows += [{"text": f"{start}{data} and more", "spans": f"{kind}:{len(start)}:{len(start) + len(data)}"},
+                 {"text": " ".join(rng.choice(["plain", "at", "one", "place", "or", "dot", "two"], 20)), "spans": ""}]
+    model = personal_data.learn_spans(SimpleNamespace(collect=lambda: rows))
+    texts, want = [], []
+    for i in range(300):
+        kind = ("email", "ip", "phone")[i % 3]
+        start, data = sentence(kind)
+        data = personal_data.rewritten(kind, data, rng)
+        start = "plain words before it " * (i % 30) + start  # so that some spans lie where two windows meet
+        texts.append(f"{start}{data} and more")
+        want.append((kind, len(start), len(start) + len(data)))
+    certain = [personal_data.pattern_spans(t) for t in texts]
+    found = personal_data.add_model_spans(texts, certain, model)
+    assert np.mean([w in f for w, f in zip(want, found)]) >= 0.9
+
+
+def test_best_tags_equal_decoding_every_character():
+    rng = np.random.default_rng(6)
+    model = personal_data.CharacterTagger()
+    model._start()
+    model.p["e"] *= 12
+    model.p["c"][0] = 3
+    texts = [rng.integers(32, 127, n).astype(np.uint8) for n in (700, 0, 1, 90, 257)]
+    some = model.tag(texts)
+    model._doubtful = lambda score, base: [(a, b) for a, b in zip(base[:-1].tolist(), base[1:].tolist()) if b > a]
+    assert 0.01 < (some > 0).mean() < 0.5 and np.array_equal(some, model.tag(texts))
+
+
 def test_sampled_segmentations_differ_and_decode(docs, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     lattice = segment_sampling.PieceLattice(file)
