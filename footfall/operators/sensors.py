@@ -55,6 +55,12 @@ def mark_late(readings: DataFrame, delay_seconds: int = 1, latest: int | None =
         "late", F.coalesce(F.col("time_stamp") < F.col("watermark"), F.lit(False))).drop("_blk", "_max_before")
 
 
+def greatest_lateness(readings: DataFrame) -> int:
+    """How many seconds a reading is at most behind the newest one that arrived before it."""
+    behind = mark_late(readings, 0).agg(F.max(F.col("watermark") - F.col("time_stamp"))).first()[0]
+    return max(0, behind or 0)
+
+
 def window_sums(marked: DataFrame, size: int = 10, slide: int = 5) -> DataFrame:
     """Sum of temperatures per sensor over ``[e - size, e)`` windows sliding every ``slide``.
 

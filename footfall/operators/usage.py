@@ -22,13 +22,22 @@ def parse_product_users(feed: DataFrame) -> DataFrame:
         trim_controls(F.get("_f", 0)).alias("product_id"), trim_controls(F.get("_f", 1)).alias("user_name"))
 
 
-def sliding_uv(users: DataFrame, size: int = 10, slide: int = 5, time_col: str = "arrived_at") -> DataFrame:
-    """Distinct users per product over ``[e - size, e)`` windows, ``e`` a multiple of ``slide``."""
+def window_users(users: DataFrame, size: int = 10, slide: int = 5, time_col: str = "arrived_at") -> DataFrame:
+    """The users of each product in each window ``[e - size, e)``, ``e`` a multiple of ``slide``; one row a record."""
     micros = F.unix_micros(F.col(time_col))
     first_end = (F.floor(micros / (slide * 1_000_000)) * slide + slide).cast("bigint")
     ends = F.sequence(first_end, first_end + (size - slide), F.lit(slide).cast("bigint"))
-    rows = users.select("product_id", "user_name", F.explode(ends).alias("window_end"))
-    return rows.groupBy("product_id", "window_end").agg(F.count_distinct("user_name").alias("uv"))
+    return users.select("product_id", "user_name", F.explode(ends).alias("window_end"))
+
+
+def count_users(users: DataFrame) -> DataFrame:
+    """Distinct users per product and window."""
+    return users.groupBy("product_id", "window_end").agg(F.count_distinct("user_name").alias("uv"))
+
+
+def sliding_uv(users: DataFrame, size: int = 10, slide: int = 5, time_col: str = "arrived_at") -> DataFrame:
+    """Distinct users per product over ``[e - size, e)`` windows, ``e`` a multiple of ``slide``."""
+    return count_users(window_users(users, size, slide, time_col))
 
 
 def running_count(feed: DataFrame, block_seconds: int = 10) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import routing, sensors, text, usage
@@ -10,7 +12,9 @@ from footfall.sources.replay import replay
 from footfall.sources.tables import read_table, stream_table
 from footfall.sources.text import text_lines
 from footfall.streaming.runner import batch_writer, latest_per_key, run_bounded
-from footfall.streaming.sensors import finished_window_sums, window_sum_writer
+from footfall.streaming.sensors import (finished_rise_alerts, finished_window_sums, rise_alert_writer,
+                                        window_sum_writer)
+from footfall.streaming.usage import finished_usage_windows, usage_window_writer
 
 
 # Sensors ---------------------------------------------------------------------------------
@@ -33,6 +37,18 @@ def late_data_watermark(spark: SparkSession, data_dir: str, delay_seconds: int =
     return marked.select("seq", "sensor_id", "time_stamp", "watermark", "late")
 
 
+def _fed(spark: SparkSession, data_dir: str, name: str, order: str, base: str,
+         sink: Callable[[DataFrame, int], None], slices: int) -> None:
+    """Let table ``name`` arrive in ``slices`` pieces in its ``order`` and stream them to ``sink``."""
+    feed = read_table(spark, data_dir, name)
+
+    def run() -> None:
+        stream = spark.readStream.schema(feed.schema).parquet(f"{base}/landing")
+        run_bounded(stream, f"{base}/checkpoint", sink=sink)
+
+    replay(feed, order, f"{base}/landing", run, slices)
+
+
 def sensor_window_sum_stream(spark: SparkSession, data_dir: str, delay_seconds: int = 1,
                              slices: int = 3) -> DataFrame:
     """Temperature sums per sensor over 10 s windows sliding every 5 s, kept by a stream.
@@ -41,13 +57,7 @@ def sensor_window_sum_stream(spark: SparkSession, data_dir: str, delay_seconds:
     dropped, and the end of the feed closes the windows still open.
     """
     base = run_dir(spark, "sensor_window_sum_stream")
-    feed = read_table(spark, data_dir, "sensor_feed")
-
-    def run() -> None:
-        stream = spark.readStream.schema(feed.schema).parquet(f"{base}/landing")
-        run_bounded(stream, f"{base}/checkpoint", sink=window_sum_writer(base, delay_seconds))
-
-    replay(feed, "seq", f"{base}/landing", run, slices)
+    _fed(spark, data_dir, "sensor_feed", "seq", base, window_sum_writer(base, delay_seconds), slices)
     return finished_window_sums(spark, base)
 
 
@@ -57,9 +67,22 @@ def sensor_window_sum_job(spark: SparkSession, data_dir: str, delay_seconds: int
     return sums.where("NOT closed_by_end").select("sensor_id", "window_end", "total", "first_time")
 
 
-def sensor_rise_alert_job(spark: SparkSession, data_dir: str, delay_seconds: int = 3) -> DataFrame:
-    """Alerts 3 s after a temperature starts rising, unless a non-rise comes sooner."""
-    return sensors.rise_alerts(_readings(spark, data_dir), delay_seconds)
+def sensor_rise_alert_job(spark: SparkSession, data_dir: str, delay_seconds: int = 3, slices: int = 2) -> DataFrame:
+    """Alerts 3 s after a temperature starts rising, unless a non-rise comes sooner.
+
+    The feed is read as a stream that waits as long as its latest reading
+    needs, so every reading counts at its own time.
+    """
+    disorder = sensors.greatest_lateness(_readings(spark, data_dir))
+    return sensor_alerts_stream(spark, data_dir, delay_seconds, disorder, slices)
+
+
+def sensor_alerts_stream(spark: SparkSession, data_dir: str, delay_seconds: int = 3, disorder_seconds: int = 60,
+                         slices: int = 3) -> DataFrame:
+    """The same alerts on a live feed, where readings more than ``disorder_seconds`` late are set aside."""
+    base = run_dir(spark, "sensor_alerts_stream")
+    _fed(spark, data_dir, "sensor_feed", "seq", base, rise_alert_writer(base, delay_seconds, disorder_seconds), slices)
+    return finished_rise_alerts(spark, base, delay_seconds, disorder_seconds)
 
 
 def rising_value_alerts_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +116,11 @@ def parse_product_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.parse_product_users(read_table(spark, data_dir, "product_user_feed"))
 
 
-def product_uv_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users per product over 10 s windows sliding every 5 s of arrival time."""
-    return usage.sliding_uv(parse_product_users(spark, data_dir))
+def product_uv_window_job(spark: SparkSession, data_dir: str, slices: int = 2) -> DataFrame:
+    """Distinct users per product over 10 s windows sliding every 5 s of arrival time, each counted when it closes."""
+    base = run_dir(spark, "product_uv_window_job")
+    _fed(spark, data_dir, "product_user_feed", "timestamp", base, usage_window_writer(base), slices)
+    return finished_usage_windows(spark, base)
 
 
 def product_running_count_job(spark: SparkSession, data_dir: str) -> DataFrame:

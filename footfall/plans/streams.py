@@ -13,25 +13,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import feeds, sensors, serving
+from footfall.operators import feeds, serving
 from footfall.plans.common import geo_inputs, visits
 from footfall.plans.dashboard import all_feeds
 from footfall.session import materialize, run_dir, table_path, write_table
 from footfall.sources.replay import replay
-from footfall.sources.tables import stream_table
+from footfall.sources.tables import read_table, stream_table
 from footfall.sources.topic import read_topic_dump, stream_topic_files
 from footfall.streaming.dashboard import ALL_OUTPUTS, DashboardStream
-from footfall.streaming.runner import run_bounded, run_with_retries
-from footfall.streaming.sensors import stream_rise_alerts
+from footfall.streaming.runner import run_with_retries
 from footfall.streaming.sinks import KeyValueMapping, send
 from footfall.streaming.store import ServingStore
 
+# Records of the topic that one micro-batch takes when a stored topic is read.
+ROWS_PER_BATCH = 200_000_000
 
-def _dashboard(spark: SparkSession, data_dir: str, job: str, outputs=ALL_OUTPUTS) -> DashboardStream:
+
+def _dashboard(spark: SparkSession, data_dir: str, job: str, outputs=ALL_OUTPUTS, rows_per_batch: int = ROWS_PER_BATCH) -> DashboardStream:
+    """The dashboard over the whole topic, in order of arrival.
+
+    Part files hold records in any order.  Within a micro-batch that makes no
+    difference, so a topic that fits into one is read as it is stored; a larger
+    one is cut by time of arrival first.
+    """
+    slices = -(-read_table(spark, data_dir, "action_log").count() // rows_per_batch)  # counted from the file footers
+    if slices > 1:
+        return _replayed_dashboard(spark, data_dir, job, slices, outputs=outputs)
     base = run_dir(spark, job)
     index, codes = geo_inputs(spark, data_dir)
     ds = DashboardStream(base, index, codes, outputs=frozenset(outputs))
-    run_with_retries(lambda: ds.start(stream_table(spark, data_dir, "action_log"), f"{base}/checkpoint",
+    run_with_retries(lambda: ds.start(stream_table(spark, data_dir, "action_log", None), f"{base}/checkpoint",
                                       available_now=True), attempts=3, pause_seconds=1)
     return ds
 
@@ -55,9 +66,9 @@ def _replayed_dashboard(spark: SparkSession, data_dir: str, job: str, slices: in
     return ds
 
 
-def dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_stream(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """All five feeds kept by one checkpointed stream over the action-log topic."""
-    return _dashboard(spark, data_dir, "dashboard_stream").serving(spark)
+    return _dashboard(spark, data_dir, "dashboard_stream", rows_per_batch=rows_per_batch).serving(spark)
 
 
 def dashboard_resume(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
@@ -84,61 +95,51 @@ def dashboard_daily_correction(spark: SparkSession, data_dir: str, delay_seconds
     return write_table(spark, missing.select("feed", *feeds.SERVING_COLUMNS), "dashboard_daily_correction", "serving")
 
 
-def province_visitors_5s_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_visitors_5s_stream(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Closed 5-second windows of visitors per product and province, appended once each."""
-    ds = _dashboard(spark, data_dir, "province_visitors_5s_stream", outputs={"province_visitors"})
+    ds = _dashboard(spark, data_dir, "province_visitors_5s_stream", {"province_visitors"}, rows_per_batch)
     return ds.panes(spark)
 
 
-def product_uv_today_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_uv_today_stream(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Distinct visitors per product and local day, kept up to date by the stream."""
-    ds = _dashboard(spark, data_dir, "product_uv_today_stream", outputs={"uv_today"})
-    rows = ds.serving(spark)
-    return _daily(rows, "uv_today").groupBy("product_id", "day_start").agg(F.count(F.lit(1)).alias("uv"))
+    ds = _dashboard(spark, data_dir, "product_uv_today_stream", {"uv_today"}, rows_per_batch)
+    rows = _by_product(ds.serving(spark), "uv_today", feeds.UV_TODAY_SUFFIX)
+    return rows.groupBy("product_id", F.col("time").alias("day_start")).agg(F.count(F.lit(1)).alias("uv"))
 
 
-def product_pv_today_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_pv_today_stream(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Page views per product and local day, kept up to date by the stream."""
-    ds = _dashboard(spark, data_dir, "product_pv_today_stream", outputs={"pv_today"})
-    rows = _daily(ds.serving(spark), "pv_today")
-    return rows.select("product_id", "day_start", F.col("value").cast("bigint").alias("pv"))
+    ds = _dashboard(spark, data_dir, "product_pv_today_stream", {"pv_today"}, rows_per_batch)
+    rows = _by_product(ds.serving(spark), "pv_today", feeds.PV_TODAY_SUFFIX)
+    return rows.select("product_id", F.col("time").alias("day_start"), F.col("value").cast("bigint").alias("pv"))
 
 
-def product_uv_1h_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_uv_1h_stream(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Trailing-hour distinct visitors every 5 seconds, from stored closed panes."""
-    ds = _dashboard(spark, data_dir, "product_uv_1h_stream", outputs={"uv_1h"})
-    rows = ds.serving(spark).where(F.col("feed") == "uv_1h")
-    parts = F.split(F.col("key"), ":")
-    return rows.select(F.element_at(parts, 1).alias("product_id"),
-                       F.element_at(parts, -1).cast("bigint").alias("window_end"),
-                       F.col("value").cast("bigint").alias("uv"))
+    ds = _dashboard(spark, data_dir, "product_uv_1h_stream", {"uv_1h"}, rows_per_batch)
+    rows = _by_product(ds.serving(spark), "uv_1h", feeds.UV_1H_SUFFIX)
+    return rows.select("product_id", F.col("time").alias("window_end"), F.col("value").cast("bigint").alias("uv"))
 
 
-def _daily(rows: DataFrame, feed: str) -> DataFrame:
-    parts = F.split(F.col("key"), ":")
+def _by_product(rows: DataFrame, feed: str, suffix: str) -> DataFrame:
+    """Serving rows of a feed with the product and the time that their key names; products may hold any character."""
+    parts = rf"(?s)\A(.*):{suffix}:(-?[0-9]+)\z"
     return rows.where(F.col("feed") == feed).select(
-        F.element_at(parts, 1).alias("product_id"), F.element_at(parts, -1).cast("bigint").alias("day_start"),
-        "value")
-
-
-def sensor_alerts_stream(spark: SparkSession, data_dir: str, delay_seconds: int = 3) -> DataFrame:
-    """Rising-temperature alerts on the sensor stream with event-time timers."""
-    base = run_dir(spark, "sensor_alerts_stream")
-    readings, _ = sensors.parse_sensor_readings(stream_table(spark, data_dir, "sensor_feed"))
-    run_bounded(stream_rise_alerts(readings, delay_seconds), f"{base}/checkpoint", path=f"{base}/alerts")
-    return spark.read.schema("sensor_id int, rise_time bigint, alert_time bigint").parquet(f"{base}/alerts")
+        F.regexp_extract("key", parts, 1).alias("product_id"),
+        F.regexp_extract("key", parts, 2).cast("bigint").alias("time"), "value")
 
 
 def write_key_values(spark: SparkSession, data_dir: str,
                      client_factory: Callable[[], object] | None = None) -> DataFrame:
     """Commands that bring the dashboard's serving rows into a key-value store.
 
-    Set feeds map to ``SADD`` and value feeds to ``SET``, each with the row's
-    expiry.  The commands are stored as a table, and sent from there when
+    Daily page views are single values (``SET``), all other feeds sets
+    (``SADD``), each with the row's expiry.  The commands are stored as a table, and sent from there when
     ``client_factory`` opens a client of a store.
     """
     rows = all_feeds(materialize(visits(spark, data_dir)))
-    command = F.when(F.col("feed").isin("uv_1h", "pv_today"), F.lit("SET")).otherwise(F.lit("SADD"))
+    command = F.when(F.col("feed") == "pv_today", F.lit("SET")).otherwise(F.lit("SADD"))
     mapping = KeyValueMapping(command, F.col("key"), F.col("value"), F.col("ttl_seconds"))
     commands = write_table(spark, mapping.project(rows), "write_key_values", "commands")
     if client_factory is not None:

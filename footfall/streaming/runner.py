@@ -78,3 +78,21 @@ def run_with_retries(start_query: Callable[[], StreamingQuery], attempts: int =
             last_error = err
         time.sleep(pause_seconds)
     raise RuntimeError(f"stream failed {attempts} times") from last_error
+
+
+def remember(spark: SparkSession, base: str, batch_id: int, reached: int | None) -> None:
+    """Store how far a stream has come with a micro-batch, as its last step; a replayed batch overwrites it."""
+    spark.createDataFrame([(reached,)], "reached bigint").write.mode("overwrite").parquet(f"{base}/reached/batch_id={batch_id}")
+
+
+def remembered(spark: SparkSession, base: str, batch_id: int) -> int | None:
+    """How far the stream had come with ``batch_id``; null before the first batch."""
+    if batch_id < 0:
+        return None
+    return spark.read.schema("reached bigint").parquet(f"{base}/reached/batch_id={batch_id}").first()[0]
+
+
+def last_remembered(spark: SparkSession, base: str) -> tuple[int, int | None]:
+    """The last micro-batch and how far the stream had come with it."""
+    steps = spark.read.schema("reached bigint, batch_id int").parquet(f"{base}/reached")
+    return tuple(steps.orderBy(F.desc("batch_id")).select("batch_id", "reached").first())

@@ -1,67 +1,75 @@
-"""Sensor jobs on a live stream: rise alerts with event-time timers and sliding sums."""
+"""Sensor jobs on a live stream: rise alerts that wait for late readings, and sliding sums."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from footfall.operators.sensors import mark_late, merge_window_sums, parse_sensor_readings, window_sums
+from footfall.operators.sensors import mark_late, merge_window_sums, parse_sensor_readings, rise_alerts, window_sums
+from footfall.session import materialize
+from footfall.streaming.runner import last_remembered, remember, remembered
 
 ALERT_SCHEMA = "sensor_id int, rise_time bigint, alert_time bigint"
+READING_SCHEMA = "sensor_id int, seq bigint, time_stamp bigint, temperature double"
 WINDOW_SCHEMA = ("sensor_id int, window_end bigint, total double, first_time bigint, first_seq bigint, "
                  "readings bigint, closed boolean")
-STATE_SCHEMA = "prev double, prev_rise boolean, pending bigint"
 
 
-def stream_rise_alerts(readings: DataFrame, delay_seconds: int = 3, watermark: str = "1 second") -> DataFrame:
-    """Per sensor, arm a timer at the first rise of a run; a non-rise before it fires cancels it.
+def rise_alert_writer(base: str, delay_seconds: int = 3, disorder_seconds: int = 60) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that raises each alert once no reading can change it any more.
 
-    ``readings`` is a streaming DataFrame of parsed readings.  Event time is
-    ``time_stamp`` (epoch seconds) with ``watermark`` of disorder; the timer
-    fires when the watermark passes the rise time plus ``delay_seconds``.
-    State per sensor is three values, so it stays small whatever the rate.
+    Micro-batches hold feed lines.  Readings may arrive ``disorder_seconds``
+    behind the newest one; the watermark trails it by as much.  Readings wait
+    in ``base/waiting/batch_id=N`` until the watermark has passed them and the
+    alert that they may start, so it makes no difference in which order and in
+    which batch they came.  Alerts up to the watermark go to
+    ``base/alerts/batch_id=N``, readings that came behind it to
+    ``base/late/batch_id=N``.  A replayed batch overwrites its own folders.
     """
-    def step(key, batches, state):
-        # Self-contained so it pickles by value: workers need not import this package.
-        import pandas as pd
-
-        sensor = int(key[0])
-        prev, prev_rise, pending = (None, False, None)
-        if state.exists:
-            prev, prev_rise, pending = state.get
-            prev = None if prev is None or pd.isna(prev) else float(prev)
-            pending = None if pending is None or pd.isna(pending) else int(pending)
-            prev_rise = bool(prev_rise)
-        alerts = []
-        if state.hasTimedOut:
-            if pending is not None:
-                alerts.append((sensor, pending, pending + delay_seconds))
-            state.update((prev, prev_rise, None))
-            yield pd.DataFrame(alerts, columns=["sensor_id", "rise_time", "alert_time"])
-            return
-        rows = pd.concat(list(batches)).sort_values(["time_stamp", "seq"])
-        for t, v in zip(rows["time_stamp"].tolist(), rows["temperature"].tolist()):
-            t = int(t)
-            if pending is not None and t >= pending + delay_seconds:
-                alerts.append((sensor, pending, pending + delay_seconds))
-                pending = None
-            rise = prev is not None and v == v and prev == prev and v > prev
-            if pending is not None and not rise:
-                pending = None
-            if rise and not prev_rise and pending is None:
-                pending = t
-            prev, prev_rise = float(v), rise
-        state.update((prev, prev_rise, pending))
-        if pending is not None:
-            state.setTimeoutTimestamp((pending + delay_seconds) * 1000)
-        yield pd.DataFrame(alerts, columns=["sensor_id", "rise_time", "alert_time"])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = remembered(spark, base, batch_id - 1)
+        settled = None if before is None else before - disorder_seconds
+        new = materialize(parse_sensor_readings(batch)[0].select("sensor_id", "seq", "time_stamp", "temperature"))
+        late = F.lit(False) if settled is None else F.col("time_stamp") < settled
+        new.where(late).write.mode("overwrite").parquet(f"{base}/late/batch_id={batch_id}")
+        readings = new.where(~late)
+        if batch_id:
+            readings = readings.unionByName(_waiting(spark, base, batch_id - 1))
+        latest = max([t for t in (before, new.agg(F.max("time_stamp")).first()[0]) if t is not None], default=None)
+        alerts, rest = rise_alerts(readings, delay_seconds), readings
+        if latest is None:
+            alerts = alerts.limit(0)
+        else:
+            final = latest - disorder_seconds
+            alerts = alerts.where(F.col("alert_time") <= final)
+            # the two readings before those that wait tell whether the first of these starts a rise
+            waits = F.col("time_stamp") > final - delay_seconds
+            last = Window.partitionBy("sensor_id").orderBy(F.desc("time_stamp"), F.desc("seq"))
+            known = readings.where(~waits).withColumn("_n", F.row_number().over(last)).where("_n <= 2").drop("_n")
+            rest = readings.where(waits).unionByName(known)
+        if settled is not None:
+            alerts = alerts.where(F.col("alert_time") > settled)
+        alerts.write.mode("overwrite").parquet(f"{base}/alerts/batch_id={batch_id}")
+        rest.write.mode("overwrite").parquet(f"{base}/waiting/batch_id={batch_id}")
+        remember(spark, base, batch_id, latest)
+    return write
 
-    timed = readings.withColumn("event_time", F.timestamp_seconds("time_stamp")).withWatermark("event_time", watermark)
-    return timed.groupBy("sensor_id").applyInPandasWithState(
-        step, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+def _waiting(spark: SparkSession, base: str, batch_id: int) -> DataFrame:
+    return spark.read.schema(READING_SCHEMA).parquet(f"{base}/waiting/batch_id={batch_id}")
+
+
+def finished_rise_alerts(spark: SparkSession, base: str, delay_seconds: int = 3, disorder_seconds: int = 60) -> DataFrame:
+    """All alerts of a finite feed: those raised on the way, and those that waited for readings when it ended."""
+    raised = spark.read.schema(ALERT_SCHEMA + ", batch_id int").parquet(f"{base}/alerts")
+    last, latest = last_remembered(spark, base)
+    ending = rise_alerts(_waiting(spark, base, last), delay_seconds)
+    if latest is not None:
+        ending = ending.where(F.col("alert_time") > latest - disorder_seconds)
+    return raised.drop("batch_id").unionByName(ending)
 
 
 def stream_window_sums(readings: DataFrame, size: str = "10 seconds", slide: str = "5 seconds",
@@ -90,9 +98,8 @@ def window_sum_writer(base: str, delay_seconds: int = 1) -> Callable[[DataFrame,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest, earlier = None, None
+        latest, earlier = remembered(spark, base, batch_id - 1), None
         if batch_id:
-            latest = spark.read.schema("latest bigint").parquet(f"{base}/latest/batch_id={batch_id - 1}").first()[0]
             earlier = spark.read.schema(WINDOW_SCHEMA).parquet(f"{base}/windows/batch_id={batch_id - 1}")
         readings, _ = parse_sensor_readings(batch)
         marked = mark_late(readings, delay_seconds, latest)
@@ -103,14 +110,13 @@ def window_sum_writer(base: str, delay_seconds: int = 1) -> Callable[[DataFrame,
             sums = merge_window_sums(sums.unionByName(earlier.where("NOT closed").drop("closed")))
         closed = F.coalesce(F.col("window_end") <= F.lit(latest).cast("bigint") - delay_seconds, F.lit(False))
         sums.withColumn("closed", closed).write.mode("overwrite").parquet(f"{base}/windows/batch_id={batch_id}")
-        spark.createDataFrame([(latest,)], "latest bigint").write.mode("overwrite").parquet(
-            f"{base}/latest/batch_id={batch_id}")
+        remember(spark, base, batch_id, latest)
     return write
 
 
 def finished_window_sums(spark: SparkSession, base: str) -> DataFrame:
     """All windows of a finite feed: the closed ones, and those that only its end closes."""
     windows = spark.read.schema(WINDOW_SCHEMA + ", batch_id int").parquet(f"{base}/windows")
-    last = windows.select(F.max("batch_id")).scalar()
+    last, _ = last_remembered(spark, base)
     return windows.where(F.col("closed") | (F.col("batch_id") == last)).select(
         "sensor_id", "window_end", "total", "first_time", "readings", (~F.col("closed")).alias("closed_by_end"))

@@ -28,6 +28,32 @@ def test_streams_read_folders_like_single_files(spark, folders, job):
     assert one and one == many
 
 
+@pytest.mark.parametrize("job", [streams.dashboard_stream, streams.province_visitors_5s_stream, streams.product_uv_today_stream,
+                                 streams.product_pv_today_stream, streams.product_uv_1h_stream])
+def test_dashboard_reads_files_out_of_order_by_arrival(spark, folders, tmp_path, job):
+    for name in ("ip_ranges", "provinces"):
+        shutil.copytree(f"{folders}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/action_log.parquet")
+    newest_first = log.repartitionByRange(3, F.desc("timestamp")).sortWithinPartitions(F.desc("timestamp"))
+    newest_first.write.parquet(f"{tmp_path}/action_log.parquet")
+    want = rows_of(job(spark, data_dir("sf0.001")).collect())
+    assert want and rows_of(job(spark, str(tmp_path), rows_per_batch=600).collect()) == want
+
+
+def test_products_with_colons_keep_their_name(spark, tmp_path):
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/action_log.parquet")
+    text = F.col("value").cast("string")
+    fields = F.split(text, "~")
+    renamed = F.array_join(F.transform(fields, lambda f, i: F.when(i == 7, F.concat(f, F.lit(":x:1"))).otherwise(f)), "~")
+    for name in ("ip_ranges", "provinces"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    log.withColumn("value", renamed.cast("binary")).write.parquet(f"{tmp_path}/action_log.parquet")
+    want = {r["product_id"] for r in metrics.product_uv_today(spark, str(tmp_path)).collect()}
+    assert any(":" in p for p in want)
+    for job in (streams.product_uv_today_stream, streams.product_pv_today_stream):
+        assert {r["product_id"] for r in job(spark, str(tmp_path)).collect()} <= want
+
+
 def test_dashboard_stream_lives_through_a_log_without_valid_visits(spark, folders, tmp_path):
     # made up for the test: addresses that no range holds
     for name in ("ip_ranges", "provinces"):

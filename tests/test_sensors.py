@@ -1,6 +1,7 @@
 """Sensor parsing, late data, sliding sums and alert traces."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,18 +88,38 @@ def test_literal_alerts_split_into_chunks_equal_one_replay(spark):
         assert got == want, chunk
 
 
-def test_stream_timers_equal_batch_alerts_on_ordered_input(spark):
+def _stream_alerts(spark, lines, sizes, disorder):
+    """Alerts and late readings of a feed of (time stamp, temperature) that arrives in batches of the given sizes."""
     from footfall.session import run_dir
-    from footfall.streaming.runner import run_bounded
-    from footfall.streaming.sensors import stream_rise_alerts
-
-    pairs = [(100, 20), (101, 21), (110, 25), (111, 23), (112, 24), (120, 30), (121, 29), (200, 1)]
-    batch = readings(spark, pairs)
-    want = sorted((r["rise_time"], r["alert_time"]) for r in sensors.rise_alerts(batch).collect()
-                  if r["alert_time"] < 199)
-    base = run_dir(spark, "test_sensor_timers")
-    batch.coalesce(1).write.parquet(f"{base}/in/part_0.parquet")
-    stream = spark.readStream.schema(batch.schema).option("recursiveFileLookup", "true").parquet(f"{base}/in")
-    run_bounded(stream_rise_alerts(stream), f"{base}/ck", path=f"{base}/out")
-    got = sorted((r["rise_time"], r["alert_time"]) for r in spark.read.parquet(f"{base}/out").collect())
-    assert got == want == [(101, 104), (112, 115)]
+    from footfall.streaming.sensors import finished_rise_alerts, rise_alert_writer
+
+    base, at = run_dir(spark, "test_sensor_alerts"), 0
+    write = rise_alert_writer(base, disorder_seconds=disorder)
+    for n, size in enumerate(sizes):
+        rows = [(at + k, f"{t % 2},{t},{v}") for k, (t, v) in enumerate(lines[at:at + size])]
+        batch = spark.createDataFrame(rows, "seq bigint, line string").withColumn("received_at", F.current_timestamp())
+        write(batch, n)
+        if n % 2:
+            write(batch, n)  # a batch that is repeated after a stop changes nothing
+        at += size
+    alerts = finished_rise_alerts(spark, base, disorder_seconds=disorder)
+    return sorted(map(tuple, alerts.collect())), spark.read.parquet(f"{base}/late").select("time_stamp").collect()
+
+
+def test_alerts_of_a_stream_do_not_depend_on_order_or_batches(spark):
+    rng = random.Random(4)
+    lines = [(t, rng.choice([18, 19, 20, 21, "NaN"])) for t in range(100, 260) for _ in range(rng.choice([0, 1, 1, 2]))]
+    mixed = [x for _, x in sorted(enumerate(lines), key=lambda p: p[0] + rng.uniform(0, 12))]
+    feed = spark.createDataFrame([(k, f"{t % 2},{t},{v}") for k, (t, v) in enumerate(mixed)], "seq bigint, line string")
+    parsed = sensors.parse_sensor_readings(feed.withColumn("received_at", F.current_timestamp()))[0]
+    want = sorted(map(tuple, sensors.rise_alerts(parsed).collect()))
+    disorder = sensors.greatest_lateness(parsed)
+    assert len(want) > 10 and 3 < disorder < 20
+    for sizes in ([len(mixed)], [1, 0, 40, 3, 60, len(mixed) - 104]):
+        assert _stream_alerts(spark, mixed, sizes, disorder) == (want, [])
+
+
+def test_readings_beyond_the_allowance_are_set_aside(spark):
+    lines = [(100, 20), (102, 21), (200, 5), (104, 1)]  # the last one would have stopped the alert of 105
+    assert _stream_alerts(spark, lines, [3, 1], 10) == ([(0, 102, 105)], [(104,)])
+    assert _stream_alerts(spark, lines, [3, 1], 100) == ([(0, 200, 203)], [])

@@ -2,11 +2,15 @@
 
 import datetime as dt
 
-from footfall.operators.usage import parse_product_users
+from tables import data_dir, rows_of
+
+from footfall.operators.usage import parse_product_users, sliding_uv
+from footfall.plans import feeds
 from footfall.session import run_dir
+from footfall.sources.tables import read_table
 from footfall.streaming.runner import run_bounded
 from footfall.streaming.sensors import stream_window_sums
-from footfall.streaming.usage import stream_sliding_uv
+from footfall.streaming.usage import finished_usage_windows, stream_sliding_uv, usage_window_writer
 
 READING = "seq bigint, received_at timestamp, sensor_id int, time_stamp bigint, temperature double"
 T0 = dt.datetime(2024, 1, 1)
@@ -40,3 +44,18 @@ def test_sliding_users_per_product(spark):
     got = {(r["product_id"], r["window_end"]): r["uv"] for r in spark.read.parquet(f"{base}/out").collect()}
     base_s = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
     assert got[("a", base_s + 5)] == 2 and got[("a", base_s + 10)] == 2 and got[("b", base_s + 10)] == 1
+
+
+def test_usage_windows_count_each_window_once_however_the_feed_is_cut(spark):
+    want = rows_of(sliding_uv(parse_product_users(read_table(spark, data_dir("sf0.001"), "product_user_feed"))).collect())
+    for slices in (1, 4):
+        assert rows_of(feeds.product_uv_window_job(spark, data_dir("sf0.001"), slices).collect()) == want
+    base = run_dir(spark, "test_usage_batches")
+    write = usage_window_writer(base)
+    for n, rows in enumerate([[(1, "a,u1")], [], [(4, "a,u2"), (7, "a,u1")], [(19, "b,u1")]]):
+        write(spark.createDataFrame([(0, 0, T0 + dt.timedelta(seconds=s), v) for s, v in rows],
+                                    "partition int, offset bigint, timestamp timestamp, value string"), n)
+    start = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    assert spark.read.parquet(f"{base}/windows/batch_id=2").collect() == [("a", start + 5, 2)]
+    got = {(r["product_id"], r["window_end"] - start, r["uv"]) for r in finished_usage_windows(spark, base).collect()}
+    assert got == {("a", 5, 2), ("a", 10, 2), ("a", 15, 1), ("b", 20, 1), ("b", 25, 1)}
