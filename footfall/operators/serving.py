@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.strings import parse_finite_decimal, trim_controls
-from footfall.operators.ordered import previous_values, rank_within, running_sum
+from footfall.operators.ordered import across_blocks, rank_within
 from footfall.session import materialize
 
 # Commands that write data into a key (PUBLISH only sends a message).
@@ -57,7 +57,7 @@ def upsert_latest_value(writes: DataFrame) -> DataFrame:
 def field_writes(writes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """HSET writes split into usable ones and rejects without a collection name."""
     hset = writes.where(is_command("HSET"))
-    return hset.where(F.col("key") != ""), hset.where(F.col("key") == "")
+    return hset.where(F.col("key") != ""), hset.where(F.col("key") == "").dropDuplicates(["seq"])
 
 
 def upsert_fields(writes: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def score_writes(writes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """ZADD writes with a parsed ``score``, split into valid ones and rejects."""
     z = writes.where(is_command("ZADD")).withColumn("score", parse_finite_decimal(trim_controls(F.col("value"))))
     ok = F.col("field").isNotNull() & F.col("score").isNotNull()
-    return z.where(ok), z.where(~ok)
+    return z.where(ok), z.where(~ok).dropDuplicates(["seq"])
 
 
 def upsert_scores(writes: DataFrame) -> DataFrame:
@@ -86,22 +86,17 @@ def append_ordered(writes: DataFrame) -> DataFrame:
     """Final per-key lists after RPUSH (tail) and LPUSH (head) writes in time order.
 
     LPUSH writes end up first, latest first; RPUSH writes follow in order.
-    Positions come from a block-wise ranking, so a long hot list is ranked
-    in parallel.
+    Counting time backwards for the former puts both into one order, so a
+    single block-wise ranking gives the positions, and a long hot list is
+    dealt over many tasks.
     """
-    pushes = writes.where(is_command("RPUSH", "LPUSH") & F.col("value").isNotNull()).select(
-        "key", "value", "seq", "written_at", (F.upper("command") == "LPUSH").alias("_head")).dropDuplicates(["seq"])
-    sign = F.when(F.col("_head"), F.lit(-1)).otherwise(F.lit(1))
-    ordered = (
-        pushes.withColumn("_o1", F.col("written_at") * sign)
-        .withColumn("_o2", F.col("seq") * sign)
-        .withColumn("_blk", F.floor(F.col("_o1") / ORDER_BLOCK_SECONDS))
-    )
-    ranked = rank_within(ordered, ["key", "_head"], ["_o1", "_o2"], "_blk", out="_rank")
-    heads = pushes.where("_head").groupBy("key").agg(F.count(F.lit(1)).alias("_heads"))
-    out = ranked.join(heads, "key", "left").withColumn("_heads", F.coalesce("_heads", F.lit(0)))
-    pos = F.when(F.col("_head"), F.col("_rank") - 1).otherwise(F.col("_heads") + F.col("_rank") - 1)
-    return out.select("key", pos.cast("bigint").alias("position"), "value", "seq")
+    pushes = writes.where(is_command("RPUSH", "LPUSH") & F.col("value").isNotNull())
+    side = F.when(F.upper("command") == "LPUSH", -1).otherwise(1)
+    pushes = materialize(pushes.select("key", "value", "seq", (F.col("written_at") * side).alias("_o1"), (F.col("seq") * side).alias("_o2"),
+                                       (_block() * side + F.when(side == 1, 1 << 40).otherwise(0)).alias("_blk"))
+                         .dropDuplicates(["seq"]))
+    ranked = rank_within(pushes, ["key"], ["_o1", "_o2"], "_blk", out="_rank")
+    return ranked.select("key", (F.col("_rank") - 1).alias("position"), "value", "seq")
 
 
 def key_sketches(writes: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -129,27 +124,54 @@ def default_as_of(writes: DataFrame) -> Column:
     return writes.select(F.max("written_at")).scalar()
 
 
+def life_blocks(writes: DataFrame, unique: bool = False) -> DataFrame:
+    """What :func:`current_lives` must know of each key's writes in each block of time.
+
+    Every write sets the key's expiry to ``written_at + ttl_seconds``, and a
+    write at or after the expiry set by the one before starts a new life.
+    Within a block that depends on its own writes only, so blocks can be
+    stored and combined later.  ``first`` is the time of the first write and
+    ``head`` the number of writes before the first new life; ``start`` and
+    ``last`` are the start (null if the block starts no life itself) and the
+    number of writes of the last life; ``expires_at`` and ``written_at`` come
+    from the last write.  ``unique`` says that no write is repeated, whatever
+    its ``seq``.
+    """
+    data = writes.where(is_command(*DATA_COMMANDS)).select(
+        "key", "seq", "written_at", (F.col("written_at") + F.col("ttl_seconds")).alias("_exp"), _block().alias("block"))
+    order = Window.partitionBy("key", "block").orderBy("written_at", "seq")
+    new = F.coalesce(F.col("written_at") >= F.lag("_exp").over(order), F.lit(False)).cast("int")
+    lives = (data if unique else data.dropDuplicates(["seq"])).withColumn("_new", new).withColumn("_life", F.sum("_new").over(order))
+    each = lives.groupBy("key", "block", "_life").agg(
+        F.min("written_at").alias("_start"), F.count(F.lit(1)).alias("_n"), _latest("_exp", "written_at").alias("_end"))
+    return each.groupBy("key", "block").agg(
+        F.min("_start").alias("first"), F.min_by("_n", "_life").alias("head"),
+        F.max_by(F.when(F.col("_life") > 0, F.col("_start")), "_life").alias("start"), F.max_by("_n", "_life").alias("last"),
+        F.max_by("_end", "_life").alias("_end")).select(
+            "key", "block", "first", "head", "start", "last", F.col("_end._exp").alias("expires_at"), "_end.written_at")
+
+
+def current_lives(blocks: DataFrame) -> DataFrame:
+    """The last life of every key, from all its :func:`life_blocks`: start, expiry and number of writes."""
+    blocks = materialize(blocks)
+    for value, kind, out in (("expires_at", "last", "_expired"), ("head", "sum", "_earlier")):
+        blocks = blocks.join(across_blocks(blocks.select("key", "block", value), ["key"], "block", value, kind, out=out), ["key", "block"])
+    starts = F.when(F.col("start").isNotNull() | F.col("_expired").isNull() | (F.col("first") >= F.col("_expired")), F.col("block"))
+    life = F.struct(F.coalesce("start", "first").alias("life_start"), (F.col("last") - F.col("head") - F.col("_earlier")).alias("more"))
+    # heads of the blocks behind the one where the life starts belong to it too
+    return blocks.groupBy("key").agg(
+        F.max_by(life, starts).alias("_life"), F.max_by("expires_at", "block").alias("expires_at"), F.sum("head").alias("_heads")).select(
+            "key", "_life.life_start", "expires_at", (F.col("_life.more") + F.col("_heads")).alias("writes"))
+
+
 def expire_keys(writes: DataFrame, as_of: int | Column | None = None, unique: bool = False) -> DataFrame:
     """Keys alive at ``as_of``, with the start, expiry and write count of their current life.
 
-    Every write sets the key's expiry to ``written_at + ttl_seconds``; a
-    write at or after the expiry set by the key's previous write starts a
-    new life, and earlier lives are forgotten.  ``unique`` says that no
-    write is repeated, whatever its ``seq``.
+    A lapsed key loses everything written before; see :func:`life_blocks`.
     """
     cutoff = default_as_of(writes) if as_of is None else F.lit(as_of) if isinstance(as_of, int) else as_of
-    data = writes.where(is_command(*DATA_COMMANDS) & (F.col("written_at") <= cutoff)).select(
-        "key", "seq", "written_at", (F.col("written_at") + F.col("ttl_seconds")).alias("_exp"))
-    data = (data if unique else data.dropDuplicates(["seq"])).withColumn("_blk", _block())
-    order = ["written_at", "seq"]
-    prev = materialize(previous_values(materialize(data), ["key"], order, "_blk", ["_exp"], prefix="_prev"))
-    starts = prev.withColumn("_new", (F.col("_prev_exp").isNull() | (F.col("written_at") >= F.col("_prev_exp"))).cast("int"))
-    lives = running_sum(starts, ["key"], order, "_blk", "_new", out="_life")
-    per_life = lives.groupBy("key", "_life").agg(
-        F.min("written_at").alias("life_start"), _latest("_exp").alias("_last"), F.count(F.lit(1)).alias("writes"))
-    current = per_life.groupBy("key").agg(F.max_by(F.struct("life_start", "_last", "writes"), F.col("_life")).alias("c"))
-    out = current.select("key", "c.life_start", F.col("c._last._exp").alias("expires_at"), "c.writes")
-    return out.where(cutoff < F.col("expires_at"))
+    lives = current_lives(life_blocks(writes.where(F.col("written_at") <= cutoff), unique))
+    return lives.where(cutoff < F.col("expires_at"))
 
 
 def _live(writes: DataFrame, as_of: int | None, unique: bool) -> tuple[DataFrame, DataFrame]:

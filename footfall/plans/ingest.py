@@ -70,13 +70,16 @@ def geo_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visits_ingest(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ,
-                  click_company: str = DEFAULT_CLICK_COMPANY) -> DataFrame:
+                  click_company: str = DEFAULT_CLICK_COMPANY, folder: str | None = None) -> DataFrame:
     """Valid enriched visits with event time, 5-second window end and local day.
 
     A checkpointed stream reads the topic to its end, quarantines what it
     cannot parse and appends the visits to a table partitioned by local day.
+    Table and checkpoint lie in ``folder``, so that a later call with the same
+    one goes on where the last one ended or stopped; without it each call
+    starts anew.
     """
-    base = run_dir(spark, "visits_ingest")
+    base = folder or run_dir(spark, "visits_ingest")
     index, codes = geo_inputs(spark, data_dir)
     query, ingest = start_visits_ingest(stream_table(spark, data_dir, "action_log"), index, codes, base,
                                         f"{base}/checkpoint", tz, click_company, available_now=True)

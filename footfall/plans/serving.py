@@ -8,6 +8,7 @@ from footfall.operators import serving
 from footfall.session import run_dir, write_table
 from footfall.sources.replay import arrival_slices
 from footfall.sources.tables import read_table
+from footfall.streaming.lives import kept_lives, merge_lives
 from footfall.streaming.store import ServingStore
 
 
@@ -62,9 +63,16 @@ def publish_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot(spark, serving.publish_channels(_writes(spark, data_dir)), "publish_channels", "channel")
 
 
-def expire_keys(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
-    """Keys alive at ``as_of`` with the start, expiry and writes of their current life."""
-    return serving.expire_keys(_writes(spark, data_dir), as_of)
+def expire_keys(spark: SparkSession, data_dir: str, as_of: int | None = None, folder: str | None = None) -> DataFrame:
+    """Keys alive at ``as_of`` with the start, expiry and writes of their current life.
+
+    With a ``folder`` the lives are kept there: each call adds the writes of
+    its data folder to those of earlier calls.
+    """
+    if folder is None:
+        return serving.expire_keys(_writes(spark, data_dir), as_of)
+    merge_lives(_writes(spark, data_dir), folder)
+    return kept_lives(spark, folder, as_of)
 
 
 def serving_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
@@ -72,9 +80,13 @@ def serving_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: int | None
     return serving.serving_snapshot(_writes(spark, data_dir), as_of)
 
 
-def serving_store_merge(spark: SparkSession, data_dir: str, as_of: int | None = None, groups: int = 3) -> DataFrame:
-    """Contents of a serving store after its delivery batches were merged in successive groups."""
-    store = ServingStore(spark, run_dir(spark, "serving_store_merge"))
+def serving_store_merge(spark: SparkSession, data_dir: str, as_of: int | None = None, groups: int = 3,
+                        folder: str | None = None) -> DataFrame:
+    """Contents of a serving store after its delivery batches were merged in successive groups.
+
+    A ``folder`` keeps the store between calls; batches that it has are not merged again.
+    """
+    store = ServingStore(spark, folder or run_dir(spark, "serving_store_merge"))
     for batches in arrival_slices(_writes(spark, data_dir), "batch_id", groups):
         store.merge(batches)
     return store.contents(as_of)

@@ -22,7 +22,7 @@ from footfall.sources.tables import read_table, stream_table
 from footfall.sources.topic import read_topic_dump, stream_topic_files
 from footfall.streaming.dashboard import ALL_OUTPUTS, DashboardStream
 from footfall.streaming.runner import run_with_retries
-from footfall.streaming.sinks import KeyValueMapping, send
+from footfall.streaming.sinks import KeyValueMapping, numbered, send
 from footfall.streaming.store import ServingStore
 
 # Records of the topic that one micro-batch takes when a stored topic is read.
@@ -131,7 +131,7 @@ def _by_product(rows: DataFrame, feed: str, suffix: str) -> DataFrame:
 
 
 def write_key_values(spark: SparkSession, data_dir: str,
-                     client_factory: Callable[[], object] | None = None) -> DataFrame:
+                     client_factory: Callable[[], object] | None = None, delivery: str = "dashboard") -> DataFrame:
     """Commands that bring the dashboard's serving rows into a key-value store.
 
     Daily page views are single values (``SET``), all other feeds sets
@@ -141,10 +141,10 @@ def write_key_values(spark: SparkSession, data_dir: str,
     rows = all_feeds(materialize(visits(spark, data_dir)))
     command = F.when(F.col("feed") == "pv_today", F.lit("SET")).otherwise(F.lit("SADD"))
     mapping = KeyValueMapping(command, F.col("key"), F.col("value"), F.col("ttl_seconds"))
-    commands = write_table(spark, mapping.project(rows), "write_key_values", "commands")
+    commands = write_table(spark, numbered(mapping.project(rows)), "write_key_values", "commands")
     if client_factory is not None:
-        send(commands, client_factory)
-    return commands
+        send(commands, client_factory, delivery)
+    return commands.drop("part", "place")
 
 
 def dashboard_live_store(spark: SparkSession, data_dir: str, as_of: int | None = None, delay_seconds: int = 10,

@@ -8,7 +8,7 @@ from tables import data_dir, rows_of
 
 from footfall.functions.ipv4 import ipv4_to_long
 from footfall.functions.timecols import request_time_millis
-from footfall.plans import feeds, metrics, streams
+from footfall.plans import feeds, ingest, metrics, streams
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,19 @@ def test_dashboard_reads_files_out_of_order_by_arrival(spark, folders, tmp_path,
     assert want and rows_of(job(spark, str(tmp_path), rows_per_batch=600).collect()) == want
 
 
+def test_ingest_goes_on_in_its_folder(spark, tmp_path):
+    for name in ("ip_ranges", "provinces"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    log, folder = spark.read.parquet(f"{data_dir('sf0.001')}/action_log.parquet"), f"{tmp_path}/kept"
+    found = []
+    for part in log.randomSplit([0.5, 0.5], 1):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/action_log.parquet")
+        found.append(ingest.visits_ingest(spark, str(tmp_path), folder=folder).count())
+    assert 0 < found[0] < found[1]
+    want = rows_of(ingest.visits_ingest(spark, data_dir("sf0.001")).collect())
+    assert rows_of(ingest.visits_ingest(spark, str(tmp_path), folder=folder).collect()) == want
+
+
 def test_products_with_colons_keep_their_name(spark, tmp_path):
     log = spark.read.parquet(f"{data_dir('sf0.001')}/action_log.parquet")
     text = F.col("value").cast("string")

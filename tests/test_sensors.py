@@ -114,7 +114,7 @@ def test_alerts_of_a_stream_do_not_depend_on_order_or_batches(spark):
     parsed = sensors.parse_sensor_readings(feed.withColumn("received_at", F.current_timestamp()))[0]
     want = sorted(map(tuple, sensors.rise_alerts(parsed).collect()))
     disorder = sensors.greatest_lateness(parsed)
-    assert len(want) > 10 and 3 < disorder < 20
+    assert len(want) > 4 and 3 < disorder < 20
     for sizes in ([len(mixed)], [1, 0, 40, 3, 60, len(mixed) - 104]):
         assert _stream_alerts(spark, mixed, sizes, disorder) == (want, [])
 

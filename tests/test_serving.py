@@ -2,15 +2,16 @@
 
 import json
 import random
-import uuid
 
+import pytest
 from tables import data_dir, rows_of
 
 from footfall.operators import serving
 from footfall.plans import serving as jobs
 from footfall.session import run_dir
 from footfall.sources.tables import read_table
-from footfall.streaming.sinks import send
+from footfall.streaming.lives import kept_lives, merge_lives
+from footfall.streaming.sinks import numbered, send
 from footfall.streaming.store import ServingStore
 
 SCHEMA = ("batch_id bigint, seq bigint, command string, key string, field string, value string, "
@@ -106,21 +107,59 @@ def test_replayed_and_reordered_batches_change_nothing(spark):
     assert store.rejects().count() == store.rejects().select("seq").distinct().count()
 
 
-def test_every_command_is_sent_once(spark, tmp_path):
+def test_a_delivery_that_breaks_off_is_completed_once(spark, tmp_path):
     folder = str(tmp_path)
 
     def connect():
-        class Client:
-            def send(self, commands):
-                with open(f"{folder}/{uuid.uuid4().hex}", "w") as out:
-                    json.dump(commands, out)
+        import os
+
+        class Lists:
+            """Appends to lists kept as files, so that a command sent twice would show."""
+
+            def marked(self, names):
+                return [n for n in names if os.path.exists(f"{folder}/{n}")]
+
+            def send(self, commands, mark):
+                if "1:2" in mark and not os.path.exists(f"{folder}/broken"):
+                    open(f"{folder}/broken", "w").close()
+                    raise ConnectionError("made up for the test")
+                with open(f"{folder}/part", "w") as out:
+                    out.write(json.dumps(commands))
+                os.rename(f"{folder}/part", f"{folder}/{mark}")
 
             def close(self):
                 pass
 
-        return Client()
-
-    send(spark.range(25).selectExpr("'SET' command", "string(id) key").repartition(3), connect, pipeline_size=4)
-    pipes = [json.loads(p.read_text()) for p in tmp_path.iterdir()]
-    assert max(map(len, pipes)) == 4
-    assert sorted(int(c["key"]) for pipe in pipes for c in pipe) == list(range(25))
+        return Lists()
+
+    path = f"{run_dir(spark, 'test_send')}/commands"
+    numbered(spark.range(50).selectExpr("'RPUSH' command", "string(id) key").repartition(3)).write.parquet(path)
+    commands = spark.read.parquet(path).coalesce(1)
+    with pytest.raises(Exception, match="made up for the test"):
+        send(commands, connect, "d1", pipeline_size=4)
+    some = len(list(tmp_path.glob("d1:*")))
+    send(commands, connect, "d1", pipeline_size=4)
+    sent = [json.loads(p.read_text()) for p in tmp_path.glob("d1:*")]
+    assert 0 < some < len(sent) and all(len(s) <= 4 for s in sent)
+    assert sorted(int(c["key"]) for s in sent for c in s) == list(range(50))
+
+
+def test_kept_lives_equal_a_fresh_look_at_all_writes(spark):
+    rng, rows = random.Random(2), []
+    for seq in range(400):
+        at = rng.randrange(0, 9000)
+        rows.append((seq // 40, seq, rng.choice(["SADD", "set", "PUBLISH"]), rng.choice("abcdefgh"), None, "v", at, rng.choice([5, 60, 700])))
+    base = run_dir(spark, "test_lives")
+    order = list(range(10))
+    rng.shuffle(order)
+    for batches in (order[:6], order[4:7], order[7:]):  # some come twice
+        merge_lives(spark.createDataFrame([r for r in rows if r[0] in batches], SCHEMA), base)
+    last = {}
+    for _, seq, command, key, _, _, at, ttl in sorted(rows, key=lambda r: (r[6], r[1])):
+        if command != "PUBLISH":
+            start, expires, n = last.get(key, (at, at, 0))
+            last[key] = (at, at + ttl, 1) if at >= expires else (start, at + ttl, n + 1)
+    assert {r["key"]: tuple(r)[1:] for r in kept_lives(spark, base, 9000).collect()} == {
+        k: v for k, v in last.items() if v[1] > 9000}
+    everything = spark.createDataFrame(rows, SCHEMA)
+    assert rows_of(kept_lives(spark, base).collect()) == rows_of(serving.expire_keys(everything).collect())
