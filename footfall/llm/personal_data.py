@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import row_slices
+from footfall.llm.tables import stored
 
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, CONTEXT = 64, 20  # characters of a training window, and around a digit or an @ in it
-READ, OVERLAP = 256, 32  # characters read at once, and read again by the next window
+READ, OVERLAP = 384, 32  # characters read at once, and read again by the next window
 TAGS = 1 + 2 * len(KINDS)  # outside, then first and further characters of each kind
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -135,7 +136,7 @@ def _slope(y: np.ndarray) -> np.ndarray:
 @dataclass
 class CharacterTagger:
     """Bidirectional LSTM with CRF transitions over windows of character classes."""
-    hidden: int = 16
+    hidden: int = 14
     seed: int = 11
     p: dict[str, np.ndarray] = field(default_factory=dict)
 
@@ -156,8 +157,35 @@ class CharacterTagger:
             banned[[1 + 2 * k, 2 + 2 * k], 2 + 2 * k] = 0
         return self.p["t"] + banned
 
-    def _lstm(self, x: np.ndarray, way: str, keep: list | None = None) -> np.ndarray:
-        """Hidden states [step, row, hidden] for symbols [step, row]."""
+    def _states(self, x: np.ndarray, way: str) -> np.ndarray:
+        """Hidden states [step, hidden, row] for symbols [step, row].
+
+        The same as :meth:`_lstm`, with each gate in one piece of memory and
+        all steps in the same few arrays.
+        """
+        n, w, u = self.hidden, self.p["x" + way], np.ascontiguousarray(self.p["u" + way].T)
+        c, out = np.zeros((n, x.shape[1]), np.float32), np.empty((len(x), n, x.shape[1]), np.float32)
+        h, new = c, np.empty_like(c)
+        z = np.empty((4 * n, x.shape[1]), np.float32)
+        size, gates = np.empty_like(z), z[: 3 * n]
+        for t in range(len(x)):
+            np.matmul(u, h, out=z)
+            z += w.take(x[t], 0).T
+            np.abs(z, out=size)
+            size += 1
+            z /= size
+            gates += 1
+            gates *= 0.5
+            c *= gates[n: 2 * n]
+            c += np.multiply(gates[:n], z[3 * n:], out=new)
+            np.abs(c, out=new)
+            new += 1
+            np.divide(c, new, out=new)
+            h = np.multiply(gates[2 * n:], new, out=out[t])
+        return out
+
+    def _lstm(self, x: np.ndarray, way: str, keep: list) -> np.ndarray:
+        """Hidden states [step, row, hidden] for symbols [step, row], with what their gradient needs in ``keep``."""
         n, w, u = self.hidden, self.p["x" + way], self.p["u" + way]
         h = c = np.zeros((x.shape[1], n), np.float32)
         out = np.empty((*x.shape, n), np.float32)
@@ -171,8 +199,7 @@ class CharacterTagger:
             before, c = c, gates[:, n: 2 * n] * c
             c += gates[:, :n] * g
             squashed = _squash(c)
-            if keep is not None:
-                keep.append((h, before, gates, g, squashed))
+            keep.append((h, before, gates, g, squashed))
             h = np.multiply(gates[:, 2 * n:], squashed, out=out[t])
         return out
 
@@ -195,10 +222,11 @@ class CharacterTagger:
     def emissions(self, x: np.ndarray) -> np.ndarray:
         """Tag scores [row, step, tag] for windows [row, step]."""
         steps = x.T
-        ahead, back = self._lstm(steps, "f") @ self.p["e"][: self.hidden], self._lstm(steps[::-1], "b") @ self.p["e"][self.hidden:]
+        e = self.p["e"].T
+        ahead, back = e[:, : self.hidden] @ self._states(steps, "f"), e[:, self.hidden:] @ self._states(steps[::-1], "b")
         ahead += back[::-1]
-        ahead += self.p["c"]
-        return ahead.transpose(1, 0, 2)
+        ahead += self.p["c"][:, None]
+        return ahead.transpose(2, 0, 1)
 
     def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 800, batch: int = 64, rate: float = 0.02) -> CharacterTagger:
         """Learn from windows [row, step] and their tags; without rows the tagger finds nothing."""
@@ -266,13 +294,13 @@ class CharacterTagger:
         text, place = np.concatenate([*texts, np.zeros(READ, np.uint8)]), np.arange(READ)
         score = np.empty((base[-1], TAGS), np.float32)
         order = np.argsort(-room, kind="stable")  # short texts are read together, without filling up
-        for first in range(0, len(at), 512):
-            rows = order[first: first + 512, None]
+        for first in range(0, len(at), 1024):
+            rows = order[first: first + 1024, None]
             width = place[: room[rows[0, 0]]]
             x = text[at[rows] + width]
             x[width >= room[rows]] = 0
-            own = (width >= begin[rows]) & (width < end[rows])
-            score[(at[rows] + width)[own]] = self.emissions(x)[own]
+            for e, start, b, c in zip(self.emissions(x), at[rows[:, 0]], begin[rows[:, 0]], end[rows[:, 0]]):
+                score[start + b: start + c] = e[b:c]
         tags = np.zeros(base[-1], np.int8)
         parts = self._doubtful(score, base)
         if len(parts):
@@ -408,7 +436,7 @@ def labelled_windows(docs: DataFrame, most: int = 3000) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], ["text", "spans"])
 
-    windows = docs.where("text IS NOT NULL").select("text").mapInArrow(cut, "text string, spans string")
+    windows = stored(docs.where("text IS NOT NULL").select("text").mapInArrow(cut, "text string, spans string"), "labelled-windows")
     marked, order = F.col("text").rlike("[0-9@]"), (F.xxhash64("text"), "text")
     return windows.where(marked).orderBy(*order).limit(most).union(windows.where(~marked).orderBy(*order).limit(most // 2))
 

@@ -22,7 +22,7 @@ from footfall.llm.arrays import block_ids, range_hashes, row_keys, text_chunks,
 from footfall.llm.count_min import estimate_repeated
 from footfall.llm.tables import broadcast_checked, stored
 
-BLOCK_WINDOWS = 500_000
+SKETCH_WINDOWS, BLOCK_WINDOWS = 2_000_000, 1_000_000
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -42,8 +42,23 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.column_stack([starts[new], reach[last]])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int, second: bool) -> Iterator[tuple[np.ndarray, ...]]:
-    """Window hashes (one or two families), their text in the block, their first word and the row keys, by blocks."""
+def _hashes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """Hashes of all windows, ``SKETCH_WINDOWS`` or more at a time."""
+    held, n = [], 0
+    for batch in batches:
+        for _, _, data, offsets in text_chunks(batch, "text"):
+            starts, ends, first = words(data, offsets)
+            held.append(window_hashes(range_hashes(data, starts, ends), size)[window_starts(first, size)])
+            n += len(held[-1])
+            if n >= SKETCH_WINDOWS:
+                yield np.concatenate(held)
+                held, n = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Window hashes of two families, their text in the block, their first word and the row keys, by blocks."""
     held, n, texts = [], 0, 0
     for batch in batches:
         keys = row_keys(batch.column(batch.schema.get_field_index("row_key")))
@@ -52,8 +67,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int, second: bool) -> Itera
             items = range_hashes(data, starts, ends)
             at = window_starts(first, size)
             text = np.searchsorted(first, at, "right") - 1
-            more = (window_hashes(items, size, True)[at] >> np.uint64(32)).astype(np.uint32) if second else np.zeros(0, np.uint32)
-            held.append((window_hashes(items, size)[at], more, texts + text, at - first[text], keys[row:end]))
+            more = (window_hashes(items, size, True)[at] >> np.uint64(32)).astype(np.uint32)
+            held.append((window_hashes(items, size)[at], more, (texts + text).astype(np.int32), (at - first[text]).astype(np.uint32),
+                         keys[row:end]))
             n, texts = n + len(at), texts + end - row
             if n >= BLOCK_WINDOWS:
                 yield tuple(map(np.concatenate, zip(*held)))
@@ -69,12 +85,12 @@ def repeated_ranges(docs: DataFrame, size: int = 35) -> DataFrame:
     """
     docs = docs.select("row_key", "text")
     expected = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6)
-    estimated = estimate_repeated(docs, lambda batches: (b[0] for b in _blocks(batches, size, False)), expected)
+    estimated = estimate_repeated(docs, lambda batches: _hashes(batches, size), expected)
     shared = docs.sparkSession.sparkContext.broadcast(estimated)
     buckets = min(1 << 16, max(64, expected >> 19))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, (hashes, more, text, at, keys) in zip(block_ids(), _blocks(batches, size, True)):
+        for block, (hashes, more, text, at, keys) in zip(block_ids(), _blocks(batches, size)):
             asked = np.flatnonzero(shared.value(hashes))
             one, index, inverse, counts = np.unique(hashes[asked], return_index=True, return_inverse=True, return_counts=True)
             if not len(one):
@@ -84,7 +100,7 @@ def repeated_ranges(docs: DataFrame, size: int = 35) -> DataFrame:
             rows = [(block, int(k), one[a:b].tobytes(), other[a:b].tobytes(), None, None)
                     for k, a, b in zip(range(buckets), cuts[:-1], cuts[1:]) if b > a]
             found = pd.unique(text[asked])
-            where = (np.searchsorted(found, text[asked]) << 32) + at[asked]  # mostly steps of one
+            where = (np.searchsorted(found, text[asked]).astype(np.int64) << 32) + at[asked]  # mostly steps of one
             where = np.diff(where, prepend=0).astype(np.int64)
             rows.append((block, -1, np.packbits(counts > 1).tobytes(), inverse.astype(np.uint32).tobytes(),
                          pa.compress(where, "zstd", asbytes=True), keys[found].tobytes()))
