@@ -24,7 +24,7 @@ from footfall.llm.tables import stored
 
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, CONTEXT = 64, 20  # characters of a training window, and around a digit or an @ in it
-READ, OVERLAP = 384, 32  # characters read at once, and read again by the next window
+READ, OVERLAP = 768, 32  # characters read at once, and read again by the next window
 TAGS = 1 + 2 * len(KINDS)  # outside, then first and further characters of each kind
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -319,13 +319,18 @@ class CharacterTagger:
         other = np.concatenate([[0], np.arange(1, TAGS, 2)])  # tags that may follow any
         plain = a[:, 0].min() + a[0, other].min()
         doubt = np.zeros(len(score), bool)
+        edges = base[1:-1][base[1:-1] < len(score)]
         for first in range(1, TAGS, 2):
             kind = [first, first + 1]
-            start = (score[:, first] - score[:, 0]).astype(np.float64) + a[:, first].max() + a[kind][:, other].max() - plain
-            # no sum reaches over the end of a text
-            gain = np.cumsum(score[:, first + 1] - score[:, 0] + (a[kind, first + 1].max() - a[0, 0]), dtype=np.float64) - 1e6 * texts
-            left = gain + np.maximum.accumulate(start - gain)
-            doubt |= left + np.maximum.accumulate(gain[::-1])[::-1] - gain > 0
+            start = score[:, first] - score[:, 0]
+            start += a[:, first].max() + a[kind][:, other].max() - plain
+            gain = np.subtract(score[:, first + 1], score[:, 0], dtype=np.float64)
+            gain += a[kind, first + 1].max() - a[0, 0]
+            np.subtract.at(gain, edges, 1e6)  # no sum reaches over the end of a text
+            np.cumsum(gain, out=gain)
+            left = np.maximum.accumulate(start - gain)
+            left += np.maximum.accumulate(gain[::-1])[::-1]
+            doubt |= left > 0
         found = np.flatnonzero(doubt)
         if not len(found):
             return []
@@ -388,7 +393,7 @@ def whole_words(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def _groups(texts: list[str], most: int = 1 << 18) -> Iterator[list[str]]:
+def _groups(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
     """Neighbouring texts with up to about ``most`` characters together."""
     group, size = [], 0
     for text in texts:
