@@ -2,11 +2,14 @@
 
 Every stage takes the documents that the stage before kept, as a stored
 table, and decides on its own input.  All but the last return the columns of
-``documents``; the last returns the packed sequences.
+``documents``; the last returns the packed sequences.  Null texts count as
+empty, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,19 @@ from footfall.llm.jobs import ACCEPTED_SCORE, MAX_TOKENS, tokenizer_file
 from footfall.llm.tables import broadcast_checked, documents, labels, stored
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """``docs`` without the rows that ``judged`` (doc_id, kept) drops; rows without an id stay."""
-    dropped = stored(judged.where("doc_id IS NOT NULL AND NOT kept").select("doc_id"), "dropped-documents")
-    return docs.join(broadcast_checked(dropped, 8), "doc_id", "left_anti").select(docs.columns)
+def _one_of_each(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps.
+
+    Rows are told apart by a number of their own, so that repeated rows, rows
+    that share an id and rows without one are judged like all others.
+    """
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    judged = judge(numbered, id_col=row)
+    dropped = stored(judged.where("NOT kept").select(F.col("doc_id").alias(row)), "dropped-documents")
+    return numbered.join(broadcast_checked(dropped, 8), row, "left_anti").select(docs.columns)
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,12 +41,12 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs))
+    return _one_of_each(docs, exact_dedup.exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by a shingle similarity of 0.8 or more."""
-    return _without(docs, jaccard_join.similar_documents(docs))
+    return _one_of_each(docs, jaccard_join.similar_documents)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
