@@ -9,6 +9,7 @@ from footfall.functions.actionlog import DEFAULT_CLICK_COMPANY
 from footfall.functions.ipv4 import ipv4_to_long
 from footfall.functions.timecols import DEFAULT_TZ, epoch_seconds
 from footfall.operators import actionlog as ops
+from footfall.operators import deliveries
 from footfall.operators.geo import location_label, province_name
 from footfall.operators.ordered import running_max_before
 from footfall.plans.common import geo_inputs, parsed_records, topic_lines, visits
@@ -132,3 +133,20 @@ def late_visits(spark: SparkSession, data_dir: str, delay_seconds: int = 10) ->
         .where(F.col("ts") < F.col("watermark"))
         .select(*KEY, "ts", "arrived_at", "watermark")
     )
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Visits that were delivered again under a new offset, with the position of their first delivery.
+
+    ``folder`` receives two tables: ``repeats``, which is returned, and
+    ``visits``, all visits without these, partitioned by local day.  Without a
+    folder they go below the shared one.
+    """
+    base = folder or run_dir(spark, "repeated_deliveries")
+    found = materialize(deliveries.with_line_digest(visits(spark, data_dir), topic_lines(spark, data_dir)))
+    repeats = deliveries.repeated_deliveries(found)
+    repeats.write.mode("overwrite").parquet(f"{base}/repeats")
+    repeats = spark.read.schema(repeats.schema).parquet(f"{base}/repeats")
+    once = found.drop("line_digest").join(repeats.select(*KEY), KEY, "left_anti")
+    once.write.mode("overwrite").partitionBy("day_start").parquet(f"{base}/visits")
+    return repeats

@@ -132,3 +132,19 @@ def product_people_daily(spark: SparkSession, data_dir: str, tz: str = DEFAULT_T
     """People, linked through devices, session tokens and accounts, per product and local day."""
     columns = ["product_id", "day_start", "visitor_id", "active_user"]
     return audience.product_people_daily(materialize(visits(spark, data_dir, tz).select(*columns)))
+
+
+def online_visitors_by_minute(spark: SparkSession, data_dir: str, pause_seconds: int = 1800) -> DataFrame:
+    """Visitors online in each minute, and the most at one instant of it."""
+    return audience.online_by_minute(materialize(visitor_sessions(spark, data_dir, pause_seconds)))
+
+
+def product_journeys(spark: SparkSession, data_dir: str, pause_seconds: int = 1800) -> DataFrame:
+    """Moves between products within sessions, with where visitors enter and leave."""
+    columns = ["visitor_id", "product_id", "ts", "arrived_at", "topic", "partition", "offset"]
+    return audience.product_journeys(materialize(visits(spark, data_dir).select(*columns)), pause_seconds)
+
+
+def product_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors that each pair of products has in common."""
+    return audience.product_audience_overlap(materialize(audience.product_sets(visits(spark, data_dir))))

@@ -176,14 +176,89 @@ SELECT product_id, day_start, count(*) AS pv, count(DISTINCT visitor_id) AS uv,
        count(DISTINCT province) AS provinces
 FROM visits GROUP BY ALL""")
 
-VISITOR_SESSIONS = _over_visits("""
+_SESSIONS = """
 SELECT visitor_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS visits,
        count(DISTINCT product_id) AS products
 FROM (SELECT *, sum(starts) OVER (PARTITION BY visitor_id ORDER BY ts, topic, "partition", "offset") AS session
       FROM (SELECT *, CASE WHEN ts < lag(ts) OVER (PARTITION BY visitor_id ORDER BY ts, topic, "partition", "offset")
                                      + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
             FROM visits WHERE visitor_id NOT IN ('', 'null')))
-GROUP BY visitor_id, session""")
+GROUP BY visitor_id, session"""
+
+VISITOR_SESSIONS = _over_visits(_SESSIONS)
+
+ONLINE_VISITORS_BY_MINUTE = _over_visits("""
+, sessions AS (""" + _SESSIONS + """),
+spans AS (SELECT visitor_id, epoch_us(session_start) AS a, epoch_us(session_end) AS b FROM sessions),
+minutes AS (
+  SELECT unnest(range(a // 60000000, b // 60000000 + 1)) AS m, visitor_id, a, b FROM spans
+),
+instants AS (SELECT m, greatest(a, m * 60000000) AS t FROM minutes GROUP BY ALL),
+tops AS (
+  SELECT i.m, i.t, count(*) AS n FROM instants i JOIN minutes s ON s.m = i.m AND i.t BETWEEN s.a AND s.b GROUP BY ALL
+)
+SELECT m * 60 AS minute_start, count(DISTINCT visitor_id) AS visitors,
+       (SELECT max(n) FROM tops t WHERE t.m = minutes.m) AS peak
+FROM minutes GROUP BY m""")
+
+PRODUCT_JOURNEYS = _over_visits("""
+, ordered AS (
+  SELECT visitor_id, product_id, ts, lag(product_id) OVER w AS before, lag(ts) OVER w AS before_ts,
+         lead(ts) OVER w AS after_ts
+  FROM visits WHERE visitor_id NOT IN ('', 'null')
+  WINDOW w AS (PARTITION BY visitor_id ORDER BY ts, arrived_at, topic, "partition", "offset")
+),
+moves AS (
+  SELECT visitor_id, CASE WHEN ts < before_ts + INTERVAL 30 MINUTE THEN before ELSE '(start)' END AS from_product,
+         product_id AS to_product FROM ordered
+  UNION ALL
+  SELECT visitor_id, product_id, '(end)' FROM ordered
+  WHERE after_ts IS NULL OR after_ts >= ts + INTERVAL 30 MINUTE
+)
+SELECT from_product, to_product, count(*) AS moves, count(DISTINCT visitor_id) AS visitors
+FROM moves WHERE from_product <> to_product GROUP BY ALL""")
+
+PRODUCT_AUDIENCE_OVERLAP = _over_visits("""
+, used AS (SELECT DISTINCT visitor_id, product_id FROM visits WHERE visitor_id NOT IN ('', 'null')),
+sizes AS (SELECT product_id, count(*) AS n FROM used GROUP BY ALL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS shared,
+       any_value(x.n) AS visitors_a, any_value(y.n) AS visitors_b
+FROM used a JOIN used b ON a.visitor_id = b.visitor_id AND a.product_id < b.product_id
+JOIN sizes x ON x.product_id = a.product_id JOIN sizes y ON y.product_id = b.product_id
+GROUP BY ALL""")
+
+REPEATED_DELIVERIES = _over_visits("""
+, ranked AS (
+  SELECT v.*, first_value(v."partition") OVER w AS first_partition, first_value(v."offset") OVER w AS first_offset,
+         row_number() OVER w AS delivery
+  FROM visits v JOIN rec r ON r.topic = v.topic AND r."partition" = v."partition" AND r."offset" = v."offset"
+  WINDOW w AS (PARTITION BY v.topic, r.value ORDER BY v.arrived_at, v."partition", v."offset")
+)
+SELECT topic, "partition", "offset", arrived_at, first_partition, first_offset FROM ranked WHERE delivery > 1""")
+
+TRAFFIC_ALERTS = _over_visits("""
+, counted AS (
+  SELECT product_id, epoch_us(ts) AS us FROM (
+    SELECT *, max(epoch_us(ts)) OVER (ORDER BY arrived_at, "partition", "offset"
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS watermark
+    FROM visits)
+  WHERE watermark IS NULL OR window_end * 1000000 > watermark
+),
+judged AS (
+  SELECT f.product_id, m * 60 AS minute_start
+  FROM (SELECT product_id, min(us) AS first_us FROM counted GROUP BY ALL) f,
+       (SELECT unnest(range(min(us) // 60000000, max(us) // 60000000)) AS m FROM counted)
+  WHERE (m * 60 - 3600) * 1000000 >= first_us
+),
+sums AS (
+  SELECT j.product_id, j.minute_start, count(*) FILTER (c.us >= j.minute_start * 1000000) AS pv,
+         count(*) FILTER (c.us < j.minute_start * 1000000) AS hour_pv
+  FROM judged j JOIN counted c ON c.product_id = j.product_id AND c.us >= (j.minute_start - 3600) * 1000000
+                              AND c.us < (j.minute_start + 60) * 1000000
+  GROUP BY ALL
+)
+SELECT product_id, minute_start, CASE WHEN pv * 60 > hour_pv THEN 'spike' ELSE 'drop' END AS kind, pv, hour_pv
+FROM sums WHERE (pv * 60 - hour_pv)::HUGEINT * (pv * 60 - hour_pv) > 9 * 60 * greatest(hour_pv, 60)""")
 
 VISITOR_RETENTION_DAILY = _over_visits("""
 SELECT product_id, first_day, day_start, count(DISTINCT visitor_id) AS visitors
@@ -465,6 +540,11 @@ def reference_sql() -> dict[str, str]:
         "product_uv_today": PRODUCT_UV_TODAY,
         "pv_uv_daily_summary": PV_UV_DAILY_SUMMARY,
         "visitor_sessions": VISITOR_SESSIONS,
+        "online_visitors_by_minute": ONLINE_VISITORS_BY_MINUTE,
+        "product_journeys": PRODUCT_JOURNEYS,
+        "product_audience_overlap": PRODUCT_AUDIENCE_OVERLAP,
+        "repeated_deliveries": REPEATED_DELIVERIES,
+        "traffic_alerts": TRAFFIC_ALERTS,
         "visitor_retention_daily": VISITOR_RETENTION_DAILY,
         "province_pv_uv_daily": PROVINCE_PV_UV_DAILY,
         "top_visitors_daily": TOP_VISITORS_DAILY,

@@ -24,6 +24,7 @@ from footfall.streaming.dashboard import ALL_OUTPUTS, DashboardStream
 from footfall.streaming.runner import run_with_retries
 from footfall.streaming.sinks import KeyValueMapping, numbered, send
 from footfall.streaming.store import ServingStore
+from footfall.streaming.traffic import TrafficWatch
 
 # Records of the topic that one micro-batch takes when a stored topic is read.
 ROWS_PER_BATCH = 200_000_000
@@ -156,3 +157,24 @@ def dashboard_live_store(spark: SparkSession, data_dir: str, as_of: int | None =
     if as_of is None:
         as_of = ds.panes(spark).agg(F.max("window_end")).first()[0]
     return serving.serving_snapshot(store.writes(), as_of, unique=True)
+
+
+def traffic_alerts(spark: SparkSession, data_dir: str, limit: int = 3, delay_seconds: int = 10,
+                   slices: int = 3) -> DataFrame:
+    """Minutes in which a product's page views jumped or broke off compared with the hour before.
+
+    The topic arrives in pieces, and the stream goes on from its checkpoint
+    after each.
+    """
+    base = run_dir(spark, "traffic_alerts")
+    index, codes = geo_inputs(spark, data_dir)
+    watch = TrafficWatch(DashboardStream(base, index, codes, watermark_seconds=delay_seconds, outputs=frozenset()), limit)
+    landing = f"{base}/landing"
+
+    def run() -> None:
+        run_with_retries(lambda: watch.start(stream_topic_files(spark, landing, None), f"{base}/checkpoint",
+                                             available_now=True), attempts=3, pause_seconds=1)
+
+    replay(read_topic_dump(spark, table_path(data_dir, "action_log")), "timestamp", landing, run, slices)
+    watch.finish(spark)
+    return watch.alerts(spark)

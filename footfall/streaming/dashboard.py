@@ -322,6 +322,16 @@ class DashboardStream:
         """Every stored visit, also those that came too late for the feeds."""
         return self._stored(spark, "visits", VISIT_SCHEMA)
 
+    def counted_visits(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The stored visits of one batch without those that came after their window had closed."""
+        visits = self._batches(spark, "visits", [batch_id], VISIT_SCHEMA)
+        marked = self._mark_dropped(visits, self._progress(spark, batch_id - 1)["latest"])
+        return marked.where("NOT _dropped").drop("_dropped")
+
+    def watermark(self, spark: SparkSession, batch_id: int) -> int | None:
+        """The watermark after a batch, in epoch seconds; null while no visit has come."""
+        return self._progress(spark, batch_id)["watermark"]
+
     def panes(self, spark: SparkSession) -> DataFrame:
         """Appended closed-window rows (product, province, window end, visitor)."""
         return self._stored(spark, "panes", PANE_SCHEMA)
