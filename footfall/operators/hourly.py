@@ -18,9 +18,10 @@ from block summaries (see :func:`product_uv_1h_approx`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.metrics import project_visit_keys
 from footfall.operators.ordered import next_values, previous_values, running_sum
 from footfall.session import materialize
 
@@ -32,44 +33,53 @@ DEFAULT_LG_K = 12
 
 
 def _sightings(visits: DataFrame) -> DataFrame:
-    return visits.select(P, V, E).distinct().withColumn("_blk", F.floor(F.col(E) / DAY))
+    return project_visit_keys(visits, "product_visitor").distinct().withColumn("_blk", F.floor(F.col(E) / DAY))
 
 
-def _keep(df: DataFrame, cut: bool) -> DataFrame:
-    return materialize(df) if cut else df
+def _deltas(sightings: DataFrame, previous: str, window_seconds: int) -> DataFrame:
+    """+1 where a visitor starts to count and -1 where they stop, from sightings with the one before."""
+    start = F.greatest(F.col(E), F.col(previous) + window_seconds)
+    return sightings.select(
+        P, F.explode(F.array(
+            F.struct(start.alias("t"), F.lit(1).alias("d")),
+            F.struct((F.col(E) + window_seconds).alias("t"), F.lit(-1).alias("d")),
+        )).alias("x")
+    ).select(P, "x.t", "x.d")
 
 
-def uv_change_points(visits: DataFrame, window_seconds: int = HOUR, cut_lineage: bool = True) -> DataFrame:
+def uv_change_points(visits: DataFrame, window_seconds: int = HOUR) -> DataFrame:
     """``(product_id, t, uv)``: the trailing-window UV from ``t`` until the next change point.
 
     Active pane ends are always change points (possibly with no change), so
     the UV after each active window can be read off directly.  Intermediate
-    tables feed several branches and are checkpointed unless ``cut_lineage``
-    is off (for input that is already a stored table).
+    tables feed several branches and are checkpointed.
     """
-    sightings = _keep(_sightings(visits), cut_lineage)
+    sightings = materialize(_sightings(visits))
     s = previous_values(sightings, [P, V], [E], "_blk", [E], prefix="_prev_")
-    start = F.when(F.col("_prev_" + E).isNull(), F.col(E)).otherwise(
-        F.greatest(F.col(E), F.col("_prev_" + E) + window_seconds))
-    deltas = s.select(
-        P, F.explode(F.array(
-            F.struct(start.alias("t"), F.lit(1).alias("d")),
-            F.struct((F.col(E) + window_seconds).alias("t"), F.lit(-1).alias("d")),
-        )).alias("x")
-    ).select(P, "x.t", "x.d")
     active = sightings.select(P, F.col(E).alias("t")).distinct().withColumn("d", F.lit(0))
-    per_t = deltas.unionByName(active).groupBy(P, "t").agg(F.sum("d").alias("d"))
-    per_t = _keep(per_t.withColumn("_blk", F.floor(F.col("t") / DAY)), cut_lineage)
+    per_t = _deltas(s, "_prev_" + E, window_seconds).unionByName(active).groupBy(P, "t").agg(F.sum("d").alias("d"))
+    per_t = materialize(per_t.withColumn("_blk", F.floor(F.col("t") / DAY)))
     uv = running_sum(per_t, [P], ["t"], "_blk", "d", out="uv")
-    return _keep(uv.select(P, "t", F.col("uv").cast("bigint").alias("uv"), "_blk"), cut_lineage)
+    return materialize(uv.select(P, "t", F.col("uv").cast("bigint").alias("uv"), "_blk"))
+
+
+def _recent_change_points(visits: DataFrame, window_seconds: int) -> DataFrame:
+    """Change points with the next one, by plain windows over each visitor's and each product's panes."""
+    seen = project_visit_keys(visits, "product_visitor").distinct().withColumn(
+        "_prev", F.lag(E).over(Window.partitionBy(P, V).orderBy(E)))
+    per_t = _deltas(seen, "_prev", window_seconds).groupBy(P, "t").agg(F.sum("d").alias("d"))
+    order = Window.partitionBy(P).orderBy("t")
+    return per_t.select(P, "t", F.sum("d").over(order).alias("uv"), F.lead("t").over(order).alias("_next_t"))
 
 
 def product_uv_1h_exact(visits: DataFrame, start: int | None = None, end: int | None = None,
-                        window_seconds: int = HOUR, cut_lineage: bool = True) -> DataFrame:
+                        window_seconds: int = HOUR, recent: bool = False) -> DataFrame:
     """Exact trailing-window UV for every 5-second window end with at least one visit.
 
     ``start`` and ``end`` (epoch seconds, inclusive) limit the window ends emitted
-    and the visits read.
+    and the visits read.  ``recent`` suits the short stretch of time that a
+    micro-batch covers: a key then has few panes, whatever its traffic, and one
+    job without stored intermediates is faster.
     """
     if start is not None:
         start += -start % PANE  # first window end on the 5-second grid
@@ -77,8 +87,10 @@ def product_uv_1h_exact(visits: DataFrame, start: int | None = None, end: int |
     if end is not None:
         end -= end % PANE
         visits = visits.where(F.col(E) <= end)
-    cp = uv_change_points(visits, window_seconds, cut_lineage)
-    cp = next_values(cp, [P], ["t"], "_blk", ["t"], prefix="_next_")
+    if recent:
+        cp = _recent_change_points(visits, window_seconds)
+    else:
+        cp = next_values(uv_change_points(visits, window_seconds), [P], ["t"], "_blk", ["t"], prefix="_next_")
     lo = F.col("t") if start is None else F.greatest(F.col("t"), F.lit(start))
     hi = F.col("_next_t") - PANE
     if end is not None:

@@ -30,7 +30,7 @@ def project_visit_keys(visits: DataFrame, grain: str, with_window: bool = True)
 
 def province_index_5s(visits: DataFrame) -> DataFrame:
     """Provinces active per product and 5-second window."""
-    return visits.select(P, "province", E).distinct()
+    return project_visit_keys(visits, "product_province").distinct()
 
 
 def province_visitors_5s(visits: DataFrame) -> DataFrame:

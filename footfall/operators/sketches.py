@@ -38,8 +38,3 @@ def rollup_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge stored sketches to a coarser grain; returns ``sketch`` and ``estimate``."""
     merged = sketches.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
     return merged.withColumn("estimate", F.hll_sketch_estimate("sketch"))
-
-
-def merge_into(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge new sketches into stored ones, key by key (a new snapshot of the store)."""
-    return rollup_sketches(stored.select(*keys, "sketch").unionByName(new.select(*keys, "sketch")), keys)

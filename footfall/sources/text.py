@@ -24,11 +24,6 @@ def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-8 text files as a bounded table of lines (``value``)."""
-    return spark.read.text(path)
-
-
 def stream_text_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Text files as a finite or continuous stream of lines (``value``)."""
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path)

@@ -11,8 +11,8 @@ Each micro-batch of the topic runs one ``foreachBatch`` step that
    stores the 5-second panes that close with this batch
    (``panes/batch_id=N``) and carries the visits of windows still open
    (``open/batch_id=N``);
-5. writes serving rows for the closed windows and the daily counters
-   (``serving/feed=F/batch_id=N``) and, last, what the next batch needs to
+5. writes serving rows for the closed windows and the daily counters, all
+   feeds in one job (``serving/batch_id=N/feed=F``) and, last, what the next batch needs to
    know (``progress/batch_id=N``).
 
 Every output of batch N lives in folders named by N and is overwritten on
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -108,8 +109,6 @@ class DashboardStream:
         try:
             arrived = F.unix_micros("arrived_at")
             first, last = lines.agg(F.min(arrived), F.max(arrived)).first()
-            spark.createDataFrame([(first, last)], "first long, last long").write.mode("overwrite").parquet(
-                self.path(f"arrivals/batch_id={batch_id}"))
             action_log_rejects(lines).dropDuplicates(RECORD_KEY).write.mode("overwrite").parquet(
                 self.path(f"rejects/batch_id={batch_id}"))
             new_visits = self._new_visits(spark, lines, batch_id, before, first, last)
@@ -150,7 +149,8 @@ class DashboardStream:
         if first is None:
             return v
         if before["older_arrival"] is not None and first <= before["older_arrival"]:
-            spans = self._stored(spark, "arrivals", "first long, last long, batch_id int").where(
+            # each batch names its own span first
+            spans = self._stored(spark, "progress", PROGRESS_SCHEMA).select(F.col("recent")[0].alias("own")).select("own.*").where(
                 (F.col("batch_id") < batch_id) & (F.col("last") >= first) & (F.col("first") <= last)).collect()
         else:
             spans = [r for r in before["recent"] if r["last"] is not None and r["last"] >= first and r["first"] <= last]
@@ -168,12 +168,11 @@ class DashboardStream:
             marked.where("_dropped").drop("_dropped").write.mode("overwrite").parquet(
                 self.path(f"dropped/batch_id={batch_id}"))
             counted = marked.where("NOT _dropped").select(*COUNTED)
-            self._daily(counted, batch_id)
             carried = self._batches(spark, "open", [batch_id - 1] if batch_id else [], COUNTED_SCHEMA)
             waiting = carried.unionByName(counted)
             closed = F.lit(False) if watermark is None else F.col("window_end") <= watermark
             waiting.where(~closed).write.mode("overwrite").parquet(self.path(f"open/batch_id={batch_id}"))
-            self._close(spark, waiting.where(closed), batch_id, before, watermark)
+            self._close(spark, waiting.where(closed), batch_id, before, watermark, self._daily(counted))
         finally:
             marked.unpersist()
 
@@ -190,27 +189,29 @@ class DashboardStream:
         return seen.withColumn("_dropped", dropped).drop("_us", "_block", "_seen")
 
     def _close(self, spark: SparkSession, closing: DataFrame, batch_id: int, before: Row, hi: int | None,
-               last: bool = False) -> None:
-        """Publish the windows that end after the watermark before this batch, up to ``hi``."""
+               daily: dict[str, DataFrame], last: bool = False) -> None:
+        """Publish the windows that end after the watermark before this batch, up to ``hi``, and the ``daily`` feeds."""
         lo = before["watermark"]
         metrics.province_visitors_5s(closing).write.mode("overwrite").parquet(self.path(f"panes/batch_id={batch_id}"))
         if self.deliver is not None:
             self._add_totals(spark, closing, batch_id, hi)
         if not last and (hi is None or (lo is not None and hi <= lo)):
+            self._write_feeds(daily, batch_id)
             return
+        found = dict(daily)
         if self.pv_ttl_seconds is not None and "pv_today" in self.outputs:
-            self._idle_reset_pv(spark, closing, batch_id, lo, hi)
+            found["pv_today"] = self._idle_reset_pv(spark, closing, batch_id, lo, hi)
         panes = self._batches(spark, "panes", [batch_id], PANE_SCHEMA)
-        self._write_feed("province_index", feeds.feed_province_index(metrics.province_index_5s(panes)), batch_id)
-        self._write_feed("province_visitors", feeds.feed_province_visitors(panes), batch_id)
+        found["province_index"] = feeds.feed_province_index(metrics.province_index_5s(panes))
+        found["province_visitors"] = feeds.feed_province_visitors(panes)
         if "uv_1h" in self.outputs:
             # Every batch of the trailing hour is in ``recent``; older panes are not read.
             hour = self._batches(spark, "panes", [r["batch_id"] for r in before["recent"]] + [batch_id], PANE_SCHEMA)
             start = None if lo is None else lo + 1
             if start is not None:
                 hour = hour.where(F.col("window_end") > start - hourly.HOUR)
-            uv = hourly.product_uv_1h_exact(hour, start, hi, cut_lineage=False)
-            self._write_feed("uv_1h", feeds.feed_uv_1h(uv), batch_id)
+            found["uv_1h"] = feeds.feed_uv_1h(hourly.product_uv_1h_exact(hour, start, hi, recent=True))
+        self._write_feeds(found, batch_id)
         if self.deliver is not None:
             self._send(spark, closing, batch_id)
 
@@ -233,7 +234,7 @@ class DashboardStream:
         for name in sorted(self.outputs):
             written = daily.get(name)
             if written is None:
-                written = self._batches(spark, f"serving/feed={name}", [batch_id], SENT_SCHEMA).drop("feed")
+                written = self._batches(spark, "serving", [batch_id], SENT_SCHEMA).where(F.col("feed") == name).drop("feed")
             rows = rows.unionByName(feeds.tag_feed(written, name))
         rows.write.mode("overwrite").parquet(self.path(f"sent/batch_id={batch_id}"))
         self.deliver(self._batches(spark, "sent", [batch_id], SENT_SCHEMA), batch_id)
@@ -248,10 +249,10 @@ class DashboardStream:
         last = None if done is None else done.agg(F.max("batch_id")).first()[0]
         if last is not None:
             waiting = self._batches(spark, "open", [last], COUNTED_SCHEMA)
-            self._close(spark, waiting, last + 1, self._progress(spark, last), None, last=True)
+            self._close(spark, waiting, last + 1, self._progress(spark, last), None, {}, last=True)
 
     def _idle_reset_pv(self, spark: SparkSession, closing: DataFrame, batch_id: int, lo: int | None,
-                       hi: int) -> None:
+                       hi: int | None) -> DataFrame:
         """Running page views that restart after idle gaps, for the windows closing now.
 
         Pane counts of closed windows are stored per batch; the runs of the
@@ -262,8 +263,6 @@ class DashboardStream:
         counts.write.mode("overwrite").parquet(self.path(f"pv_panes/batch_id={batch_id}"))
         days = [r[0] for r in spark.read.parquet(self.path(f"pv_panes/batch_id={batch_id}"))
                 .select("day_start").distinct().collect()]
-        if not days:
-            return
         stored = spark.read.parquet(self.path("pv_panes")).where(
             (F.col("batch_id") <= batch_id) & F.col("day_start").isin(days))
         runs = metrics.idle_reset_runs(stored.drop("batch_id"), self.pv_ttl_seconds)
@@ -272,21 +271,24 @@ class DashboardStream:
             new = new.where(F.col("window_end") > lo)
         latest = new.groupBy("product_id", "day_start").agg(
             F.max_by("pv", "window_end").alias("_pv"), F.max("window_end").alias("_last"))
-        rows = latest.select(
+        return latest.select(
             F.concat_ws(":", F.col("product_id"), F.lit(feeds.PV_TODAY_SUFFIX), F.col("day_start").cast("string")).alias("key"),
             F.col("_pv").cast("string").alias("value"), F.col("_last").alias("written_at"),
             F.lit(feeds.DAILY_TTL).cast("int").alias("ttl_seconds"))
-        self._write_feed("pv_today", rows, batch_id)
-
-    def _daily(self, batch_visits: DataFrame, batch_id: int) -> None:
-        if "uv_today" in self.outputs:
-            self._write_feed("uv_today", feeds.feed_uv_today(batch_visits), batch_id)
-        if "pv_today" in self.outputs and self.pv_ttl_seconds is None:
-            self._write_feed("pv_today", feeds.feed_pv_today(batch_visits), batch_id)
 
-    def _write_feed(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        if name in self.outputs:
-            rows.write.mode("overwrite").parquet(self.path(f"serving/feed={name}/batch_id={batch_id}"))
+    def _daily(self, batch_visits: DataFrame) -> dict[str, DataFrame]:
+        """Serving rows of the daily feeds that count a batch's visits at once."""
+        found = {"uv_today": feeds.feed_uv_today(batch_visits)}
+        if self.pv_ttl_seconds is None:
+            found["pv_today"] = feeds.feed_pv_today(batch_visits)
+        return found
+
+    def _write_feeds(self, found: dict[str, DataFrame], batch_id: int) -> None:
+        """Store a batch's rows of all wanted feeds in one job."""
+        rows = [feeds.tag_feed(df, name) for name, df in found.items() if name in self.outputs]
+        if rows:
+            reduce(DataFrame.unionByName, rows).write.mode("overwrite").partitionBy("feed").parquet(
+                self.path(f"serving/batch_id={batch_id}"))
 
     # -- starting and reading back -----------------------------------------------------------
 
