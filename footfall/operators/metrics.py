@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.timecols import within_lookback
+
 P, E, D = "product_id", "window_end", "day_start"
 
 
@@ -149,5 +151,5 @@ def visitor_last_seen(visits: DataFrame, as_of=None, lookback_seconds: int = 360
     as a scalar subquery so the plan stays lazy.
     """
     cutoff = F.lit(as_of) if as_of is not None else visits.select(F.max(E)).scalar()
-    recent = visits.where((F.col(E) <= cutoff) & (F.col(E) > cutoff - lookback_seconds))
+    recent = visits.where((F.col(E) <= cutoff) & within_lookback(F.col(E), cutoff, lookback_seconds))
     return recent.groupBy(P, "visitor_id").agg(F.max(E).alias("last_seen"))

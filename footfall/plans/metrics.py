@@ -81,7 +81,8 @@ def product_uv_1h_exact(spark: SparkSession, data_dir: str, start: int | None =
 
 def product_uv_1h_exact_active_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact trailing-hour distinct visitors after windows in which the product was active."""
-    return hourly.product_uv_1h_exact_active_only(visits(spark, data_dir))
+    columns = ["product_id", "visitor_id", "window_end"]
+    return hourly.product_uv_1h_exact_active_only(materialize(visits(spark, data_dir).select(*columns)))
 
 
 def product_uv_1h_approx(spark: SparkSession, data_dir: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
@@ -115,7 +116,8 @@ def sketch_rollup(spark: SparkSession, data_dir: str, lg_k: int = DEFAULT_LG_K,
 
 def visitor_last_seen(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
     """Per product, visitors seen in the hour before ``as_of`` and their last window end."""
-    return metrics.visitor_last_seen(visits(spark, data_dir), as_of)
+    v = visits(spark, data_dir).select("product_id", "visitor_id", "window_end")
+    return metrics.visitor_last_seen(v if as_of is not None else materialize(v), as_of)
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str, pause_seconds: int = 1800) -> DataFrame:
