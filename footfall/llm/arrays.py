@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 
 CHUNK_BYTES = 1 << 20
+POWER_STEP = 1 << 17  # tables of powers stay in memory, and grow in steps of this many entries
 _RNG = np.random.default_rng(20240229)
 _BYTE_VALUE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE, _WINDOW_BASE, _WINDOW_BASE2 = 0x9E3779B97F4A7C15 | 1, 0xC2B2AE3D27D4EB4F | 1, 0xD6E8FEB86659FD93 | 1
@@ -26,7 +27,7 @@ _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """``base``**i and its inverse modulo 2**64 for i < n."""
     if base not in _POWERS or len(_POWERS[base][0]) < n:
-        size = max(n, CHUNK_BYTES + (1 << 16))
+        size = -(-n // POWER_STEP) * POWER_STEP
         pair = []
         for b in (base, pow(base, -1, 1 << 64)):
             steps = np.full(size, b, np.uint64)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import mix, range_hashes, text_chunks, window_hashes, window_starts, words
+from footfall.llm.arrays import CHUNK_BYTES, mix, range_hashes, text_chunks, window_hashes, window_starts, words
 from footfall.llm.components import components
 from footfall.llm.tables import broadcast_checked, stored
 from footfall.llm.window_dedup import keyed
@@ -124,7 +124,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, to
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_chunks(batch, "text"):
+            for row, end, data, offsets in text_chunks(batch, "text", CHUNK_BYTES // 2):
                 hashes, counts = shingle_sets(data, offsets, size)
                 sigs, starts = signatures(hashes, counts), np.cumsum(counts) - counts
                 node = mix(np.add.reduceat(mix(hashes), starts) + counts.astype(np.uint64)).view(np.int64)
@@ -153,7 +153,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, to
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_chunks(batch, "text"):
+            for row, end, data, offsets in text_chunks(batch, "text", CHUNK_BYTES // 2):
                 hashes, counts = shingle_sets(data, offsets, size)
                 ends = np.cumsum(counts)
                 sigs = signatures(hashes, counts)

@@ -25,6 +25,7 @@ from footfall.llm.tables import stored
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, CONTEXT = 64, 20  # characters of a training window, and around a digit or an @ in it
 READ, OVERLAP = 768, 32  # characters read at once, and read again by the next window
+STEPS = 32  # characters of each window whose hidden states are held at once
 TAGS = 1 + 2 * len(KINDS)  # outside, then first and further characters of each kind
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -157,32 +158,35 @@ class CharacterTagger:
             banned[[1 + 2 * k, 2 + 2 * k], 2 + 2 * k] = 0
         return self.p["t"] + banned
 
-    def _states(self, x: np.ndarray, way: str) -> np.ndarray:
-        """Hidden states [step, hidden, row] for symbols [step, row].
+    def _add_scores(self, x: np.ndarray, way: str, e: np.ndarray, scores: np.ndarray) -> None:
+        """Add what one direction says to ``scores`` [step, tag, row], for symbols [step, row].
 
-        The same as :meth:`_lstm`, with each gate in one piece of memory and
-        all steps in the same few arrays.
+        The same states as in :meth:`_lstm`, with each gate in one piece of
+        memory and all steps in the same few arrays.  Only the states of
+        a few steps are held at a time.
         """
         n, w, u = self.hidden, self.p["x" + way], np.ascontiguousarray(self.p["u" + way].T)
-        c, out = np.zeros((n, x.shape[1]), np.float32), np.empty((len(x), n, x.shape[1]), np.float32)
-        h, new = c, np.empty_like(c)
+        c, states = np.zeros((n, x.shape[1]), np.float32), np.empty((min(len(x), STEPS), n, x.shape[1]), np.float32)
+        h, new = np.zeros_like(c), np.empty_like(c)
         z = np.empty((4 * n, x.shape[1]), np.float32)
         size, gates = np.empty_like(z), z[: 3 * n]
-        for t in range(len(x)):
-            np.matmul(u, h, out=z)
-            z += w.take(x[t], 0).T
-            np.abs(z, out=size)
-            size += 1
-            z /= size
-            gates += 1
-            gates *= 0.5
-            c *= gates[n: 2 * n]
-            c += np.multiply(gates[:n], z[3 * n:], out=new)
-            np.abs(c, out=new)
-            new += 1
-            np.divide(c, new, out=new)
-            h = np.multiply(gates[2 * n:], new, out=out[t])
-        return out
+        for first in range(0, len(x), STEPS):
+            part = x[first: first + STEPS]
+            for t in range(len(part)):
+                np.matmul(u, h, out=z)
+                z += w.take(part[t], 0).T
+                np.abs(z, out=size)
+                size += 1
+                z /= size
+                gates += 1
+                gates *= 0.5
+                c *= gates[n: 2 * n]
+                c += np.multiply(gates[:n], z[3 * n:], out=new)
+                np.abs(c, out=new)
+                new += 1
+                np.divide(c, new, out=new)
+                h = np.multiply(gates[2 * n:], new, out=states[t])
+            scores[first: first + STEPS] += e @ states[: len(part)]
 
     def _lstm(self, x: np.ndarray, way: str, keep: list) -> np.ndarray:
         """Hidden states [step, row, hidden] for symbols [step, row], with what their gradient needs in ``keep``."""
@@ -221,12 +225,12 @@ class CharacterTagger:
 
     def emissions(self, x: np.ndarray) -> np.ndarray:
         """Tag scores [row, step, tag] for windows [row, step]."""
-        steps = x.T
-        e = self.p["e"].T
-        ahead, back = e[:, : self.hidden] @ self._states(steps, "f"), e[:, self.hidden:] @ self._states(steps[::-1], "b")
-        ahead += back[::-1]
-        ahead += self.p["c"][:, None]
-        return ahead.transpose(2, 0, 1)
+        steps, e = x.T, self.p["e"].T
+        scores = np.zeros((len(steps), TAGS, len(x)), np.float32)
+        self._add_scores(steps, "f", e[:, : self.hidden], scores)
+        self._add_scores(steps[::-1], "b", e[:, self.hidden:], scores[::-1])
+        scores += self.p["c"][:, None]
+        return scores.transpose(2, 0, 1)
 
     def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 800, batch: int = 64, rate: float = 0.02) -> CharacterTagger:
         """Learn from windows [row, step] and their tags; without rows the tagger finds nothing."""
@@ -294,8 +298,8 @@ class CharacterTagger:
         text, place = np.concatenate([*texts, np.zeros(READ, np.uint8)]), np.arange(READ)
         score = np.empty((base[-1], TAGS), np.float32)
         order = np.argsort(-room, kind="stable")  # short texts are read together, without filling up
-        for first in range(0, len(at), 1024):
-            rows = order[first: first + 1024, None]
+        for first in range(0, len(at), 512):
+            rows = order[first: first + 512, None]
             width = place[: room[rows[0, 0]]]
             x = text[at[rows] + width]
             x[width >= room[rows]] = 0
@@ -393,7 +397,7 @@ def whole_words(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def _groups(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
+def _groups(texts: list[str], most: int = 1 << 19) -> Iterator[list[str]]:
     """Neighbouring texts with up to about ``most`` characters together."""
     group, size = [], 0
     for text in texts:
@@ -484,7 +488,7 @@ def personal_data(docs: DataFrame, model: CharacterTagger, mask: bool = False) -
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in row_slices(batch, 1, 1024, 1 << 20):
+            for part in row_slices(batch, 1, 1024, 1 << 19):
                 given = part.column(1).to_pylist()
                 texts = [t or "" for t in given]
                 certain = [pattern_spans(t) for t in texts]
@@ -518,7 +522,7 @@ def masked_documents(docs: DataFrame, model: CharacterTagger) -> DataFrame:
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in row_slices(batch, place, 1024, 1 << 20):
+            for part in row_slices(batch, place, 1024, 1 << 19):
                 given = part.column(place).to_pylist()
                 texts = [t or "" for t in given]
                 spans = add_model_spans(texts, [pattern_spans(t) for t in texts], model)
