@@ -35,15 +35,18 @@ SPACE = "▁"
 LITERAL = "\ud800"  # stands for a SPACE that the text itself holds, which is spelt in bytes; no text has this code
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 MAX_EDGES = 4_000_000
+WORDS_AT_ONCE = 2000  # new words whose lattices are built together
 _LATTICES: dict[str, PieceLattice] = {}
 _PIECES: dict[str, pa.Array] = {}
 
 
 def _appended(held: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
-    """``held`` with ``more`` written from ``used`` on, grown by doubling."""
+    """``held`` with ``more`` written from ``used`` on, grown by doubling and later in equal steps."""
     need = used + len(more)
     if need > len(held):
-        held = np.concatenate([held[:used], np.zeros(max(need, 2 * len(held)) - used, held.dtype)])
+        grown = np.zeros(max(need, len(held) + min(len(held), MAX_EDGES // 8)), held.dtype)
+        grown[:used] = held[:used]
+        held = grown
     held[used:need] = more
     return held
 
@@ -75,6 +78,9 @@ class PieceLattice:
                 hashes = self._longer(hashes, chars[:, k])
             order = np.argsort(hashes)
             self.tables.append((hashes[order], ids[order], np.array([weight.get(i, 0.0) for i in ids[order].tolist()])))
+        self.first = np.zeros(1, np.int64)
+        self.sum, self.log, self.rest = (np.zeros(0, np.float32) for _ in range(3))
+        self.id, self.next = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.clear()
 
     @staticmethod
@@ -84,11 +90,9 @@ class PieceLattice:
         return out ^ out >> np.uint64(32)
 
     def clear(self) -> None:
+        """Forget all words; their arrays are filled anew."""
         self.words: dict[str, int] = {}
         self.states = self.edges = 0
-        self.first = np.zeros(1, np.int64)
-        self.sum, self.log, self.rest = (np.zeros(0, np.float32) for _ in range(3))
-        self.id, self.next = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def _add(self, words: list[str]) -> None:
         """Append the states and edges of new words."""
@@ -111,7 +115,13 @@ class PieceLattice:
             parts.append((live[whole], live[whole] + size, ids[place[whole]], weights[place[whole]], ends[live[whole] + size]))
         # characters without a piece are spelt in bytes; further bytes get states of their own
         extra = len(chars)
-        for i in np.flatnonzero(~np.isin(chars, self.single)).tolist():
+        odd = np.flatnonzero(~np.isin(chars, self.single))
+        one = odd[chars[odd] < 128]
+        codes, which = np.unique(chars[one], return_inverse=True)
+        spelt = [self.bytes[b] for b in codes.tolist()]
+        parts.append((one, one + 1, np.array([i for i, _ in spelt], np.int64)[which],
+                      np.array([w for _, w in spelt], float)[which], ends[one + 1]))
+        for i in odd[chars[odd] >= 128].tolist():
             raw = chr(chars[i]).replace(LITERAL, SPACE).encode("utf-8", "replace")
             stops = [i, *range(extra, extra + len(raw) - 1), i + 1]
             cost = [sum(self.bytes[b][1] for b in raw)] + [0.0] * (len(raw) - 1)
@@ -121,11 +131,11 @@ class PieceLattice:
         source, target, ids, weight, final = (np.concatenate(c) for c in zip(*parts))
         # inner byte states lie as far from the end as the character after them, just before it
         left = np.concatenate([(end - here) * 8.0, np.zeros(extra - len(chars))])
-        for s, t, *_ in parts[len(self.tables):] if extra > len(chars) else []:
+        for s, *_ in parts[len(self.tables) + 1:] if extra > len(chars) else []:
             for n, state in enumerate(s[1:]):
                 left[state] = left[s[0]] - 1 - n
         below = np.zeros(extra + 1)
-        order = np.lexsort((source, left[source]))
+        order = np.argsort(left[source].astype(np.int64) * extra + source, kind="stable")
         source, target, ids, weight, final = source[order], target[order], ids[order], weight[order], final[order]
         cuts = np.flatnonzero(np.diff(left[source], prepend=-1.0))
         for a, b in zip(cuts, [*cuts[1:], len(source)]):
@@ -135,7 +145,7 @@ class PieceLattice:
             total = np.add.reduceat(np.exp(score - np.repeat(top, np.diff(np.append(new, b - a)))), new)
             below[source[a:b][new]] = top + np.log(total)
         log = np.minimum(weight + np.where(final, 0.0, below[target]) - below[source], 0.0)
-        order = np.lexsort((-log, source))
+        order = np.argsort(source * (2.0 - np.floor(log.min())) - log, kind="stable")  # by source, likeliest first
         source, log = source[order], log[order]
         count = np.bincount(source, minlength=extra)
         p = np.exp(log)
@@ -157,11 +167,12 @@ class PieceLattice:
         known = list(map(self.words.get, words))
         if None in known:
             new = list(dict.fromkeys(w for w, at in zip(words, known) if at is None))
-            at = self.states
-            for w in new:
-                self.words[w] = at
-                at += len(w)
-            self._add(new)
+            for first in range(0, len(new), WORDS_AT_ONCE):
+                some, at = new[first: first + WORDS_AT_ONCE], self.states
+                for w in some:
+                    self.words[w] = at
+                    at += len(w)
+                self._add(some)
             known = list(map(self.words.__getitem__, words))
         return np.array(known, np.int64)
 

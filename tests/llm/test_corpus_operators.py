@@ -283,6 +283,18 @@ def test_sampled_segmentations_differ_and_decode(docs, empty):
     assert segment_sampling.sampled_segmentations(empty, file).count() == 0
 
 
+def test_lattices_take_little_more_room_than_allowed(monkeypatch):
+    monkeypatch.setattr(segment_sampling, "MAX_EDGES", 40_000)
+    lattice = segment_sampling.PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng, room = np.random.default_rng(6), 0
+    for n in range(60):
+        text = " ".join("".join(rng.choice(list("aeinrst"), 8)) for _ in range(100))  # made-up words, nearly all new
+        (ids, _, _), *_ = segment_sampling.sample_segmentations([text], np.array([n]), lattice, 1)[0]
+        assert lattice.model.decode(ids.tolist()) == text
+        room = max(room, len(lattice.log))
+    assert 40_000 < room < 50_000
+
+
 def test_piece_ids_decode_to_texts(spark, tmp_path):
     texts = ["plain words", "  spaces  ", "bars ▁▂▃ ▁", "é 漢字 🙂\n\t", "", None]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
